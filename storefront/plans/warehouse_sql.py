@@ -105,14 +105,14 @@ fct_daily_summary AS (
 FCT_DAILY_SUMMARY_SQL = _with(EVENT_FACT_CTE, DAILY_SUMMARY_CTE) + "SELECT * FROM fct_daily_summary"
 
 
-def purchases_cte(as_of: str = "2025-01-01") -> str:
+def purchases_cte(as_of: str = "2025-01-01", src: str = "fct_events", px: str = "") -> str:
     return f"""
-p_agg AS (
+{px}p_agg AS (
   SELECT user_id, COUNT(*) AS total_purchases, {_sum('revenue')} AS total_revenue,
          MAX(event_date) AS last_date
-  FROM fct_events WHERE is_purchase = 1 AND revenue > 0 AND user_id IS NOT NULL GROUP BY user_id
+  FROM {src} WHERE is_purchase = 1 AND revenue > 0 AND user_id IS NOT NULL GROUP BY user_id
 ),
-fct_user_purchases AS (
+{px}fct_user_purchases AS (
   SELECT user_id, DATE '{as_of}' AS analysis_date, total_purchases, total_revenue,
          {_round('total_revenue / CAST(total_purchases AS DOUBLE)')} AS avg_order_value,
          CAST(DATE '{as_of}' - last_date AS BIGINT) AS days_since_last_purchase,
@@ -121,21 +121,21 @@ fct_user_purchases AS (
               WHEN DATE '{as_of}' - last_date <= 60 AND total_purchases >= 2 THEN 'Active'
               WHEN DATE '{as_of}' - last_date > 90 THEN 'At Risk'
               ELSE 'Regular' END AS customer_segment
-  FROM p_agg
+  FROM {px}p_agg
 )"""
 
 
-def browsing_cte(as_of: str = "2025-01-01") -> str:
+def browsing_cte(as_of: str = "2025-01-01", src: str = "fct_events", px: str = "") -> str:
     return f"""
-b_agg AS (
+{px}b_agg AS (
   SELECT user_id, COUNT(DISTINCT session_id) AS total_sessions, COUNT(*) AS total_page_views,
          COUNT(DISTINCT event_date) AS browsing_days, COUNT(DISTINCT category) AS categories_browsed,
          MIN(category) AS top_category,
          CAST(SUM(CASE WHEN contains(event_type, 'cart') THEN 1 ELSE 0 END) AS BIGINT) AS cart_adds,
          COUNT(session_id) AS with_session, MAX(event_date) AS last_date
-  FROM fct_events WHERE (is_page_view = 1 OR is_cart_add = 1) AND user_id IS NOT NULL GROUP BY user_id
+  FROM {src} WHERE (is_page_view = 1 OR is_cart_add = 1) AND user_id IS NOT NULL GROUP BY user_id
 ),
-fct_user_browsing AS (
+{px}fct_user_browsing AS (
   SELECT user_id, DATE '{as_of}' AS analysis_date, total_sessions, total_page_views, browsing_days,
          categories_browsed, top_category, cart_adds,
          {_pct('with_session', 'total_page_views', 1)} AS session_rate_pct,
@@ -143,13 +143,13 @@ fct_user_browsing AS (
          CASE WHEN total_page_views >= 50 THEN 'Heavy Browser'
               WHEN total_page_views >= 10 THEN 'Regular Browser' ELSE 'Light Browser' END
            AS browsing_segment
-  FROM b_agg
+  FROM {px}b_agg
 )"""
 
 
-def segments_cte(as_of: str = "2025-01-01") -> str:
-    return purchases_cte(as_of) + "," + browsing_cte(as_of) + f""",
-dim_user_segments AS (
+def segments_cte(as_of: str = "2025-01-01", src: str = "fct_events", px: str = "") -> str:
+    return purchases_cte(as_of, src, px) + "," + browsing_cte(as_of, src, px) + f""",
+{px}dim_user_segments AS (
   SELECT COALESCE(p.user_id, b.user_id) AS user_id, DATE '{as_of}' AS analysis_date,
          CAST(COALESCE(p.total_purchases, 0) AS BIGINT) AS total_purchases,
          COALESCE(p.total_revenue, 0.0) AS total_revenue, p.avg_order_value,
@@ -168,13 +168,13 @@ dim_user_segments AS (
          CASE WHEN b.total_page_views > 0
                 THEN {_round('CAST(p.total_purchases AS DOUBLE) / CAST(b.total_page_views AS DOUBLE) * CAST(100.0 AS DOUBLE)')}
               ELSE 0.0 END AS conversion_rate_pct
-  FROM fct_user_purchases p FULL OUTER JOIN fct_user_browsing b ON p.user_id = b.user_id
+  FROM {px}fct_user_purchases p FULL OUTER JOIN {px}fct_user_browsing b ON p.user_id = b.user_id
 )"""
 
 
-def profiles_cte(as_of: str = "2025-01-01") -> str:
-    return segments_cte(as_of) + f""",
-stg_customer_profiles AS (
+def profiles_cte(as_of: str = "2025-01-01", src: str = "fct_events", px: str = "") -> str:
+    return segments_cte(as_of, src, px) + f""",
+{px}stg_customer_profiles AS (
   SELECT user_id AS customer_id, DATE '{as_of}' AS profile_date, user_segment AS current_segment,
          purchase_segment, browsing_segment,
          CASE WHEN total_revenue >= 1000 THEN 'High' WHEN total_revenue >= 200 THEN 'Medium'
@@ -185,7 +185,7 @@ stg_customer_profiles AS (
               WHEN conversion_rate_pct >= 1 THEN 'Medium Converter' ELSE 'Low Converter' END
            AS conversion_profile,
          total_purchases, total_revenue, total_page_views, conversion_rate_pct
-  FROM dim_user_segments WHERE user_id IS NOT NULL
+  FROM {px}dim_user_segments WHERE user_id IS NOT NULL
 )"""
 
 
