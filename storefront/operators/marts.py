@@ -18,6 +18,55 @@ from storefront.functions.money import exact_sum, percent, round_half_up
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
 
 
+# ---------------------------------------------------------------- segment rules
+# Each rule takes the measured values and returns the label; a comparison with
+# NULL does not match, so NULL inputs fall through to the last label.
+
+def purchase_segment_rule(days: Column, purchases: Column, revenue: Column) -> Column:
+    """RFM label: recent frequent big spenders, recent repeat buyers, lapsed, others."""
+    return (F.when((days <= 30) & (purchases >= 3) & (revenue >= 200), "High Value")
+            .when((days <= 60) & (purchases >= 2), "Active")
+            .when(days > 90, "At Risk")
+            .otherwise("Regular"))
+
+
+def browsing_segment_rule(rows: Column) -> Column:
+    return (F.when(rows >= 50, "Heavy Browser").when(rows >= 10, "Regular Browser")
+            .otherwise("Light Browser"))
+
+
+def user_segment_rule(purchase_segment: Column, buys: Column, views: Column,
+                      carts: Column) -> Column:
+    """Combined customer-360 segment, read before missing counts default to 0."""
+    return (F.when(purchase_segment == "High Value", "VIP Customer")
+            .when((buys > 0) & (views >= 20), "Engaged Buyer")
+            .when(buys > 0, "Buyer")
+            .when(carts > 0, "Intent Browser")
+            .when(views >= 10, "Active Browser")
+            .when(views > 0, "Casual Browser")
+            .otherwise("New Visitor"))
+
+
+def conversion_rate_rule(buys: Column, views: Column) -> Column:
+    """Purchases per 100 views at 2 places when there are views (NULL without
+    purchase facts), else 0."""
+    return F.when(views > 0, round_half_up(buys.cast("double") / views.cast("double")
+                                           * F.lit(100.0), 2)).otherwise(F.lit(0.0))
+
+
+def value_tier_rule(revenue: Column) -> Column:
+    return F.when(revenue >= 1000, "High").when(revenue >= 200, "Medium").otherwise("Low")
+
+
+def activity_status_rule(days: Column) -> Column:
+    return F.when(days <= 30, "Active").when(days <= 90, "Lapsed").otherwise("Inactive")
+
+
+def conversion_profile_rule(rate: Column) -> Column:
+    return (F.when(rate >= 5, "High Converter").when(rate >= 1, "Medium Converter")
+            .otherwise("Low Converter"))
+
+
 def _date_lit(day: dt.date | str) -> Column:
     return F.lit(str(day)).cast("date")
 
@@ -72,11 +121,8 @@ def fct_user_purchases(events: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF)
         .alias("avg_order_value"),
         days.alias("days_since_last_purchase"),
     )
-    d, n, r = F.col("days_since_last_purchase"), F.col("total_purchases"), F.col("total_revenue")
-    segment = (F.when((d <= 30) & (n >= 3) & (r >= 200), "High Value")
-               .when((d <= 60) & (n >= 2), "Active")
-               .when(d > 90, "At Risk")
-               .otherwise("Regular"))
+    segment = purchase_segment_rule(F.col("days_since_last_purchase"), F.col("total_purchases"),
+                                    F.col("total_revenue"))
     return out.withColumn("customer_segment", segment)
 
 
@@ -109,8 +155,7 @@ def fct_user_browsing(events: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -
         percent(F.col("with_session"), rows, 1).alias("session_rate_pct"),
         F.datediff(_date_lit(as_of), F.col("last_date")).cast("bigint")
         .alias("days_since_last_browse"),
-        F.when(rows >= 50, "Heavy Browser").when(rows >= 10, "Regular Browser")
-        .otherwise("Light Browser").alias("browsing_segment"),
+        browsing_segment_rule(rows).alias("browsing_segment"),
     )
 
 
@@ -214,15 +259,8 @@ def dim_user_segments(purchases: DataFrame, browsing: DataFrame,
         "days_since_last_browse", "browsing_segment")
     j = p.join(b, on="user_id", how="full")
     buys, views, carts = F.col("total_purchases"), F.col("total_page_views"), F.col("cart_adds")
-    segment = (F.when(F.col("purchase_segment") == "High Value", "VIP Customer")
-               .when((buys > 0) & (views >= 20), "Engaged Buyer")
-               .when(buys > 0, "Buyer")
-               .when(carts > 0, "Intent Browser")
-               .when(views >= 10, "Active Browser")
-               .when(views > 0, "Casual Browser")
-               .otherwise("New Visitor"))
-    rate = F.when(views > 0, round_half_up(buys.cast("double") / views.cast("double")
-                                           * F.lit(100.0), 2)).otherwise(F.lit(0.0))
+    segment = user_segment_rule(F.col("purchase_segment"), buys, views, carts)
+    rate = conversion_rate_rule(buys, views)
     return j.select(
         "user_id",
         _date_lit(as_of).alias("analysis_date"),
@@ -249,11 +287,8 @@ def stg_customer_profiles(segments: DataFrame, as_of: dt.date | str = DEFAULT_AS
         _date_lit(as_of).alias("profile_date"),
         F.col("user_segment").alias("current_segment"),
         "purchase_segment", "browsing_segment",
-        F.when(revenue >= 1000, "High").when(revenue >= 200, "Medium").otherwise("Low")
-        .alias("value_tier"),
-        F.when(days <= 30, "Active").when(days <= 90, "Lapsed").otherwise("Inactive")
-        .alias("activity_status"),
-        F.when(rate >= 5, "High Converter").when(rate >= 1, "Medium Converter")
-        .otherwise("Low Converter").alias("conversion_profile"),
+        value_tier_rule(revenue).alias("value_tier"),
+        activity_status_rule(days).alias("activity_status"),
+        conversion_profile_rule(rate).alias("conversion_profile"),
         "total_purchases", "total_revenue", "total_page_views", "conversion_rate_pct",
     )

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storefront.operators import history as H
+from storefront.operators.profiles import period_end_profiles
 from storefront.operators import quality as Q
 from storefront.operators.marts import DEFAULT_AS_OF
 from storefront.plans import reports as R
@@ -46,35 +47,37 @@ def history_on_day(spark: SparkSession, base: str, day: dt.date = dt.date(2024,
     return H.history_as_of(customer_history(spark, base), day)
 
 
-def materialised_fact(spark: SparkSession, base: str, folder: str) -> DataFrame:
-    """Write the event fact once, partitioned by event_date, and read it back."""
-    path = f"{folder}/fct_events"
-    W.event_fact(spark, base).repartition("event_date").write.partitionBy("event_date") \
-        .parquet(path)
-    return spark.read.parquet(path)
-
-
 def profiles_up_to(fact: DataFrame, day: dt.date) -> DataFrame:
     """Customer profiles computed from the fact rows dated on or before ``day``."""
     return W.profiles_from_fact(fact.where(F.col("event_date") <= F.lit(day)), day)
 
 
-def replay_snapshots(spark: SparkSession, fact: DataFrame, store: SnapshotStore,
+def replay_snapshots(spark: SparkSession, dated_profiles: DataFrame, store: SnapshotStore,
                      days: Sequence[dt.date]) -> DataFrame:
     """Run the snapshot merge once per day, in order; each run reads the previous
     complete version and writes a new complete one."""
     for day in days:
-        merged = H.snapshot_merge(store.latest(), profiles_up_to(fact, day), midnight(day))
-        store.write(merged)
+        current = dated_profiles.where(F.col("profile_date") == F.lit(day))
+        store.write(H.snapshot_merge(store.latest(), current, midnight(day)))
     return store.latest()
 
 
+def materialised_profiles(spark: SparkSession, base: str, days: Sequence[dt.date],
+                          folder: str) -> DataFrame:
+    """Profiles at every day in one pass over the fact, written once partitioned by
+    profile_date so that each snapshot run reads only its own day."""
+    path = f"{folder}/dated_profiles"
+    period_end_profiles(W.event_fact(spark, base), days).repartition("profile_date") \
+        .write.partitionBy("profile_date").parquet(path)
+    return spark.read.parquet(path)
+
+
 def profile_snapshot(spark: SparkSession, base: str,
                      days: Sequence[dt.date] = SNAPSHOT_DATES) -> DataFrame:
     """The persistent snapshot after merging the profiles of each day in ``days``."""
     folder = run_dir(spark, "snapshot")
-    fact = materialised_fact(spark, base, folder)
-    return replay_snapshots(spark, fact, SnapshotStore(spark, f"{folder}/snapshot"), days)
+    profiles = materialised_profiles(spark, base, days, folder)
+    return replay_snapshots(spark, profiles, SnapshotStore(spark, f"{folder}/snapshot"), days)
 
 
 def monthly_snapshots(spark: SparkSession, base: str, year: int = 2024) -> DataFrame:
@@ -82,20 +85,10 @@ def monthly_snapshots(spark: SparkSession, base: str, year: int = 2024) -> DataF
     return profile_snapshot(spark, base, month_ends(year))
 
 
-def month_end_profiles(fact: DataFrame, days: Sequence[dt.date]) -> DataFrame:
-    """Profiles at each day, as one plan: a union of per-day computations."""
-    out = None
-    for day in days:
-        p = profiles_up_to(fact, day)
-        out = p if out is None else out.unionByName(p)
-    return out
-
-
 def history_intervals(spark: SparkSession, base: str, year: int = 2024) -> DataFrame:
     """Validity intervals from month-end profiles, one per change of tracked columns."""
-    folder = run_dir(spark, "intervals")
-    fact = materialised_fact(spark, base, folder)
-    return H.profile_history_intervals(month_end_profiles(fact, month_ends(year)))
+    return H.profile_history_intervals(period_end_profiles(W.event_fact(spark, base),
+                                                           month_ends(year)))
 
 
 def transitions(spark: SparkSession, base: str, year: int = 2024) -> DataFrame:
@@ -103,15 +96,13 @@ def transitions(spark: SparkSession, base: str, year: int = 2024) -> DataFrame:
     return H.segment_transitions(monthly_snapshots(spark, base, year))
 
 
-def full_quality_report(spark: SparkSession, base: str) -> DataFrame:
-    """The warehouse's 34 data tests, one row each, models at default parameters."""
-    raw = RawLayer(spark, base)
-    clicks, txns = W.staged_clicks(spark, base), W.staged_transactions(spark, base)
-    profiles, fact = W.customer_profiles(spark, base), W.event_fact(spark, base)
-    scd2, snap = customer_history(spark, base), profile_snapshot(spark, base)
+def warehouse_tests(raw_tickets: DataFrame, raw_txns: DataFrame, clicks: DataFrame,
+                    txns: DataFrame, profiles: DataFrame, fact: DataFrame, scd2: DataFrame,
+                    snap: DataFrame) -> DataFrame:
+    """The warehouse's 34 data tests over the given tables, one report row each."""
     parts = [
-        Q.not_null_counts("support_tickets", raw.tickets, ["ticket_id", "user_id", "created_at"]),
-        Q.not_null_counts("transaction_events", raw.transactions,
+        Q.not_null_counts("support_tickets", raw_tickets, ["ticket_id", "user_id", "created_at"]),
+        Q.not_null_counts("transaction_events", raw_txns,
                           ["transaction_id", "user_id", "timestamp"]),
         Q.not_null_counts("stg_clickstream", clicks,
                           ["event_id", "user_id", "session_id", "event_timestamp"]),
@@ -131,3 +122,12 @@ def full_quality_report(spark: SparkSession, base: str) -> DataFrame:
         Q.unique_count("customer_profiles_snapshot", snap, "scd_id"),
     ]
     return Q.quality_report(parts)
+
+
+def full_quality_report(spark: SparkSession, base: str) -> DataFrame:
+    """The warehouse's 34 data tests, one row each, models at default parameters."""
+    raw = RawLayer(spark, base)
+    return warehouse_tests(raw.tickets, raw.transactions, W.staged_clicks(spark, base),
+                           W.staged_transactions(spark, base), W.customer_profiles(spark, base),
+                           W.event_fact(spark, base), customer_history(spark, base),
+                           profile_snapshot(spark, base))
