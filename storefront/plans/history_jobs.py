@@ -42,6 +42,11 @@ def customer_history(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS
     return H.dim_customers_scd2(profiles, run_ts or midnight(as_of), source, as_of)
 
 
+def publish_customer_history(spark: SparkSession, base: str) -> DataFrame:
+    """Write the type-2 customer dimension clustered by customer_id and read it back."""
+    return W.publish(customer_history(spark, base), "dim_customers_scd2", run_dir(spark, "marts"))
+
+
 def history_on_day(spark: SparkSession, base: str, day: dt.date = dt.date(2024, 12, 15)) -> DataFrame:
     """Each customer's version of the type-2 dimension valid on ``day``."""
     return H.history_as_of(customer_history(spark, base), day)

@@ -21,24 +21,9 @@ from storefront.plans import history_jobs as HJ
 from storefront.plans import warehouse as W
 from storefront.session import run_dir
 from storefront.sources import files
-from storefront.sources.layout import write_table
 from storefront.sources.snapshot_store import SnapshotStore
 from storefront.sources.tables import RawLayer
 
-# Layout of each mart: partition columns, cluster columns and its grain label.
-LAYOUT = {
-    "fct_events": (["event_date"], ["event_type", "user_id"], "event"),
-    "fct_daily_summary": (["event_date"], ["country"], "daily"),
-    "fct_user_purchases": ([], ["user_id"], "user"),
-    "fct_user_browsing": ([], ["user_id"], "user"),
-    "fct_user_journey": ([], ["category"], "user_category"),
-    "dim_user_segments": ([], ["user_segment"], "user"),
-    "dim_customers_scd2": ([], ["customer_id"], "customer_history"),
-    "dim_users": ([], ["user_id"], None),
-    "dim_date": ([], ["date_day"], None),
-}
-
-
 def refresh(spark: SparkSession, base: str, out: str, as_of: dt.date = DEFAULT_AS_OF,
             run_ts: dt.datetime | None = None) -> dict[str, str]:
     """Rebuild the warehouse under ``out`` and return the path of every table written."""
@@ -47,11 +32,8 @@ def refresh(spark: SparkSession, base: str, out: str, as_of: dt.date = DEFAULT_A
     paths: dict[str, str] = {}
 
     def save(name: str, df: DataFrame) -> DataFrame:
-        part, cluster, grain = LAYOUT.get(name, ([], [], None))
-        path = f"{out}/marts/{name}"
-        write_table(df, path, part, cluster, {"grain": grain} if grain else None)
-        paths[name] = path
-        return spark.read.parquet(path)
+        paths[name] = f"{out}/marts/{name}"
+        return W.publish(df, name, f"{out}/marts")
 
     # Seeds: the flat catalog file, loaded back with pinned types, and the block lists.
     flat = files.flatten_records(raw.catalog)

@@ -12,8 +12,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storefront.operators import conform, marts, staging
 from storefront.operators.marts import DEFAULT_AS_OF
+from storefront.session import run_dir
+from storefront.sources.layout import write_table
 from storefront.sources.tables import RawLayer
 
+# Physical layout of each published mart: partition columns, cluster columns and
+# the grain label recorded beside the table.
+MART_LAYOUT = {
+    "fct_events": (["event_date"], ["event_type", "user_id"], "event"),
+    "fct_daily_summary": (["event_date"], ["country"], "daily"),
+    "fct_user_purchases": ([], ["user_id"], "user"),
+    "fct_user_browsing": ([], ["user_id"], "user"),
+    "fct_user_journey": ([], ["category"], "user_category"),
+    "fct_user_journey_full_funnel": ([], ["category"], "user_category"),
+    "dim_user_segments": ([], ["user_segment"], "user"),
+    "dim_customers_scd2": ([], ["customer_id"], "customer_history"),
+    "dim_users": ([], ["user_id"], None),
+    "dim_date": ([], ["date_day"], None),
+}
+
+
+def publish(df: DataFrame, name: str, folder: str) -> DataFrame:
+    """Write a mart under ``folder`` with its layout and return the written table
+    (columns in the mart's order)."""
+    part, cluster, grain = MART_LAYOUT.get(name, ([], [], None))
+    path = f"{folder}/{name}"
+    write_table(df, path, part, cluster, {"grain": grain} if grain else None)
+    return df.sparkSession.read.parquet(path).select(*df.columns)
+
 
 def staged_clicks(spark: SparkSession, base: str) -> DataFrame:
     raw = RawLayer(spark, base)
@@ -81,3 +107,45 @@ def profiles_from_fact(events: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> Dat
 def customer_profiles(spark: SparkSession, base: str,
                       as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     return profiles_from_fact(event_fact(spark, base), as_of)
+
+
+def _published(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    return publish(df, name, run_dir(spark, "marts"))
+
+
+def publish_event_fact(spark: SparkSession, base: str) -> DataFrame:
+    """Write the event fact partitioned by event_date, clustered by type and user."""
+    return _published(spark, "fct_events", event_fact(spark, base))
+
+
+def publish_daily_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Write the daily summary partitioned by event_date, clustered by country."""
+    return _published(spark, "fct_daily_summary", daily_summary(spark, base))
+
+
+def publish_user_purchases(spark: SparkSession, base: str) -> DataFrame:
+    return _published(spark, "fct_user_purchases", user_purchases(spark, base))
+
+
+def publish_user_browsing(spark: SparkSession, base: str) -> DataFrame:
+    return _published(spark, "fct_user_browsing", user_browsing(spark, base))
+
+
+def publish_user_journey(spark: SparkSession, base: str) -> DataFrame:
+    return _published(spark, "fct_user_journey", user_journey(spark, base))
+
+
+def publish_user_journey_full_funnel(spark: SparkSession, base: str) -> DataFrame:
+    return _published(spark, "fct_user_journey_full_funnel", user_journey_full_funnel(spark, base))
+
+
+def publish_users(spark: SparkSession, base: str) -> DataFrame:
+    """Write the user dimension (one row per user); rows come back ordered by
+    lifetime value, largest first."""
+    from pyspark.sql import functions as F
+    written = _published(spark, "dim_users", users(spark, base))
+    return written.orderBy(F.col("lifetime_value").desc_nulls_last(), F.col("user_id"))
+
+
+def publish_user_segments(spark: SparkSession, base: str) -> DataFrame:
+    return _published(spark, "dim_user_segments", user_segments(spark, base))
