@@ -373,3 +373,65 @@ def round2(c: Column) -> Column:
 
 def as_date(day: dt.date | str) -> Column:
     return F.lit(str(day)).cast("date")
+
+
+# ---------------------------------------------------------------- operations
+
+def arrival_delays(raw: DataFrame, source_table: str, event_time: str) -> DataFrame:
+    """Per event date of one landed stream: deliveries and how many were published
+    more than an hour, a day and a week after the event, plus the largest delay.
+
+    Late rows are always kept by the warehouse, so a day's figures keep moving
+    while its rows arrive; this says how long that is in practice.
+    """
+    delay = (F.unix_micros(F.col("publish_time")) - F.unix_micros(F.col(event_time))) / F.lit(1e6)
+    dated = raw.where(F.col(event_time).isNotNull()).select(
+        F.to_date(F.col(event_time)).alias("event_date"), delay.alias("delay"))
+    return dated.groupBy("event_date").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count(F.when(F.col("delay") > 3600, 1)).alias("late_1h"),
+        F.count(F.when(F.col("delay") > 86400, 1)).alias("late_1d"),
+        F.count(F.when(F.col("delay") > 7 * 86400, 1)).alias("late_7d"),
+        F.max("delay").alias("max_delay_seconds"),
+    ).select(F.lit(source_table).alias("source_table"), "*")
+
+
+def device_funnel_daily(stg_clicks: DataFrame) -> DataFrame:
+    """Daily funnel per device type (case and surrounding spaces folded): sessions,
+    views, cart adds, purchases and the two step rates."""
+    def count_type(word: str, name: str) -> Column:
+        return F.count(F.when(F.col("event_type") == word, 1)).alias(name)
+
+    dated = stg_clicks.where(F.col("event_timestamp").isNotNull()).select(
+        F.to_date("event_timestamp").alias("event_date"),
+        F.lower(F.trim(F.col("device_type"))).alias("device"), "session_id", "event_type")
+    agg = dated.groupBy("event_date", "device").agg(
+        F.countDistinct("session_id").alias("sessions"),
+        count_type("page_view", "page_views"), count_type("add_to_cart", "cart_adds"),
+        count_type("purchase", "purchases"))
+    return agg.select(
+        "*", percent(F.col("cart_adds"), F.col("page_views")).alias("view_to_cart_rate"),
+        percent(F.col("purchases"), F.col("cart_adds")).alias("cart_to_purchase_rate"))
+
+
+def monthly_cohort_retention(events: DataFrame) -> DataFrame:
+    """Users grouped by the month of their first event, and how many of each cohort
+    are active in each later month.
+
+    The fact is reduced to one row per (user, month) first; the first-month window
+    then runs over at most one row per user and month.
+    """
+    months = events.where(F.col("user_id").isNotNull() & F.col("event_date").isNotNull()) \
+        .select("user_id", F.trunc("event_date", "month").alias("month")).distinct()
+    w = Window.partitionBy("user_id")
+    tagged = months.withColumn("cohort", F.min("month").over(w))
+    active = tagged.groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("active_users"))
+    size = active.where(F.col("cohort") == F.col("month")) \
+        .select("cohort", F.col("active_users").alias("cohort_size"))
+    j = active.join(size, "cohort")
+    return j.select(
+        F.date_format("cohort", "yyyy-MM").alias("cohort_month"),
+        F.date_format("month", "yyyy-MM").alias("activity_month"),
+        (F.months_between("month", "cohort")).cast("bigint").alias("months_since_first"),
+        "cohort_size", "active_users",
+        percent(F.col("active_users"), F.col("cohort_size")).alias("retention_pct"))

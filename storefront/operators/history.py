@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -113,7 +114,10 @@ def assign_surrogate_keys(df: DataFrame, order_by: Sequence[str], key_col: str =
                 .withColumn("_mid", F.monotonically_increasing_id()))
     ranged = ranged.withColumn("_pid", F.shiftright(F.col("_mid"), 33)) \
                    .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
-    ranged = ranged.checkpoint(eager=True)
+    # Persist first: writing a reliable checkpoint re-runs the plan otherwise.
+    staged = ranged.persist(StorageLevel.MEMORY_AND_DISK)
+    ranged = staged.checkpoint(eager=True)
+    staged.unpersist()
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))

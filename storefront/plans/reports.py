@@ -137,3 +137,19 @@ def orphan_item_products(spark: SparkSession, base: str) -> DataFrame:
 def orphan_click_products(spark: SparkSession, base: str) -> DataFrame:
     return Q.check_relationships(W.staged_clicks(spark, base), "product_id",
                                  RawLayer(spark, base).catalog, "product_id")
+
+
+def arrival_delays(spark: SparkSession, base: str) -> DataFrame:
+    """Publish delay profile per event date of each landed stream."""
+    raw = RawLayer(spark, base)
+    return A.arrival_delays(raw.clickstream, "clickstream_events", "timestamp") \
+        .unionByName(A.arrival_delays(raw.transactions, "transaction_events", "timestamp")) \
+        .unionByName(A.arrival_delays(raw.tickets, "support_tickets", "created_at"))
+
+
+def device_funnel(spark: SparkSession, base: str) -> DataFrame:
+    return A.device_funnel_daily(W.staged_clicks(spark, base))
+
+
+def cohort_retention(spark: SparkSession, base: str) -> DataFrame:
+    return A.monthly_cohort_retention(W.event_fact(spark, base))

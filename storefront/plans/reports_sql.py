@@ -240,3 +240,42 @@ SELECT product_id, COUNT(*) AS referencing_rows FROM stg_clickstream
 WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM product_catalog WHERE product_id IS NOT NULL)
 GROUP BY product_id"""
 
+
+
+def _delays(table: str, ts: str) -> str:
+    d = f"(epoch_us(publish_time) - epoch_us({ts})) / 1e6"
+    return f"""
+SELECT '{table}' AS source_table, CAST(timezone('UTC', {ts}) AS DATE) AS event_date, COUNT(*) AS deliveries,
+       COUNT(CASE WHEN {d} > 3600 THEN 1 END) AS late_1h,
+       COUNT(CASE WHEN {d} > 86400 THEN 1 END) AS late_1d,
+       COUNT(CASE WHEN {d} > 7 * 86400 THEN 1 END) AS late_7d,
+       MAX({d}) AS max_delay_seconds
+FROM {table} WHERE {ts} IS NOT NULL GROUP BY 2"""
+
+
+ARRIVAL_DELAYS_SQL = (_delays("clickstream_events", '"timestamp"') + "\nUNION ALL" +
+                      _delays("transaction_events", '"timestamp"') + "\nUNION ALL" +
+                      _delays("support_tickets", "created_at"))
+
+DEVICE_FUNNEL_DAILY_SQL = _with(STAGED_CLICKSTREAM_CTE) + f"""
+, d AS (
+  SELECT CAST(timezone('UTC', event_timestamp) AS DATE) AS event_date, lower(trim(device_type)) AS device,
+         COUNT(DISTINCT session_id) AS sessions,
+         COUNT(CASE WHEN event_type = 'page_view' THEN 1 END) AS page_views,
+         COUNT(CASE WHEN event_type = 'add_to_cart' THEN 1 END) AS cart_adds,
+         COUNT(CASE WHEN event_type = 'purchase' THEN 1 END) AS purchases
+  FROM stg_clickstream WHERE event_timestamp IS NOT NULL GROUP BY 1, 2
+)
+SELECT *, {_pct('cart_adds', 'page_views')} AS view_to_cart_rate,
+       {_pct('purchases', 'cart_adds')} AS cart_to_purchase_rate FROM d"""
+
+MONTHLY_COHORT_RETENTION_SQL = _with(EVENT_FACT_CTE) + f"""
+, m AS (SELECT DISTINCT user_id, date_trunc('month', event_date) AS month FROM fct_events
+        WHERE user_id IS NOT NULL AND event_date IS NOT NULL),
+t AS (SELECT *, MIN(month) OVER (PARTITION BY user_id) AS cohort FROM m),
+a AS (SELECT cohort, month, COUNT(*) AS active_users FROM t GROUP BY 1, 2),
+s AS (SELECT cohort, active_users AS cohort_size FROM a WHERE cohort = month)
+SELECT strftime(a.cohort, '%Y-%m') AS cohort_month, strftime(a.month, '%Y-%m') AS activity_month,
+       CAST(date_diff('month', a.cohort, a.month) AS BIGINT) AS months_since_first, s.cohort_size,
+       a.active_users, {_pct('a.active_users', 's.cohort_size')} AS retention_pct
+FROM a JOIN s ON a.cohort = s.cohort"""
