@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the customer-history jobs.
+"""Independent check SQL (DuckDB dialect) for the customer-history jobs.
 
 With increasing run dates and cumulative profiles a customer never disappears
 from a run, so the snapshot after a series of runs equals the change points of

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the report and data-test jobs."""
+"""Independent check SQL (DuckDB dialect) for the report and data-test jobs."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the streaming and file round-trip jobs.
+"""Independent check SQL (DuckDB dialect) for the streaming and file round-trip jobs.
 
 A streaming job, once all input is consumed, must equal its batch counterpart, so
 the live fact and summary share the batch SQL.
