@@ -90,3 +90,17 @@ def quality_report(parts: Sequence[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.withColumn("passed", F.col("failures") == 0)
+
+
+def check_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Per column: non-NULL values, and how many of them do not convert to the
+    declared type (``try_cast`` gives NULL).  One aggregation over the table."""
+    names = list(types)
+    aggs = []
+    for i, c in enumerate(names):
+        present = F.col(c).isNotNull()
+        bad = present & F.col(c).try_cast(types[c]).isNull()
+        aggs += [F.count(F.when(present, 1)).alias(f"p{i}"), F.count(F.when(bad, 1)).alias(f"f{i}")]
+    stack = ", ".join(f"'{c}', '{types[c]}', p{i}, f{i}" for i, c in enumerate(names))
+    return df.agg(*aggs).selectExpr(
+        f"stack({len(names)}, {stack}) as (column_name, declared_type, present_values, failures)")

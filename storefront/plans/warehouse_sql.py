@@ -1,4 +1,4 @@
-"""Independent check SQL (DuckDB dialect) for the warehouse jobs, used as independent tests.
+"""Independent check SQL (DuckDB dialect) for the warehouse jobs.
 
 Each constant is one statement over views named after the raw tables
 (``clickstream_events``, ``transaction_events``, ...).  Money is summed as

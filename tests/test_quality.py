@@ -50,3 +50,12 @@ def test_quality_report_has_34_rows(spark, sf0001):
     assert len(rows) == 34
     assert len({(r.table_name, r.check_name, r.column_name) for r in rows}) == 34
     assert all(r.passed == (r.failures == 0) for r in rows)
+
+
+def test_check_types_counts_values_that_do_not_convert(spark):
+    df = spark.createDataFrame([("1", "2.5", "2024-01-01T00:00:00Z"), ("x", "1e3", "soon"),
+                                (None, None, None), ("7", "abc", "2024-02-30")],
+                               "a string, b string, c string")
+    got = {r.column_name: (r.declared_type, r.present_values, r.failures)
+           for r in Q.check_types(df, {"a": "bigint", "b": "double", "c": "timestamp"}).collect()}
+    assert got == {"a": ("bigint", 3, 1), "b": ("double", 3, 1), "c": ("timestamp", 3, 2)}
