@@ -261,13 +261,20 @@ def session_summary(stg_clicks: DataFrame) -> DataFrame:
     def count_type(word: str, name: str) -> Column:
         return F.sum(F.when(F.col("event_type") == word, 1).otherwise(0)).cast("bigint").alias(name)
 
-    agg = stg_clicks.where(F.col("session_id").isNotNull()).groupBy("session_id").agg(
-        F.min("user_id").alias("user_id"),
+    # Reduce to one row per (session, user) with hash aggregation first; the string
+    # minimum over users then sorts only those few rows instead of every click.
+    pairs = stg_clicks.where(F.col("session_id").isNotNull()).groupBy("session_id", "user_id").agg(
         F.count(F.lit(1)).alias("events"),
         count_type("page_view", "page_views"), count_type("add_to_cart", "cart_adds"),
         count_type("search", "searches"), count_type("purchase", "purchases"),
         F.min("event_timestamp").alias("session_start"),
         F.max("event_timestamp").alias("session_end"))
+    counts = ["events", "page_views", "cart_adds", "searches", "purchases"]
+    agg = pairs.groupBy("session_id").agg(
+        F.min("user_id").alias("user_id"),
+        *[F.sum(c).cast("bigint").alias(c) for c in counts],
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"))
     micros = F.unix_micros(F.col("session_end")) - F.unix_micros(F.col("session_start"))
     return agg.select(
         "session_id", "user_id", "events", "page_views", "cart_adds", "searches", "purchases",

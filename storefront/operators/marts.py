@@ -135,12 +135,14 @@ def fct_user_browsing(events: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -
     """
     browse = events.where(((F.col("is_page_view") == 1) | (F.col("is_cart_add") == 1))
                           & F.col("user_id").isNotNull())
+    # A user's categories are bounded by the category vocabulary, so one hash-based
+    # set gives both their number and the smallest (a string minimum would
+    # otherwise force a sort of every row).
     per_user = browse.groupBy("user_id").agg(
         F.countDistinct("session_id").alias("total_sessions"),
         F.count(F.lit(1)).alias("total_page_views"),
         F.countDistinct("event_date").alias("browsing_days"),
-        F.countDistinct("category").alias("categories_browsed"),
-        F.min("category").alias("top_category"),
+        F.collect_set("category").alias("_categories"),
         F.sum(F.when(F.col("event_type").contains("cart"), 1).otherwise(0)).cast("bigint")
         .alias("cart_adds"),
         F.count("session_id").alias("with_session"),
@@ -150,8 +152,9 @@ def fct_user_browsing(events: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -
     return per_user.select(
         "user_id",
         _date_lit(as_of).alias("analysis_date"),
-        "total_sessions", "total_page_views", "browsing_days", "categories_browsed",
-        "top_category", "cart_adds",
+        "total_sessions", "total_page_views", "browsing_days",
+        F.size("_categories").cast("bigint").alias("categories_browsed"),
+        F.array_min("_categories").alias("top_category"), "cart_adds",
         percent(F.col("with_session"), rows, 1).alias("session_rate_pct"),
         F.datediff(_date_lit(as_of), F.col("last_date")).cast("bigint")
         .alias("days_since_last_browse"),
