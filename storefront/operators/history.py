@@ -110,14 +110,18 @@ def assign_surrogate_keys(df: DataFrame, order_by: Sequence[str], key_col: str =
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     from storefront.session import shared_dir
     shared_dir(spark)
-    ranged = (df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
-                .withColumn("_mid", F.monotonically_increasing_id()))
+    # The range partitioner samples its input in a separate job; keep the input so
+    # that sampling and partitioning do not each recompute it.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    ranged = (source.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
+              .withColumn("_mid", F.monotonically_increasing_id()))
     ranged = ranged.withColumn("_pid", F.shiftright(F.col("_mid"), 33)) \
                    .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
     # Persist first: writing a reliable checkpoint re-runs the plan otherwise.
     staged = ranged.persist(StorageLevel.MEMORY_AND_DISK)
     ranged = staged.checkpoint(eager=True)
     staged.unpersist()
+    source.unpersist()
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
