@@ -28,16 +28,17 @@ def year_month(ts: Column) -> Column:
 
 # ---------------------------------------------------------------- transactions
 
-def transaction_items(transactions: DataFrame) -> DataFrame:
+def transaction_items(transactions: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per element of each delivery's ``items`` JSON array.
 
     Parsing is strict: NULL, '[]', invalid JSON (single-quoted pseudo-JSON
     included) and non-arrays give no rows.  A field of the wrong JSON kind, or an
-    element that is not an object, gives NULL fields.  Narrow: no shuffle.
+    element that is not an object, gives NULL fields.  ``keep`` names extra columns
+    of the transaction carried onto each item.  Narrow: no shuffle.
     """
     v = J.parse(F.col("items"))
     arr = F.when(J.is_array(J.kind(v)), F.try_variant_get(v, "$", "array<variant>"))
-    exploded = transactions.select("transaction_id", "message_id",
+    exploded = transactions.select("transaction_id", "message_id", *keep,
                                    F.posexplode(arr).alias("_pos", "_e"))
     pid, qty, price = (J.field(F.col("_e"), "$.product_id"), J.field(F.col("_e"), "$.quantity"),
                        J.field(F.col("_e"), "$.price"))
@@ -47,6 +48,7 @@ def transaction_items(transactions: DataFrame) -> DataFrame:
         F.when(J.is_string(J.kind(pid)), F.try_variant_get(pid, "$", "string")).alias("product_id"),
         F.when(J.is_integer(J.kind(qty)), F.try_variant_get(qty, "$", "bigint")).alias("quantity"),
         F.when(J.is_number(J.kind(price)), F.try_variant_get(price, "$", "double")).alias("price"),
+        *keep,
     )
 
 
@@ -442,3 +444,17 @@ def monthly_cohort_retention(events: DataFrame) -> DataFrame:
         (F.months_between("month", "cohort")).cast("bigint").alias("months_since_first"),
         "cohort_size", "active_users",
         percent(F.col("active_users"), F.col("cohort_size")).alias("retention_pct"))
+
+
+def refund_rate_by_product(latest_txns: DataFrame) -> DataFrame:
+    """Per product: item quantities in completed and in refunded transactions (newest
+    delivery of each transaction, exact status spelling) and the refunded share."""
+    settled = latest_txns.where(F.col("status").isin("completed", "refunded"))
+    items = transaction_items(settled, keep=("status",))
+    agg = items.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
+        F.sum(F.when(F.col("status") == "completed", F.col("quantity"))).alias("_sold"),
+        F.sum(F.when(F.col("status") == "refunded", F.col("quantity"))).alias("_refunded"))
+    sold = F.coalesce(F.col("_sold"), F.lit(0)).cast("bigint")
+    refunded = F.coalesce(F.col("_refunded"), F.lit(0)).cast("bigint")
+    return agg.select("product_id", sold.alias("units_completed"), refunded.alias("units_refunded"),
+                      percent(refunded, sold + refunded).alias("refund_rate_pct"))

@@ -153,3 +153,7 @@ def device_funnel(spark: SparkSession, base: str) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, base: str) -> DataFrame:
     return A.monthly_cohort_retention(W.event_fact(spark, base))
+
+
+def refunds_by_product(spark: SparkSession, base: str) -> DataFrame:
+    return A.refund_rate_by_product(latest_transactions(spark, base))

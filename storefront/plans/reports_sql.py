@@ -279,3 +279,15 @@ SELECT strftime(a.cohort, '%Y-%m') AS cohort_month, strftime(a.month, '%Y-%m') A
        CAST(date_diff('month', a.cohort, a.month) AS BIGINT) AS months_since_first, s.cohort_size,
        a.active_users, {_pct('a.active_users', 's.cohort_size')} AS retention_pct
 FROM a JOIN s ON a.cohort = s.cohort"""
+
+REFUND_RATE_BY_PRODUCT_SQL = _with(LATEST_TRANSACTIONS_CTE) + """,
+settled AS (SELECT * FROM latest_txn WHERE status IN ('completed', 'refunded')),""" + items_cte(
+    "settled", "settled_items") + f""",
+agg AS (
+  SELECT i.product_id,
+         CAST(COALESCE(SUM(CASE WHEN s.status = 'completed' THEN i.quantity END), 0) AS BIGINT) AS units_completed,
+         CAST(COALESCE(SUM(CASE WHEN s.status = 'refunded' THEN i.quantity END), 0) AS BIGINT) AS units_refunded
+  FROM settled_items i JOIN settled s ON i.message_id = s.message_id
+  WHERE i.product_id IS NOT NULL GROUP BY i.product_id
+)
+SELECT *, {_pct('units_refunded', 'units_completed + units_refunded')} AS refund_rate_pct FROM agg"""
