@@ -28,13 +28,14 @@ def apply_quarantine(df: DataFrame, bad_events: DataFrame | None = None,
     rows).  Spark broadcasts a list that its size estimate shows to be small and
     runs a shuffle join otherwise.
     """
+    columns = df.columns
     if bad_events is not None:
         keys = bad_events.select("event_id").where(F.col("event_id").isNotNull())
         df = df.join(keys, on="event_id", how="left_anti")
     if bad_sessions is not None:
         keys = bad_sessions.select("session_id").where(F.col("session_id").isNotNull())
         df = df.join(keys, on="session_id", how="left_anti")
-    return df
+    return df.select(*columns)
 
 
 def stg_clickstream(raw: DataFrame, bad_events: DataFrame | None = None,
