@@ -50,6 +50,13 @@ def apply_settings(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
 
+def ensure_utc(spark: SparkSession) -> None:
+    """Run with a UTC session clock: event dates, months and run timestamps of the
+    warehouse are UTC, and Spark converts timestamps with the session time zone."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 

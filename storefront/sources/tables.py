@@ -11,6 +11,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storefront.session import ensure_utc
+
 RAW_TABLES = (
     "clickstream_events", "transaction_events", "support_tickets", "topic_messages",
     "product_catalog", "quarantined_events", "quarantined_sessions",
@@ -47,6 +49,9 @@ class RawLayer:
     spark: SparkSession
     base: str
 
+    def __post_init__(self) -> None:
+        ensure_utc(self.spark)
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base, name)
 
