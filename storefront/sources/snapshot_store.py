@@ -2,7 +2,8 @@
 
 Each run writes a complete new version to ``<root>/version=<n>``; a version
 counts only once Spark's ``_SUCCESS`` marker is present, so a crashed run is
-ignored and the next run reads the last complete version.  One writer at a time
+ignored: the next run reads the last complete version and writes past the
+crashed run's folder, which is left as it is.  One writer at a time
 and increasing run timestamps are assumed.
 """
 
@@ -23,8 +24,8 @@ class SnapshotStore:
         path = jvm.org.apache.hadoop.fs.Path(self.root)
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
-    def versions(self) -> list[int]:
-        """Numbers of the complete versions, ascending."""
+    def versions(self, complete_only: bool = True) -> list[int]:
+        """Numbers of the complete versions (or of every version folder), ascending."""
         fs, jvm = self._fs()
         root = jvm.org.apache.hadoop.fs.Path(self.root)
         if not fs.exists(root):
@@ -34,7 +35,7 @@ class SnapshotStore:
             name = status.getPath().getName()
             if status.isDirectory() and name.startswith(PREFIX):
                 marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-                if fs.exists(marker):
+                if not complete_only or fs.exists(marker):
                     found.append(int(name[len(PREFIX):]))
         return sorted(found)
 
@@ -51,7 +52,8 @@ class SnapshotStore:
 
         Rows are hash-partitioned on the key so each file holds whole customers.
         """
-        v = self.versions()
+        # Number past every folder, including one left incomplete by a failed run.
+        v = self.versions(complete_only=False)
         nxt = (v[-1] + 1) if v else 1
         out = snapshot.repartition(partitions, "customer_id") if partitions else \
             snapshot.repartition("customer_id")

@@ -102,3 +102,20 @@ def test_latest_per_key_and_newest_by_struct_agree(spark, sf0001):
     b = H.newest_by_struct(txns, ["transaction_id"],
                            [F.col("timestamp"), F.col("publish_time"), F.col("message_id")])
     assert diff(rows_of_spark(a), rows_of_spark(b)) == []
+
+
+def test_snapshot_store_skips_an_incomplete_version(spark):
+    import os
+    root = tempfile.mkdtemp(prefix="snap-crash-") + "/s"
+    store = SnapshotStore(spark, root)
+    day = dt.date(2024, 1, 31)
+    first = H.snapshot_merge(None, _profiles(spark, day, [("a", "Buyer", "Low", 1)]),
+                             dt.datetime.combine(day, dt.time()))
+    store.write(first)
+    os.makedirs(f"{root}/version=00000002")  # a run that died before finishing
+    assert store.versions() == [1]
+    day2 = dt.date(2024, 2, 29)
+    store.write(H.snapshot_merge(store.latest(), _profiles(spark, day2, [("a", "VIP Customer", "Low", 1)]),
+                                 dt.datetime.combine(day2, dt.time())))
+    assert store.versions() == [1, 3]
+    assert store.latest().count() == 2
