@@ -28,14 +28,22 @@ def year_month(ts: Column) -> Column:
 
 # ---------------------------------------------------------------- transactions
 
-def transaction_items(transactions: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def transaction_items(transactions: DataFrame, keep: tuple[str, ...] = (),
+                      one_row_per_delivery: bool = False) -> DataFrame:
     """One row per element of each delivery's ``items`` JSON array.
 
     Parsing is strict: NULL, '[]', invalid JSON (single-quoted pseudo-JSON
     included) and non-arrays give no rows.  A field of the wrong JSON kind, or an
     element that is not an object, gives NULL fields.  ``keep`` names extra columns
-    of the transaction carried onto each item.  Narrow: no shuffle.
+    of the transaction carried onto each item.
+
+    A delivery is a message_id; rows sharing one are copies, so each delivery's
+    items are produced once (a partial-aggregated de-duplication on message_id).
+    Pass ``one_row_per_delivery`` when the input already holds one row per
+    delivery (the newest row per transaction) to skip that shuffle.
     """
+    if not one_row_per_delivery:
+        transactions = transactions.dropDuplicates(["message_id"])
     v = J.parse(F.col("items"))
     arr = F.when(J.is_array(J.kind(v)), F.try_variant_get(v, "$", "array<variant>"))
     exploded = transactions.select("transaction_id", "message_id", *keep,
@@ -115,7 +123,8 @@ def product_performance(products: DataFrame, stg_clicks: DataFrame,
         .alias("views"),
         F.sum(F.when(F.col("event_type") == "add_to_cart", 1).otherwise(0)).cast("bigint")
         .alias("cart_adds"))
-    items = transaction_items(latest_txns.where(F.col("status") == "completed"))
+    items = transaction_items(latest_txns.where(F.col("status") == "completed"),
+                              one_row_per_delivery=True)
     sold = items.where(F.col("product_id").isNotNull()) \
         .groupBy("product_id").agg(
             F.sum("quantity").cast("bigint").alias("units_sold"),
@@ -450,7 +459,7 @@ def refund_rate_by_product(latest_txns: DataFrame) -> DataFrame:
     """Per product: item quantities in completed and in refunded transactions (newest
     delivery of each transaction, exact status spelling) and the refunded share."""
     settled = latest_txns.where(F.col("status").isin("completed", "refunded"))
-    items = transaction_items(settled, keep=("status",))
+    items = transaction_items(settled, keep=("status",), one_row_per_delivery=True)
     agg = items.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
         F.sum(F.when(F.col("status") == "completed", F.col("quantity"))).alias("_sold"),
         F.sum(F.when(F.col("status") == "refunded", F.col("quantity"))).alias("_refunded"))

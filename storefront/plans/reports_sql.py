@@ -28,7 +28,8 @@ LATEST_PRODUCT_PER_ID_SQL = _with(LATEST_PRODUCTS_CTE) + "SELECT * FROM latest_p
 def items_cte(src: str, name: str = "items") -> str:
     return f"""
 {name}_arr AS (
-  SELECT transaction_id, message_id, CAST(items AS JSON) AS j FROM {src}
+  SELECT transaction_id, message_id, CAST(items AS JSON) AS j
+  FROM (SELECT DISTINCT transaction_id, message_id, items FROM {src})
   WHERE items IS NOT NULL AND json_valid(items) AND json_type(CAST(items AS JSON)) = 'ARRAY'
 ),
 {name}_el AS (
