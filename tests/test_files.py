@@ -35,3 +35,39 @@ def test_flatten_spreads_structs_and_keeps_arrays(spark):
     got = sorted(map(tuple, back.collect()), key=repr)
     assert got == sorted([("p1", "B", True, '["x","y"]'), ("p2", None, None, "[]"),
                           ("p3", None, None, None)], key=repr)
+
+
+def test_read_json_records_array_and_lines(spark):
+    import json
+    import os
+    from storefront.schemas import CLICK_PROPERTIES
+    from pyspark.sql.types import StringType, StructField, StructType
+    schema = StructType([StructField("event_id", StringType()), StructField("properties", CLICK_PROPERTIES)])
+    # Made-up records.
+    records = [{"event_id": "e1", "properties": {"price": 9.5, "quantity": 2}},
+               {"event_id": "e2", "properties": None}, {"event_id": None}]
+    folder = tempfile.mkdtemp(prefix="json-")
+    with open(os.path.join(folder, "array.json"), "w") as f:
+        json.dump(records, f, indent=2)
+    lines = tempfile.mkdtemp(prefix="jsonl-")
+    with open(os.path.join(lines, "lines.json"), "w") as f:
+        f.write("\n".join(json.dumps(r) for r in records))
+    for path, jl in ((folder, False), (lines, True)):
+        rows = sorted(files.read_json_records(spark, path, schema, json_lines=jl).collect(), key=repr)
+        assert [r.event_id for r in rows] == sorted(["e1", "e2", None], key=repr)
+        e1 = [r for r in rows if r.event_id == "e1"][0]
+        assert (e1.properties.price, e1.properties.quantity) == (9.5, 2)
+
+
+def test_write_table_layout(spark):
+    import os
+    from storefront.sources.layout import write_table
+    df = spark.createDataFrame([(dt.date(2024, 1, d % 3 + 1), f"u{d % 7}", d) for d in range(60)],
+                               "event_date date, user_id string, n int")
+    path = tempfile.mkdtemp(prefix="mart-") + "/t"
+    write_table(df, path, ["event_date"], ["user_id"], {"grain": "event"})
+    assert sorted(x for x in os.listdir(path) if x.startswith("event_date=")) == [
+        "event_date=2024-01-01", "event_date=2024-01-02", "event_date=2024-01-03"]
+    assert spark.read.json(f"{path}/_labels").collect()[0].grain == "event"
+    back = spark.read.parquet(path)
+    assert back.count() == 60 and back.where("event_date = '2024-01-02'").count() == 20
