@@ -6,13 +6,12 @@ transformations; none collects a group or a table into one task.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storefront.functions import json_kinds as J
-from storefront.functions.money import exact_sum, percent, round_half_up
+from storefront.functions.money import exact_sum, percent
 from storefront.functions.text import normalise_term
 from storefront.operators.history import newest_by_struct
 
@@ -385,14 +384,6 @@ def tickets_by_segment(tickets: DataFrame, segments: DataFrame) -> DataFrame:
         "avg_sentiment")
 
 
-def round2(c: Column) -> Column:
-    return round_half_up(c, 2)
-
-
-def as_date(day: dt.date | str) -> Column:
-    return F.lit(str(day)).cast("date")
-
-
 # ---------------------------------------------------------------- operations
 
 def arrival_delays(raw: DataFrame, source_table: str, event_time: str) -> DataFrame:
