@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storefront.operators import conform, staging
 from storefront.operators import history as H
 from storefront.operators import marts as M
 from storefront.operators.marts import DEFAULT_AS_OF
@@ -26,7 +27,8 @@ from storefront.sources.tables import RawLayer
 
 def refresh(spark: SparkSession, base: str, out: str, as_of: dt.date = DEFAULT_AS_OF,
             run_ts: dt.datetime | None = None) -> dict[str, str]:
-    """Rebuild the warehouse under ``out`` and return the path of every table written."""
+    """Rebuild the warehouse under ``out`` (a new folder: nothing is overwritten) and
+    return the path of every table written."""
     run_ts = run_ts or HJ.midnight(as_of)
     raw = RawLayer(spark, base)
     paths: dict[str, str] = {}
@@ -41,13 +43,12 @@ def refresh(spark: SparkSession, base: str, out: str, as_of: dt.date = DEFAULT_A
     seed = files.load_seed(spark, f"{out}/seeds/product_catalog", file_jobs.CATALOG_SEED_TYPES)
     for name, df in (("product_catalog", seed), ("quarantined_events", raw.bad_events),
                      ("quarantined_sessions", raw.bad_sessions)):
-        df.write.mode("overwrite").parquet(f"{out}/raw/{name}")
+        df.write.parquet(f"{out}/raw/{name}")
         paths[name] = f"{out}/raw/{name}"
     bad_events = spark.read.parquet(paths["quarantined_events"])
     bad_sessions = spark.read.parquet(paths["quarantined_sessions"])
 
     # Staging views feed the fact, which is written once and shared.
-    from storefront.operators import conform, staging
     clicks = staging.stg_clickstream(raw.clickstream, bad_events, bad_sessions)
     txns = staging.stg_transactions(raw.transactions)
     fact = save("fct_events", conform.fct_events(clicks, txns))
@@ -70,7 +71,7 @@ def refresh(spark: SparkSession, base: str, out: str, as_of: dt.date = DEFAULT_A
     # Data tests over the tables just built.
     report = HJ.warehouse_tests(raw.tickets, raw.transactions, clicks, txns, profiles, fact, scd2,
                                 store.latest())
-    report.coalesce(1).write.mode("overwrite").parquet(f"{out}/tests/quality_report")
+    report.coalesce(1).write.parquet(f"{out}/tests/quality_report")
     paths["quality_report"] = f"{out}/tests/quality_report"
     return paths
 

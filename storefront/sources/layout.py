@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                 cluster_by: Sequence[str] = (), labels: dict[str, str] | None = None,
-                mode: str = "overwrite") -> None:
-    """Replace a table at ``path``.
+                mode: str = "errorifexists") -> None:
+    """Write a table to ``path`` (a new folder unless another ``mode`` is given).
 
     Rows are range-partitioned on the partition and cluster columns, so each task
     writes a contiguous slice: few files per partition folder, and even a very
@@ -26,4 +26,4 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     writer.parquet(path)
     if labels:
         spark = df.sparkSession
-        spark.createDataFrame([labels]).coalesce(1).write.mode("overwrite").json(f"{path}/_labels")
+        spark.createDataFrame([labels]).coalesce(1).write.json(f"{path}/_labels")

@@ -2,17 +2,19 @@
 
 The quarantine lists are read once when a query starts (a stream-static anti
 join).  There is no watermark anywhere: a row arriving weeks late is still added,
-and the summary rows of its date are recomputed.
+and the summary rows of its date are recomputed.  Stores are append-only: nothing
+a previous batch wrote is deleted or rewritten.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
 from storefront.operators import conform, marts, staging
 from storefront.schemas import CLICKSTREAM_PAYLOAD, FCT_EVENTS_COLUMNS, TRANSACTION_PAYLOAD, raw_schema
-from storefront.sources.streams import read_parquet_stream
+from storefront.sources.streams import read_attempts, read_parquet_stream, write_batch
 
 SUMMARY_COLUMNS = [
     "event_date", "country", "total_events", "daily_active_users", "daily_sessions", "page_views",
@@ -48,27 +50,39 @@ def read_fact(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.parquet(sink).select(*FCT_EVENTS_COLUMNS)
 
 
+SUMMARY_SCHEMA = StructType([
+    StructField("event_date", DateType()), StructField("country", StringType()),
+    *[StructField(c, LongType()) for c in ("total_events", "daily_active_users", "daily_sessions",
+                                           "page_views", "cart_adds", "purchases")],
+    StructField("daily_revenue", DoubleType()), StructField("daily_buyers", LongType()),
+    *[StructField(c, DoubleType()) for c in ("view_to_cart_rate", "cart_to_purchase_rate",
+                                             "avg_order_value")],
+    StructField("batch_id", LongType()),
+])
+
+
 def _summary_writer(fact_store: str, summary: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        # 1. Keep this batch's fact rows; a replay overwrites the same folder.
-        batch.write.mode("overwrite").partitionBy("event_date") \
-            .parquet(f"{fact_store}/batch_id={batch_id}")
-        # 2. Recompute the summary of every date this batch touched.  The semi join
-        #    with the batch's dates lets dynamic partition pruning skip other dates.
+        spark = batch.sparkSession
+        # 1. Keep this batch's fact rows (one completed attempt per batch).
+        write_batch(batch, fact_store, batch_id, partition_by=("event_date",))
+        # 2. Recompute the summary of every date this batch touched, from all fact
+        #    rows of those dates; the semi join with the batch's dates lets dynamic
+        #    partition pruning skip every other date folder.
         touched = batch.select("event_date").where(F.col("event_date").isNotNull()).distinct()
-        rows = batch.sparkSession.read.parquet(fact_store) \
+        rows = read_attempts(spark, fact_store, batch.schema) \
             .join(touched, on="event_date", how="left_semi")
-        fresh = marts.fct_daily_summary(rows)
-        # 3. Replace exactly those dates' partitions of the summary table.
-        fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("event_date").parquet(summary)
+        fresh = marts.fct_daily_summary(rows).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        # 3. Append the recomputed dates, tagged with the batch id.  Nothing is
+        #    rewritten: readers take each date from the newest batch that has it.
+        write_batch(fresh, summary, batch_id, partition_by=("event_date",))
 
     return write
 
 
 def run_summary_stream(fact_stream: DataFrame, fact_store: str, summary: str,
                        checkpoint: str) -> None:
-    """Maintain the daily summary table, date partition by date."""
+    """Maintain the daily summary log, date by date."""
     q = fact_stream.writeStream.foreachBatch(_summary_writer(fact_store, summary)) \
         .option("checkpointLocation", checkpoint).trigger(availableNow=True) \
         .queryName("daily-summary").start()
@@ -76,4 +90,8 @@ def run_summary_stream(fact_stream: DataFrame, fact_store: str, summary: str,
 
 
 def read_summary(spark: SparkSession, summary: str) -> DataFrame:
-    return spark.read.parquet(summary).select(*SUMMARY_COLUMNS)
+    """The current daily summary: for every date, the rows of the newest batch that
+    recomputed it."""
+    log = read_attempts(spark, summary, SUMMARY_SCHEMA)
+    newest = log.groupBy("event_date").agg(F.max("batch_id").alias("batch_id"))
+    return log.join(newest, ["event_date", "batch_id"], "left_semi").select(*SUMMARY_COLUMNS)
