@@ -150,3 +150,18 @@ def test_live_summary_equals_batch_after_restart(spark, sf0001):
 def test_envelope_schema_matches_topics():
     assert set(TOPICS) == {"clickstream", "transactions", "customer-support"}
     assert ENVELOPE.names == ["message_id", "publish_time", "topic", "attributes", "data"]
+
+
+def test_batch_store_keeps_one_attempt_and_skips_replays(spark):
+    from storefront.sources.streams import completed_attempts, read_attempts, write_batch
+    folder = tempfile.mkdtemp(prefix="store-") + "/s"
+    df = spark.createDataFrame([(dt.date(2024, 1, 1), 1), (dt.date(2024, 1, 2), 2)], "d date, n int")
+    write_batch(df, folder, 0, partition_by=("d",))
+    write_batch(df, folder, 0, partition_by=("d",))  # a replay writes nothing
+    write_batch(df.limit(0), folder, 1, partition_by=("d",))  # an empty batch
+    os.makedirs(f"{folder}/batch=2/attempt=cut-short")  # no _SUCCESS: never read
+    assert sorted(completed_attempts(spark, folder)) == [0]
+    assert sorted(completed_attempts(spark, folder, include_empty=True)) == [0, 1]
+    back = read_attempts(spark, folder, df.schema)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+    assert back.where("d = '2024-01-02'").count() == 1
