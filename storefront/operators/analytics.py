@@ -458,3 +458,47 @@ def refund_rate_by_product(latest_txns: DataFrame) -> DataFrame:
     refunded = F.coalesce(F.col("_refunded"), F.lit(0)).cast("bigint")
     return agg.select("product_id", sold.alias("units_completed"), refunded.alias("units_refunded"),
                       percent(refunded, sold + refunded).alias("refund_rate_pct"))
+
+
+def session_transitions(stg_clicks: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Counts of consecutive event-type pairs within sessions, in event-time order.
+
+    Each event counts once (its first delivery).  Events are ordered by
+    (event_timestamp, event_id, message_id), a NULL event_id first.  A session is never collected into
+    one task: rows are range-partitioned on (session, time), so a very large
+    session is cut into contiguous chunks across partitions.  Pairs inside a chunk
+    come from a window over (partition, session); the pair across each chunk
+    boundary comes from a second window over the chunks of a session, of which
+    there are at most as many as partitions.  A NULL event type is its own value.
+    """
+    spark = stg_clicks.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ev = stg_clicks.where(F.col("session_id").isNotNull() & F.col("event_timestamp").isNotNull()) \
+        .select("session_id", "event_timestamp", "event_id", "message_id", "event_type")
+    first_delivery = newest_by_struct(ev.where(F.col("event_id").isNotNull()), ["event_id"],
+                                      [F.col("message_id")], newest=False)
+    events = first_delivery.unionByName(ev.where(F.col("event_id").isNull()))
+    order = ["session_id", "event_timestamp", "event_id", "message_id"]
+    ranged = events.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    w = Window.partitionBy("_pid", "session_id").orderBy("event_timestamp", "event_id", "message_id")
+    win = ranged.select(
+        "_pid", "session_id", "event_type",
+        F.lag("event_type").over(w).alias("_prev_type"),
+        F.row_number().over(w).alias("_rn"),
+        F.lead(F.lit(1)).over(w).isNull().alias("_last"))
+    inner = win.where(F.col("_rn") > 1).select(
+        "session_id", F.col("_prev_type").alias("from_event_type"),
+        F.col("event_type").alias("to_event_type"))
+    firsts = win.where(F.col("_rn") == 1).select("_pid", "session_id",
+                                                  F.col("event_type").alias("_first"))
+    lasts = win.where(F.col("_last")).select("_pid", "session_id", F.col("event_type").alias("_end"))
+    chunks = firsts.join(lasts, ["_pid", "session_id"])
+    cw = Window.partitionBy("session_id").orderBy("_pid")
+    boundary = chunks.select(
+        "session_id", F.lag("_end").over(cw).alias("from_event_type"),
+        F.col("_first").alias("to_event_type"), F.lag("_pid").over(cw).alias("_before")) \
+        .where(F.col("_before").isNotNull()).drop("_before")
+    pairs = inner.unionByName(boundary)
+    return pairs.groupBy("from_event_type", "to_event_type").agg(
+        F.count(F.lit(1)).alias("transitions"),
+        F.countDistinct("session_id").alias("sessions"))

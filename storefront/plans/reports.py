@@ -157,3 +157,7 @@ def cohort_retention(spark: SparkSession, base: str) -> DataFrame:
 
 def refunds_by_product(spark: SparkSession, base: str) -> DataFrame:
     return A.refund_rate_by_product(latest_transactions(spark, base))
+
+
+def session_transitions(spark: SparkSession, base: str) -> DataFrame:
+    return A.session_transitions(W.staged_clicks(spark, base))

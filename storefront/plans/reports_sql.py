@@ -292,3 +292,22 @@ agg AS (
   WHERE i.product_id IS NOT NULL GROUP BY i.product_id
 )
 SELECT *, {_pct('units_refunded', 'units_completed + units_refunded')} AS refund_rate_pct FROM agg"""
+
+SESSION_TRANSITIONS_SQL = _with(STAGED_CLICKSTREAM_CTE) + """,
+ev AS (SELECT session_id, event_timestamp, event_id, message_id, event_type FROM stg_clickstream
+       WHERE session_id IS NOT NULL AND event_timestamp IS NOT NULL),
+events AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY message_id) AS rn
+    FROM ev WHERE event_id IS NOT NULL) WHERE rn = 1
+  UNION ALL SELECT * FROM ev WHERE event_id IS NULL
+),
+p AS (
+  SELECT session_id,
+         lag(event_type) OVER w AS from_event_type, event_type AS to_event_type,
+         row_number() OVER w AS rn
+  FROM events WINDOW w AS (PARTITION BY session_id
+                           ORDER BY event_timestamp, event_id NULLS FIRST, message_id)
+)
+SELECT from_event_type, to_event_type, COUNT(*) AS transitions, COUNT(DISTINCT session_id) AS sessions
+FROM p WHERE rn > 1 GROUP BY 1, 2"""

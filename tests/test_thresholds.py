@@ -98,3 +98,35 @@ def test_quarantine_edges(spark):
     assert kept == sorted([("c", None), (None, None), ("A", "s4"), ("a ", "s5")], key=repr)
     empty = spark.createDataFrame([], "event_id string")
     assert apply_quarantine(clicks, empty, None).count() == clicks.count()
+
+
+def test_session_transitions_across_partitions(spark):
+    import collections
+    import random
+
+    from storefront.operators.analytics import session_transitions
+    rnd = random.Random(7)
+    types = ["page_view", "add_to_cart", "search", "purchase", None]
+    rows = []
+    # Made-up sessions: one very large session and a few small ones.
+    for sid, size in (("big", 400), ("s1", 3), ("s2", 1), ("s3", 7)):
+        for i in range(size):
+            rows.append(("sub", f"m-{sid}-{i}", dt.datetime(2024, 1, 1), "{}",
+                         f"e-{sid}-{i:04d}", "u", sid, dt.datetime(2024, 1, 1, 0, 0, 0) +
+                         dt.timedelta(seconds=rnd.randint(0, 300)), rnd.choice(types)))
+    stg = spark.createDataFrame(rows, "subscription_name string, message_id string, "
+                                "publish_time timestamp, pubsub_attributes string, event_id string, "
+                                "user_id string, session_id string, event_timestamp timestamp, "
+                                "event_type string")
+    got = {(r.from_event_type, r.to_event_type): (r.transitions, r.sessions)
+           for r in session_transitions(stg, partitions=6).collect()}
+    by_session = collections.defaultdict(list)
+    for r in rows:
+        by_session[r[6]].append((r[7], r[4], r[1], r[8]))
+    counts, sessions = collections.Counter(), collections.defaultdict(set)
+    for sid, evs in by_session.items():
+        evs.sort(key=lambda e: (e[0], e[1], e[2]))
+        for a, b in zip(evs, evs[1:]):
+            counts[(a[3], b[3])] += 1
+            sessions[(a[3], b[3])].add(sid)
+    assert got == {k: (v, len(sessions[k])) for k, v in counts.items()}
