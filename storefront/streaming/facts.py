@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    DateType, DoubleType, LongType, StringType, StructField, StructType, TimestampType,
+)
 
 from storefront.operators import conform, marts, staging
 from storefront.schemas import CLICKSTREAM_PAYLOAD, FCT_EVENTS_COLUMNS, TRANSACTION_PAYLOAD, raw_schema
@@ -47,8 +49,21 @@ def run_fact_stream(fact_stream: DataFrame, sink: str, checkpoint: str) -> None:
 
 
 def read_fact(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(sink).select(*FCT_EVENTS_COLUMNS)
-
+    """The committed fact rows (read through the file sink's commit log)."""
+    return spark.read.schema(FACT_SCHEMA).parquet(sink).select(*FCT_EVENTS_COLUMNS)
+
+
+FACT_SCHEMA = StructType([
+    StructField("source_system", StringType()), StructField("event_id", StringType()),
+    StructField("user_id", StringType()), StructField("session_id", StringType()),
+    StructField("event_type", StringType()), StructField("event_timestamp", TimestampType()),
+    StructField("event_date", DateType()), StructField("device_type", StringType()),
+    StructField("country", StringType()), StructField("product_id", StringType()),
+    StructField("category", StringType()), StructField("price", DoubleType()),
+    StructField("quantity", LongType()), StructField("revenue", DoubleType()),
+    *[StructField(c, LongType()) for c in ("quantity_sold", "is_purchase", "is_page_view",
+                                           "is_cart_add")],
+])
 
 SUMMARY_SCHEMA = StructType([
     StructField("event_date", DateType()), StructField("country", StringType()),
@@ -64,17 +79,15 @@ SUMMARY_SCHEMA = StructType([
 def _summary_writer(fact_store: str, summary: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # 1. Keep this batch's fact rows (one completed attempt per batch).
-        write_batch(batch, fact_store, batch_id, partition_by=("event_date",))
-        # 2. Recompute the summary of every date this batch touched, from all fact
-        #    rows of those dates; the semi join with the batch's dates lets dynamic
-        #    partition pruning skip every other date folder.
+        # Recompute every date this batch touched from all committed fact rows of
+        # those dates.  The fact store is a file-sink output, so the batch read
+        # goes through its commit log (no directory listing) and the semi join with
+        # the touched dates prunes the date folders.
         touched = batch.select("event_date").where(F.col("event_date").isNotNull()).distinct()
-        rows = read_attempts(spark, fact_store, batch.schema) \
-            .join(touched, on="event_date", how="left_semi")
+        rows = read_fact(spark, fact_store).join(touched, on="event_date", how="left_semi")
         fresh = marts.fct_daily_summary(rows).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        # 3. Append the recomputed dates, tagged with the batch id.  Nothing is
-        #    rewritten: readers take each date from the newest batch that has it.
+        # Append the recomputed dates tagged with the batch id; nothing is
+        # rewritten, and readers take each date from the newest batch that has it.
         write_batch(fresh, summary, batch_id, partition_by=("event_date",))
 
     return write
@@ -82,9 +95,18 @@ def _summary_writer(fact_store: str, summary: str):
 
 def run_summary_stream(fact_stream: DataFrame, fact_store: str, summary: str,
                        checkpoint: str) -> None:
-    """Maintain the daily summary log, date by date."""
-    q = fact_stream.writeStream.foreachBatch(_summary_writer(fact_store, summary)) \
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True) \
+    """Maintain the daily summary as two chained queries.
+
+    The first appends the fact to ``fact_store`` through the exactly-once file
+    sink; the second streams that store's newly committed files and recomputes the
+    dates they touch.  Run continuously, both progress side by side; here each runs
+    over everything available and stops.
+    """
+    run_fact_stream(fact_stream, fact_store, f"{checkpoint}/fact")
+    spark = fact_stream.sparkSession
+    committed = spark.readStream.schema(FACT_SCHEMA).parquet(fact_store)
+    q = committed.writeStream.foreachBatch(_summary_writer(fact_store, summary)) \
+        .option("checkpointLocation", f"{checkpoint}/summary").trigger(availableNow=True) \
         .queryName("daily-summary").start()
     q.awaitTermination()
 
