@@ -76,18 +76,33 @@ def fct_daily_summary(events: DataFrame) -> DataFrame:
 
     Rows without a date are skipped; a NULL country is its own group and country
     values are not normalised.  Rates are NULL on a zero divisor and may exceed 100.
+
+    Active users and buyers are both distinct user ids, so the fact is first reduced
+    to one row per (date, country, user) carrying that user's sums and a "bought"
+    flag; counting those rows gives both figures without a second distinct pass.
+    Sessions are counted in a separate reduction to (date, country, session), and
+    the two per-day results are joined NULL-safely on (date, country).
     """
     dated = events.where(F.col("event_date").isNotNull())
-    summary = dated.groupBy("event_date", "country").agg(
-        F.count(F.lit(1)).alias("total_events"),
-        F.countDistinct("user_id").alias("daily_active_users"),
-        F.countDistinct("session_id").alias("daily_sessions"),
-        F.sum("is_page_view").cast("bigint").alias("page_views"),
-        F.sum("is_cart_add").cast("bigint").alias("cart_adds"),
-        F.sum("is_purchase").cast("bigint").alias("purchases"),
-        exact_sum("revenue").alias("daily_revenue"),
-        F.countDistinct(F.when(F.col("revenue") > 0, F.col("user_id"))).alias("daily_buyers"),
-    )
+    per_user = dated.groupBy("event_date", "country", "user_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("is_page_view").alias("pv"),
+        F.sum("is_cart_add").alias("ca"),
+        F.sum("is_purchase").alias("pu"),
+        F.sum(F.col("revenue").cast("decimal(18,6)")).alias("rev"),
+        F.max(F.col("revenue") > 0).alias("bought"))
+    days = per_user.groupBy("event_date", "country").agg(
+        F.sum("n").cast("bigint").alias("total_events"),
+        F.count("user_id").alias("daily_active_users"),
+        F.sum("pv").cast("bigint").alias("page_views"),
+        F.sum("ca").cast("bigint").alias("cart_adds"),
+        F.sum("pu").cast("bigint").alias("purchases"),
+        F.sum("rev").cast("double").alias("daily_revenue"),
+        F.count(F.when(F.col("bought") & F.col("user_id").isNotNull(), 1)).alias("daily_buyers"))
+    sessions = dated.groupBy(F.col("event_date").alias("s_date"), F.col("country").alias("s_country")) \
+        .agg(F.countDistinct("session_id").alias("daily_sessions"))
+    summary = days.join(sessions, (F.col("event_date") == F.col("s_date"))
+                        & F.col("country").eqNullSafe(F.col("s_country")), "inner")
     return summary.select(
         "event_date", "country", "total_events", "daily_active_users", "daily_sessions",
         "page_views", "cart_adds", "purchases", "daily_revenue", "daily_buyers",
