@@ -147,29 +147,36 @@ def fct_user_browsing(events: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -
     Over page views and cart adds that have a user.  total_page_views counts cart
     adds too, and top_category is the smallest category in code-point order, not
     the most frequent one.
+
+    Three reductions replace three distinct passes over every row: to one row per
+    (user, day) for the counts and days, per (user, session) for sessions, and per
+    (user, category) for categories (whose string minimum then only sorts those few
+    rows).  The per-user results are hash-partitioned on user_id and joined there.
     """
     browse = events.where(((F.col("is_page_view") == 1) | (F.col("is_cart_add") == 1))
                           & F.col("user_id").isNotNull())
-    # A user's categories are bounded by the category vocabulary, so one hash-based
-    # set gives both their number and the smallest (a string minimum would
-    # otherwise force a sort of every row).
-    per_user = browse.groupBy("user_id").agg(
-        F.countDistinct("session_id").alias("total_sessions"),
-        F.count(F.lit(1)).alias("total_page_views"),
-        F.countDistinct("event_date").alias("browsing_days"),
-        F.collect_set("category").alias("_categories"),
-        F.sum(F.when(F.col("event_type").contains("cart"), 1).otherwise(0)).cast("bigint")
-        .alias("cart_adds"),
-        F.count("session_id").alias("with_session"),
-        F.max("event_date").alias("last_date"),
-    )
+    per_day = browse.groupBy("user_id", "event_date").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(F.col("event_type").contains("cart"), 1)).alias("carts"),
+        F.count("session_id").alias("with_session"))
+    per_user = per_day.groupBy("user_id").agg(
+        F.sum("n").cast("bigint").alias("total_page_views"),
+        F.count("event_date").alias("browsing_days"),
+        F.sum("carts").cast("bigint").alias("cart_adds"),
+        F.sum("with_session").alias("with_session"),
+        F.max("event_date").alias("last_date"))
+    sessions = browse.groupBy("user_id").agg(F.countDistinct("session_id").alias("total_sessions"))
+    categories = browse.where(F.col("category").isNotNull()).groupBy("user_id", "category") \
+        .agg(F.count(F.lit(1)).alias("_k")).groupBy("user_id").agg(
+            F.count(F.lit(1)).alias("categories_browsed"), F.min("category").alias("top_category"))
+    j = per_user.join(sessions, "user_id").join(categories, "user_id", "left")
     rows = F.col("total_page_views")
-    return per_user.select(
+    return j.select(
         "user_id",
         _date_lit(as_of).alias("analysis_date"),
         "total_sessions", "total_page_views", "browsing_days",
-        F.size("_categories").cast("bigint").alias("categories_browsed"),
-        F.array_min("_categories").alias("top_category"), "cart_adds",
+        F.coalesce(F.col("categories_browsed"), F.lit(0)).cast("bigint").alias("categories_browsed"),
+        "top_category", "cart_adds",
         percent(F.col("with_session"), rows, 1).alias("session_rate_pct"),
         F.datediff(_date_lit(as_of), F.col("last_date")).cast("bigint")
         .alias("days_since_last_browse"),
