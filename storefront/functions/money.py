@@ -38,3 +38,10 @@ def safe_ratio(numerator: Column, denominator: Column, scale: float = 1.0,
 def percent(numerator: Column, denominator: Column, places: int | None = 2) -> Column:
     """Percentage numerator * 100 / denominator, NULL on a zero divisor."""
     return safe_ratio(numerator, denominator, 100.0, places)
+
+
+def exact_avg(col: Column | str) -> Column:
+    """Order-independent mean of a double column over its non-NULL values (NULL when
+    there are none): the exact decimal sum divided by the count."""
+    c = F.col(col) if isinstance(col, str) else col
+    return exact_sum(c) / F.count(c).cast("double")

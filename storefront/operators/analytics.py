@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storefront.functions import json_kinds as J
-from storefront.functions.money import exact_sum, percent
+from storefront.functions.money import exact_avg, exact_sum, percent
 from storefront.functions.text import normalise_term
 from storefront.operators.history import newest_by_struct
 
@@ -357,9 +357,9 @@ def support_ticket_summary(tickets: DataFrame) -> DataFrame:
         .alias("open_tickets"),
         F.sum(F.when(F.col("status").isin("resolved", "closed"), 1).otherwise(0)).cast("bigint")
         .alias("resolved_tickets"),
-        F.avg("sentiment_score").alias("avg_sentiment"),
-        F.avg("resolution_time_hours").alias("avg_resolution_hours"),
-        F.avg("satisfaction_score").alias("avg_satisfaction"))
+        exact_avg("sentiment_score").alias("avg_sentiment"),
+        exact_avg("resolution_time_hours").alias("avg_resolution_hours"),
+        exact_avg("satisfaction_score").alias("avg_satisfaction"))
 
 
 def tickets_by_segment(tickets: DataFrame, segments: DataFrame) -> DataFrame:
@@ -373,7 +373,7 @@ def tickets_by_segment(tickets: DataFrame, segments: DataFrame) -> DataFrame:
     tstats = t.groupBy("user_segment").agg(
         F.count(F.lit(1)).alias("tickets"),
         F.countDistinct("user_id").alias("users_with_tickets"),
-        F.avg("sentiment_score").alias("avg_sentiment"))
+        exact_avg("sentiment_score").alias("avg_sentiment"))
     j = users.join(tstats, on="user_segment", how="full")
     return j.select(
         "user_segment",

@@ -126,19 +126,21 @@ latest_ticket AS (
     FROM support_tickets) WHERE rn = 1
 )"""
 
-SUPPORT_TICKET_SUMMARY_SQL = _with(LATEST_TICKETS_CTE) + """
+SUPPORT_TICKET_SUMMARY_SQL = _with(LATEST_TICKETS_CTE) + f"""
 SELECT CAST(timezone('UTC', created_at) AS DATE) AS created_date, category, priority, COUNT(*) AS tickets,
        CAST(SUM(CASE WHEN status IN ('open', 'in_progress') THEN 1 ELSE 0 END) AS BIGINT) AS open_tickets,
        CAST(SUM(CASE WHEN status IN ('resolved', 'closed') THEN 1 ELSE 0 END) AS BIGINT) AS resolved_tickets,
-       AVG(sentiment_score) AS avg_sentiment, AVG(resolution_time_hours) AS avg_resolution_hours,
-       AVG(satisfaction_score) AS avg_satisfaction
+       {_sum('sentiment_score')} / COUNT(sentiment_score) AS avg_sentiment,
+       {_sum('resolution_time_hours')} / COUNT(resolution_time_hours) AS avg_resolution_hours,
+       {_sum('satisfaction_score')} / COUNT(satisfaction_score) AS avg_satisfaction
 FROM latest_ticket GROUP BY 1, 2, 3"""
 
-TICKETS_BY_SEGMENT_SQL = _with(EVENT_FACT_CTE, segments_cte(), LATEST_TICKETS_CTE) + """,
+TICKETS_BY_SEGMENT_SQL = _with(EVENT_FACT_CTE, segments_cte(), LATEST_TICKETS_CTE) + f""",
 seg_users AS (SELECT user_segment, COUNT(*) AS users FROM dim_user_segments GROUP BY 1),
 t AS (
   SELECT COALESCE(s.user_segment, 'Unsegmented') AS user_segment, COUNT(*) AS tickets,
-         COUNT(DISTINCT lt.user_id) AS users_with_tickets, AVG(lt.sentiment_score) AS avg_sentiment
+         COUNT(DISTINCT lt.user_id) AS users_with_tickets,
+         {_sum('lt.sentiment_score')} / COUNT(lt.sentiment_score) AS avg_sentiment
   FROM latest_ticket lt LEFT JOIN dim_user_segments s ON lt.user_id = s.user_id GROUP BY 1
 )
 SELECT COALESCE(u.user_segment, t.user_segment) AS user_segment, CAST(COALESCE(u.users, 0) AS BIGINT) AS users,
