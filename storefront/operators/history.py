@@ -60,24 +60,19 @@ def newest_by_struct(df: DataFrame, key: Sequence[str], order_cols: Sequence[Col
         .select(*df.columns)
 
 
-def backfill_prior_version(profiles: DataFrame, days: int = 30) -> DataFrame:
-    """Invented prior version for customers with more than one purchase.
-
-    The history table has no real past of its own, so it adds one earlier version
-    per repeat buyer dated ``days`` before the profile, with downgraded labels and
-    metrics reduced and floored at 0 (NULL stays NULL).
-    """
+def _prior_version_values(days: int) -> list[Column]:
+    """Column values of the derived prior version of a profile row."""
     def floored(c: str, by: float) -> Column:
         v = F.col(c) - F.lit(by)
         return F.when(F.col(c).isNull(), F.lit(None)).otherwise(F.greatest(v, F.lit(0)))
 
     seg = F.col("current_segment")
-    return profiles.where(F.col("total_purchases") > 1).select(
-        "customer_id",
+    return [
+        F.col("customer_id"),
         F.date_sub(F.col("profile_date"), days).alias("profile_date"),
         F.when(seg == "VIP Customer", "Engaged Buyer").when(seg == "Engaged Buyer", "Buyer")
         .otherwise("Active Browser").alias("current_segment"),
-        "purchase_segment", "browsing_segment",
+        F.col("purchase_segment"), F.col("browsing_segment"),
         F.when(F.col("value_tier") == "High", "Medium").otherwise("Low").alias("value_tier"),
         F.lit("Active").alias("activity_status"),
         F.lit("Low Converter").alias("conversion_profile"),
@@ -85,7 +80,17 @@ def backfill_prior_version(profiles: DataFrame, days: int = 30) -> DataFrame:
         floored("total_revenue", 100.0).cast("double").alias("total_revenue"),
         floored("total_page_views", 10).cast("bigint").alias("total_page_views"),
         floored("conversion_rate_pct", 1.0).cast("double").alias("conversion_rate_pct"),
-    )
+    ]
+
+
+def backfill_prior_version(profiles: DataFrame, days: int = 30) -> DataFrame:
+    """Invented prior version for customers with more than one purchase.
+
+    The history table has no real past of its own, so it adds one earlier version
+    per repeat buyer dated ``days`` before the profile, with downgraded labels and
+    metrics reduced and floored at 0 (NULL stays NULL).
+    """
+    return profiles.where(F.col("total_purchases") > 1).select(*_prior_version_values(days))
 
 
 def scd2_intervals(versions: DataFrame, key: str = "customer_id",
@@ -141,10 +146,23 @@ def dim_customers_scd2(profiles: DataFrame, run_ts: dt.datetime | None = None,
     """
     if run_ts is None:
         run_ts = dt.datetime.combine(dt.date.fromisoformat(str(as_of)), dt.time())
+    # A customer has at most two versions with known dates, so both versions and
+    # their validity intervals come from one narrow explode of each profile row:
+    # no second pass over the profiles and no window shuffle.  The result equals
+    # ``scd2_intervals`` over the union of profiles and ``backfill_prior_version``.
     current = profiles.select("customer_id", "profile_date", *PROFILE_COLUMNS)
-    versions = current.unionByName(backfill_prior_version(current, backfill_days)) \
-        .withColumnRenamed("profile_date", "effective_date")
-    intervals = scd2_intervals(versions)
+    names = ["customer_id", "profile_date", *PROFILE_COLUMNS]
+    now = F.struct(*[F.col(c) for c in names],
+                   F.lit(None).cast("date").alias("expiration_date"))
+    prior = F.struct(*_prior_version_values(backfill_days),
+                     F.col("profile_date").alias("expiration_date"))
+    both = F.when(F.col("total_purchases") > 1, F.array(prior, now)).otherwise(F.array(now))
+    intervals = current.select(F.explode(both).alias("v")).select(
+        F.col("v.customer_id").alias("customer_id"),
+        F.col("v.profile_date").alias("effective_date"),
+        F.col("v.expiration_date").alias("expiration_date"),
+        F.col("v.expiration_date").isNull().alias("is_current"),
+        *[F.col(f"v.{c}").alias(c) for c in PROFILE_COLUMNS])
     keyed = assign_surrogate_keys(intervals, ["customer_id", "effective_date"], "customer_key")
     return keyed.select(
         "customer_key", "customer_id", "effective_date", "expiration_date", "is_current",

@@ -119,3 +119,17 @@ def test_snapshot_store_skips_an_incomplete_version(spark):
                                  dt.datetime.combine(day2, dt.time())))
     assert store.versions() == [1, 3]
     assert store.latest().count() == 2
+
+
+def test_customer_history_equals_general_interval_operators(spark, sf0001):
+    profiles = W.customer_profiles(spark, sf0001, dt.date(2025, 1, 1))
+    hist = H.dim_customers_scd2(profiles, dt.datetime(2025, 1, 1))
+    current = profiles.select("customer_id", "profile_date", *H.PROFILE_COLUMNS)
+    versions = current.unionByName(H.backfill_prior_version(current)) \
+        .withColumnRenamed("profile_date", "effective_date")
+    general = H.scd2_intervals(versions).select(
+        "customer_id", "effective_date", "expiration_date", "is_current", *H.PROFILE_COLUMNS)
+    got = hist.select(*general.columns)
+    assert diff(rows_of_spark(got), rows_of_spark(general)) == []
+    keys = [r.customer_key for r in hist.orderBy("customer_id", "effective_date").collect()]
+    assert keys == list(range(1, len(keys) + 1))
