@@ -502,3 +502,28 @@ def session_transitions(stg_clicks: DataFrame, partitions: int | None = None) ->
     return pairs.groupBy("from_event_type", "to_event_type").agg(
         F.count(F.lit(1)).alias("transitions"),
         F.countDistinct("session_id").alias("sessions"))
+
+
+def abandoned_cart_products(stg_clicks: DataFrame) -> DataFrame:
+    """Per product: sessions that added it to the cart, how many of those sessions
+    never purchased anything, the quantity left behind in them, and the rate.
+
+    Clicks are reduced to one row per (session, product) first; whether the session
+    purchased is then a window over a session's products (bounded by the catalog),
+    so no click is joined back to a session table.
+    """
+    rows = stg_clicks.where(F.col("session_id").isNotNull())
+    per_pair = rows.groupBy("session_id", "product_id").agg(
+        F.count(F.when(F.col("event_type") == "add_to_cart", 1)).alias("adds"),
+        F.sum(F.when(F.col("event_type") == "add_to_cart", F.col("quantity"))).alias("qty"),
+        F.count(F.when(F.col("event_type") == "purchase", 1)).alias("buys"))
+    bought = F.max(F.col("buys") > 0).over(Window.partitionBy("session_id"))
+    carts = per_pair.withColumn("session_bought", bought) \
+        .where((F.col("adds") > 0) & F.col("product_id").isNotNull())
+    agg = carts.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("cart_sessions"),
+        F.count(F.when(~F.col("session_bought"), 1)).alias("abandoned_sessions"),
+        F.coalesce(F.sum(F.when(~F.col("session_bought"), F.col("qty"))), F.lit(0))
+        .cast("bigint").alias("abandoned_units"))
+    return agg.withColumn("abandonment_rate_pct",
+                          percent(F.col("abandoned_sessions"), F.col("cart_sessions")))

@@ -161,3 +161,7 @@ def refunds_by_product(spark: SparkSession, base: str) -> DataFrame:
 
 def session_transitions(spark: SparkSession, base: str) -> DataFrame:
     return A.session_transitions(W.staged_clicks(spark, base))
+
+
+def abandoned_cart_products(spark: SparkSession, base: str) -> DataFrame:
+    return A.abandoned_cart_products(W.staged_clicks(spark, base))

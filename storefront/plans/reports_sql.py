@@ -313,3 +313,20 @@ p AS (
 )
 SELECT from_event_type, to_event_type, COUNT(*) AS transitions, COUNT(DISTINCT session_id) AS sessions
 FROM p WHERE rn > 1 GROUP BY 1, 2"""
+
+ABANDONED_CART_PRODUCTS_SQL = _with(STAGED_CLICKSTREAM_CTE) + f""",
+pairs AS (
+  SELECT session_id, product_id,
+         COUNT(CASE WHEN event_type = 'add_to_cart' THEN 1 END) AS adds,
+         SUM(CASE WHEN event_type = 'add_to_cart' THEN quantity END) AS qty,
+         COUNT(CASE WHEN event_type = 'purchase' THEN 1 END) AS buys
+  FROM stg_clickstream WHERE session_id IS NOT NULL GROUP BY 1, 2
+),
+flagged AS (SELECT *, MAX(buys > 0) OVER (PARTITION BY session_id) AS session_bought FROM pairs),
+agg AS (
+  SELECT product_id, COUNT(*) AS cart_sessions,
+         COUNT(CASE WHEN NOT session_bought THEN 1 END) AS abandoned_sessions,
+         CAST(COALESCE(SUM(CASE WHEN NOT session_bought THEN qty END), 0) AS BIGINT) AS abandoned_units
+  FROM flagged WHERE adds > 0 AND product_id IS NOT NULL GROUP BY product_id
+)
+SELECT *, {_pct('abandoned_sessions', 'cart_sessions')} AS abandonment_rate_pct FROM agg"""

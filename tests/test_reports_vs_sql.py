@@ -39,6 +39,7 @@ CASES = [
     (R.cohort_retention, RS.MONTHLY_COHORT_RETENTION_SQL),
     (R.refunds_by_product, RS.REFUND_RATE_BY_PRODUCT_SQL),
     (R.session_transitions, RS.SESSION_TRANSITIONS_SQL),
+    (R.abandoned_cart_products, RS.ABANDONED_CART_PRODUCTS_SQL),
     (HJ.customer_history, HS.DIM_CUSTOMERS_SCD2_SQL),
     (HJ.history_on_day, HS.HISTORY_AS_OF_SQL),
     (HJ.profile_snapshot, HS.CUSTOMER_PROFILES_SNAPSHOT_SQL),
@@ -57,7 +58,7 @@ def test_odd_tables_match_sql(spark, data_root):
     """The small copy with NULLs, repeated rows and repeated keys."""
     import os
     base = os.path.join(data_root, "odd")
-    for job, sql in CASES[:30]:
+    for job, sql in CASES[:31]:
         got = rows_of_spark(job(spark, base))
         want = rows_of_sql(duck(base), sql)
         assert diff(got, want) == [], job.__name__
