@@ -223,13 +223,24 @@ def new_vs_returning_daily(events: DataFrame) -> DataFrame:
         F.coalesce(F.col("_nr").cast("double"), F.lit(0.0)).alias("new_user_revenue"))
 
 
-def daily_active_users_approx(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact daily rows with HyperLogLog++ estimates of distinct users and sessions."""
+def daily_active_users_approx(events: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Exact daily rows with sketch estimates of distinct users and sessions.
+
+    Uses the HLL sketch of ``hll_sketch_agg``: it keeps an exact list of hashed
+    values while a group is small and switches to a fixed-size HLL array
+    (2^lg_config_k buckets, about 0.8% relative error at 14) beyond that, so small
+    days are counted exactly and large ones within a bounded buffer.  Partial
+    sketches merge across tasks.
+    """
     dated = events.where(F.col("event_date").isNotNull())
-    return dated.groupBy("event_date").agg(
+    agg = dated.groupBy("event_date").agg(
         F.count(F.lit(1)).alias("events"),
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("users_estimate"),
-        F.approx_count_distinct("session_id", rsd).cast("double").alias("sessions_estimate"))
+        F.hll_sketch_agg("user_id", lg_config_k).alias("_u"),
+        F.hll_sketch_agg("session_id", lg_config_k).alias("_s"))
+    return agg.select(
+        "event_date", "events",
+        F.hll_sketch_estimate("_u").cast("double").alias("users_estimate"),
+        F.hll_sketch_estimate("_s").cast("double").alias("sessions_estimate"))
 
 
 def primary_country_top1(events: DataFrame, max_tracked: int = 1000) -> DataFrame:
