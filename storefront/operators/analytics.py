@@ -538,3 +538,17 @@ def abandoned_cart_products(stg_clicks: DataFrame) -> DataFrame:
         .cast("bigint").alias("abandoned_units"))
     return agg.withColumn("abandonment_rate_pct",
                           percent(F.col("abandoned_sessions"), F.col("cart_sessions")))
+
+
+def hourly_traffic_profile(events: DataFrame) -> DataFrame:
+    """Events, distinct users and sessions, and purchases per UTC hour of day and
+    device type (case and surrounding spaces folded; NULL is its own device)."""
+    timed = events.where(F.col("event_timestamp").isNotNull()).select(
+        F.hour("event_timestamp").cast("bigint").alias("hour_of_day"),
+        F.lower(F.trim(F.col("device_type"))).alias("device"), "user_id", "session_id",
+        "is_purchase")
+    return timed.groupBy("hour_of_day", "device").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.countDistinct("user_id").alias("users"),
+        F.countDistinct("session_id").alias("sessions"),
+        F.sum("is_purchase").cast("bigint").alias("purchases"))

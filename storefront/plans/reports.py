@@ -165,3 +165,7 @@ def session_transitions(spark: SparkSession, base: str) -> DataFrame:
 
 def abandoned_cart_products(spark: SparkSession, base: str) -> DataFrame:
     return A.abandoned_cart_products(W.staged_clicks(spark, base))
+
+
+def hourly_traffic(spark: SparkSession, base: str) -> DataFrame:
+    return A.hourly_traffic_profile(W.event_fact(spark, base))

@@ -330,3 +330,9 @@ agg AS (
   FROM flagged WHERE adds > 0 AND product_id IS NOT NULL GROUP BY product_id
 )
 SELECT *, {_pct('abandoned_sessions', 'cart_sessions')} AS abandonment_rate_pct FROM agg"""
+
+HOURLY_TRAFFIC_PROFILE_SQL = _with(EVENT_FACT_CTE) + """
+SELECT CAST(hour(timezone('UTC', event_timestamp)) AS BIGINT) AS hour_of_day,
+       lower(trim(device_type)) AS device, COUNT(*) AS events, COUNT(DISTINCT user_id) AS users,
+       COUNT(DISTINCT session_id) AS sessions, CAST(SUM(is_purchase) AS BIGINT) AS purchases
+FROM fct_events WHERE event_timestamp IS NOT NULL GROUP BY 1, 2"""

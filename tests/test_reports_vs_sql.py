@@ -40,6 +40,7 @@ CASES = [
     (R.refunds_by_product, RS.REFUND_RATE_BY_PRODUCT_SQL),
     (R.session_transitions, RS.SESSION_TRANSITIONS_SQL),
     (R.abandoned_cart_products, RS.ABANDONED_CART_PRODUCTS_SQL),
+    (R.hourly_traffic, RS.HOURLY_TRAFFIC_PROFILE_SQL),
     (HJ.customer_history, HS.DIM_CUSTOMERS_SCD2_SQL),
     (HJ.history_on_day, HS.HISTORY_AS_OF_SQL),
     (HJ.profile_snapshot, HS.CUSTOMER_PROFILES_SNAPSHOT_SQL),
@@ -58,7 +59,7 @@ def test_odd_tables_match_sql(spark, data_root):
     """The small copy with NULLs, repeated rows and repeated keys."""
     import os
     base = os.path.join(data_root, "odd")
-    for job, sql in CASES[:31]:
+    for job, sql in CASES[:32]:
         got = rows_of_spark(job(spark, base))
         want = rows_of_sql(duck(base), sql)
         assert diff(got, want) == [], job.__name__
