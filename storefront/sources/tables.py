@@ -11,8 +11,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storefront import schemas as S
 from storefront.session import ensure_utc
 
+# The declared schema of every raw table and seed.
+RAW_SCHEMAS = {
+    "clickstream_events": S.raw_schema(S.CLICKSTREAM_PAYLOAD),
+    "transaction_events": S.raw_schema(S.TRANSACTION_PAYLOAD),
+    "support_tickets": S.raw_schema(S.TICKET_PAYLOAD),
+    "topic_messages": S.ENVELOPE,
+    "product_catalog": S.PRODUCT_CATALOG,
+    "quarantined_events": S.QUARANTINED_EVENTS,
+    "quarantined_sessions": S.QUARANTINED_SESSIONS,
+}
+
 RAW_TABLES = (
     "clickstream_events", "transaction_events", "support_tickets", "topic_messages",
     "product_catalog", "quarantined_events", "quarantined_sessions",
@@ -24,8 +36,15 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one table of the warehouse's raw layer."""
-    return spark.read.parquet(table_path(base, name))
+    """Read one table of the warehouse's raw layer.
+
+    Raw tables have fixed schemas (applied when they are written), so they are read
+    with the declared schema instead of inferring it from file footers on the
+    driver; any other table is read with an inferred schema.
+    """
+    schema = RAW_SCHEMAS.get(name)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(table_path(base, name))
 
 
 def spread(df: DataFrame) -> DataFrame:
