@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -59,14 +59,26 @@ def check_relationships(child: DataFrame, column: str, parent: DataFrame, key: s
     return per_key.join(parents, on=column, how="left_anti")
 
 
+def row_condition_counts(table_name: str, df: DataFrame,
+                         checks: Sequence[tuple[str, str, Column]]) -> DataFrame:
+    """One report row per (check, column, failing-row condition), all counted in a
+    single aggregation over the table."""
+    agg = df.agg(*[F.count(F.when(cond, 1)).alias(f"_n{i}")
+                   for i, (_, _, cond) in enumerate(checks)])
+    stack = ", ".join(f"'{check}', '{col}', _n{i}" for i, (check, col, _) in enumerate(checks))
+    return agg.selectExpr(
+        f"stack({len(checks)}, {stack}) as (check_name, column_name, failures)"
+    ).select(F.lit(table_name).alias("table_name"), "check_name", "column_name",
+             F.col("failures").cast("bigint").alias("failures"))
+
+
+def not_null_checks(columns: Sequence[str]) -> list[tuple[str, str, Column]]:
+    return [("not_null", c, F.col(c).isNull()) for c in columns]
+
+
 def not_null_counts(table_name: str, df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One report row per column: NULL count from a single aggregation over the table."""
-    agg = df.agg(*[F.count(F.when(F.col(c).isNull(), 1)).alias(f"_n{i}")
-                   for i, c in enumerate(columns)])
-    stack = ", ".join(f"'{c}', _n{i}" for i, c in enumerate(columns))
-    return agg.selectExpr(f"stack({len(columns)}, {stack}) as (column_name, failures)") \
-        .select(F.lit(table_name).alias("table_name"), F.lit("not_null").alias("check_name"),
-                "column_name", F.col("failures").cast("bigint").alias("failures"))
+    return row_condition_counts(table_name, df, not_null_checks(columns))
 
 
 def unique_count(table_name: str, df: DataFrame, column: str) -> DataFrame:

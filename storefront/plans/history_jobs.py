@@ -116,10 +116,9 @@ def warehouse_tests(raw_tickets: DataFrame, raw_txns: DataFrame, clicks: DataFra
                           ["transaction_id", "user_id", "timestamp", "amount"]),
         Q.not_null_counts("stg_customer_profiles", profiles, ["customer_id"]),
         Q.unique_count("stg_customer_profiles", profiles, "customer_id"),
-        Q.not_null_counts("fct_events", fact, R.FCT_REQUIRED),
+        Q.row_condition_counts("fct_events", fact, Q.not_null_checks(R.FCT_REQUIRED) + [
+            ("revenue_non_negative", "revenue", F.col("revenue") < 0)]),
         Q.rows_count("fct_events", "revenue_logic", "revenue", Q.check_revenue_logic(fact)),
-        Q.rows_count("fct_events", "revenue_non_negative", "revenue",
-                     Q.check_revenue_non_negative(fact)),
         Q.not_null_counts("dim_customers_scd2", scd2,
                           ["customer_key", "customer_id", "effective_date", "is_current"]),
         Q.unique_count("dim_customers_scd2", scd2, "customer_key"),
