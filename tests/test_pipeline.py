@@ -22,3 +22,10 @@ def test_refresh_writes_all_tables(spark, sf0001):
     report = spark.read.parquet(paths["quality_report"])
     assert report.count() == 34
     assert report.where(F.col("passed") != (F.col("failures") == 0)).count() == 0
+
+
+def test_command_line_runs_a_job(spark, sf0001, capsys):
+    from storefront.__main__ import main
+    out = tempfile.mkdtemp(prefix="cli-") + "/daily"
+    main(["run", "warehouse.daily_summary", sf0001, "--out", out])
+    assert spark.read.parquet(out).count() == W.daily_summary(spark, sf0001).count()
