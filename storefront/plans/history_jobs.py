@@ -128,10 +128,25 @@ def warehouse_tests(raw_tickets: DataFrame, raw_txns: DataFrame, clicks: DataFra
     return Q.quality_report(parts)
 
 
-def full_quality_report(spark: SparkSession, base: str) -> DataFrame:
-    """The warehouse's 34 data tests, one row each, models at default parameters."""
+def full_quality_report(spark: SparkSession, base: str,
+                        tables: Sequence[str] | None = None) -> DataFrame:
+    """The warehouse's 34 data tests, one row each, models at default parameters.
+
+    ``tables`` restricts the report to the tests of those tables; the table name is
+    a constant in each test's branch, so Catalyst drops the other branches and
+    their inputs are never computed.  (The snapshot and the customer history are
+    built only when their tests are asked for, since building them writes files.)
+    """
+    def wanted(name: str) -> bool:
+        return tables is None or name in tables
+
     raw = RawLayer(spark, base)
-    return warehouse_tests(raw.tickets, raw.transactions, W.staged_clicks(spark, base),
-                           W.staged_transactions(spark, base), W.customer_profiles(spark, base),
-                           W.event_fact(spark, base), customer_history(spark, base),
-                           profile_snapshot(spark, base))
+    snap = profile_snapshot(spark, base) if wanted("customer_profiles_snapshot") else \
+        spark.createDataFrame([], "customer_id string, scd_id string")
+    scd2 = customer_history(spark, base) if wanted("dim_customers_scd2") else \
+        spark.createDataFrame([], "customer_key bigint, customer_id string, "
+                                  "effective_date date, is_current boolean")
+    report = warehouse_tests(raw.tickets, raw.transactions, W.staged_clicks(spark, base),
+                             W.staged_transactions(spark, base), W.customer_profiles(spark, base),
+                             W.event_fact(spark, base), scd2, snap)
+    return report if tables is None else report.where(F.col("table_name").isin(*tables))

@@ -59,3 +59,10 @@ def test_check_types_counts_values_that_do_not_convert(spark):
     got = {r.column_name: (r.declared_type, r.present_values, r.failures)
            for r in Q.check_types(df, {"a": "bigint", "b": "double", "c": "timestamp"}).collect()}
     assert got == {"a": ("bigint", 3, 1), "b": ("double", 3, 1), "c": ("timestamp", 3, 2)}
+
+
+def test_quality_report_subset(spark, sf0001):
+    from storefront.plans import history_jobs as HJ
+    rows = HJ.full_quality_report(spark, sf0001, tables=["fct_events", "support_tickets"]).collect()
+    assert {r.table_name for r in rows} == {"fct_events", "support_tickets"}
+    assert len(rows) == 12
