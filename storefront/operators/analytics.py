@@ -7,6 +7,8 @@ transformations; none collects a group or a table into one task.
 from __future__ import annotations
 
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -471,50 +473,85 @@ def refund_rate_by_product(latest_txns: DataFrame) -> DataFrame:
                       percent(refunded, sold + refunded).alias("refund_rate_pct"))
 
 
+def consecutive_pairs(df: DataFrame, key: str, order: Sequence[str], carry: Sequence[str],
+                      partitions: int | None = None) -> DataFrame:
+    """Each row paired with the previous row of the same key, in ``order``.
+
+    Returns ``key``, ``prev_<c>`` and ``<c>`` for every column in ``carry``, one row
+    per consecutive pair (a key's first row has no pair).  ``order`` must be a total
+    order within a key.  No key is ever gathered into one task: rows are
+    range-partitioned on (key, order), so a key holding a third of all rows is cut
+    into contiguous chunks across partitions.  Pairs inside a chunk come from a
+    window over (partition, key); the pair across each chunk boundary comes from a
+    second window over the chunks of a key, of which there are at most as many as
+    partitions.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, key, *order).withColumn("_pid", F.spark_partition_id())
+    w = Window.partitionBy("_pid", key).orderBy(*order)
+    win = ranged.select(
+        "_pid", key, *carry,
+        *[F.lag(c).over(w).alias(f"prev_{c}") for c in carry],
+        F.row_number().over(w).alias("_rn"),
+        F.lead(F.lit(1)).over(w).isNull().alias("_last"))
+    inner = win.where(F.col("_rn") > 1).select(key, *[f"prev_{c}" for c in carry], *carry)
+    firsts = win.where(F.col("_rn") == 1).select(
+        "_pid", key, *[F.col(c).alias(f"_first_{c}") for c in carry])
+    lasts = win.where(F.col("_last")).select(
+        "_pid", key, *[F.col(c).alias(f"_end_{c}") for c in carry])
+    chunks = firsts.join(lasts, ["_pid", key])
+    cw = Window.partitionBy(key).orderBy("_pid")
+    boundary = chunks.select(
+        key, *[F.lag(f"_end_{c}").over(cw).alias(f"prev_{c}") for c in carry],
+        *[F.col(f"_first_{c}").alias(c) for c in carry],
+        F.lag("_pid").over(cw).alias("_before")).where(F.col("_before").isNotNull()).drop("_before")
+    return inner.unionByName(boundary)
+
+
 def session_transitions(stg_clicks: DataFrame, partitions: int | None = None) -> DataFrame:
     """Counts of consecutive event-type pairs within sessions, in event-time order.
 
     Each event counts once (its first delivery).  Events are ordered by
-    (event_timestamp, event_id, message_id), a NULL event_id first.  A session is never collected into
-    one task: rows are range-partitioned on (session, time), so a very large
-    session is cut into contiguous chunks across partitions.  Pairs inside a chunk
-    come from a window over (partition, session); the pair across each chunk
-    boundary comes from a second window over the chunks of a session, of which
-    there are at most as many as partitions.  A NULL event type is its own value.
+    (event_timestamp, event_id, message_id), a NULL event_id first; pairs come from
+    ``consecutive_pairs``, so no session is ever gathered into one task.  A NULL
+    event type is its own value.
     """
-    spark = stg_clicks.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ev = stg_clicks.where(F.col("session_id").isNotNull() & F.col("event_timestamp").isNotNull()) \
         .select("session_id", "event_timestamp", "event_id", "message_id", "event_type")
     first_delivery = newest_by_struct(ev.where(F.col("event_id").isNotNull()), ["event_id"],
                                       [F.col("message_id")], newest=False)
     events = first_delivery.unionByName(ev.where(F.col("event_id").isNull()))
-    order = ["session_id", "event_timestamp", "event_id", "message_id"]
-    ranged = events.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
-    w = Window.partitionBy("_pid", "session_id").orderBy("event_timestamp", "event_id", "message_id")
-    win = ranged.select(
-        "_pid", "session_id", "event_type",
-        F.lag("event_type").over(w).alias("_prev_type"),
-        F.row_number().over(w).alias("_rn"),
-        F.lead(F.lit(1)).over(w).isNull().alias("_last"))
-    inner = win.where(F.col("_rn") > 1).select(
-        "session_id", F.col("_prev_type").alias("from_event_type"),
-        F.col("event_type").alias("to_event_type"))
-    firsts = win.where(F.col("_rn") == 1).select("_pid", "session_id",
-                                                  F.col("event_type").alias("_first"))
-    lasts = win.where(F.col("_last")).select("_pid", "session_id", F.col("event_type").alias("_end"))
-    chunks = firsts.join(lasts, ["_pid", "session_id"])
-    cw = Window.partitionBy("session_id").orderBy("_pid")
-    boundary = chunks.select(
-        "session_id", F.lag("_end").over(cw).alias("from_event_type"),
-        F.col("_first").alias("to_event_type"), F.lag("_pid").over(cw).alias("_before")) \
-        .where(F.col("_before").isNotNull()).drop("_before")
-    pairs = inner.unionByName(boundary)
-    return pairs.groupBy("from_event_type", "to_event_type").agg(
+    pairs = consecutive_pairs(events, "session_id", ["event_timestamp", "event_id", "message_id"],
+                              ["event_type"], partitions)
+    return pairs.groupBy(F.col("prev_event_type").alias("from_event_type"),
+                         F.col("event_type").alias("to_event_type")).agg(
         F.count(F.lit(1)).alias("transitions"),
         F.countDistinct("session_id").alias("sessions"))
 
 
+def repeat_purchase_intervals(events: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Per buyer: purchases, the gaps between consecutive purchases in days, their
+    mean and the longest gap.  Each purchase counts once (re-deliveries of the same
+    event are dropped); purchases are ordered by time, then source and event id."""
+    buys = events.where((F.col("is_purchase") == 1) & F.col("user_id").isNotNull()
+                        & F.col("event_timestamp").isNotNull() & F.col("event_id").isNotNull()) \
+        .select("user_id", "event_timestamp", "source_system", "event_id") \
+        .dropDuplicates(["source_system", "event_id", "user_id", "event_timestamp"])
+    pairs = consecutive_pairs(buys, "user_id", ["event_timestamp", "source_system", "event_id"],
+                              ["event_timestamp"], partitions)
+    gap_micros = F.unix_micros("event_timestamp") - F.unix_micros("prev_event_timestamp")
+    gaps = pairs.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("gaps"),
+        (F.avg(gap_micros) / F.lit(86400e6)).alias("avg_gap_days"),
+        (F.max(gap_micros) / F.lit(86400e6)).alias("longest_gap_days"))
+    counts = buys.groupBy("user_id").agg(F.count(F.lit(1)).alias("purchases"))
+    j = counts.join(gaps, "user_id", "left")
+    return j.select("user_id", "purchases",
+                    F.coalesce(F.col("gaps"), F.lit(0)).cast("bigint").alias("gaps"),
+                    "avg_gap_days", "longest_gap_days")
+
+
 def abandoned_cart_products(stg_clicks: DataFrame) -> DataFrame:
     """Per product: sessions that added it to the cart, how many of those sessions
     never purchased anything, the quantity left behind in them, and the rate.

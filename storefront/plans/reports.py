@@ -169,3 +169,7 @@ def abandoned_cart_products(spark: SparkSession, base: str) -> DataFrame:
 
 def hourly_traffic(spark: SparkSession, base: str) -> DataFrame:
     return A.hourly_traffic_profile(W.event_fact(spark, base))
+
+
+def repeat_purchases(spark: SparkSession, base: str) -> DataFrame:
+    return A.repeat_purchase_intervals(W.event_fact(spark, base))

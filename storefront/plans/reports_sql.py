@@ -336,3 +336,16 @@ SELECT CAST(hour(timezone('UTC', event_timestamp)) AS BIGINT) AS hour_of_day,
        lower(trim(device_type)) AS device, COUNT(*) AS events, COUNT(DISTINCT user_id) AS users,
        COUNT(DISTINCT session_id) AS sessions, CAST(SUM(is_purchase) AS BIGINT) AS purchases
 FROM fct_events WHERE event_timestamp IS NOT NULL GROUP BY 1, 2"""
+
+REPEAT_PURCHASE_INTERVALS_SQL = _with(EVENT_FACT_CTE) + """,
+buys AS (SELECT DISTINCT user_id, event_timestamp, source_system, event_id FROM fct_events
+         WHERE is_purchase = 1 AND user_id IS NOT NULL AND event_timestamp IS NOT NULL
+           AND event_id IS NOT NULL),
+p AS (SELECT user_id, epoch_us(event_timestamp) - epoch_us(lag(event_timestamp) OVER (
+        PARTITION BY user_id ORDER BY event_timestamp, source_system, event_id)) AS gap FROM buys),
+g AS (SELECT user_id, COUNT(*) AS gaps, AVG(gap) / 86400e6 AS avg_gap_days,
+             MAX(gap) / 86400e6 AS longest_gap_days FROM p WHERE gap IS NOT NULL GROUP BY 1),
+c AS (SELECT user_id, COUNT(*) AS purchases FROM buys GROUP BY 1)
+SELECT c.user_id, c.purchases, CAST(COALESCE(g.gaps, 0) AS BIGINT) AS gaps, g.avg_gap_days,
+       g.longest_gap_days
+FROM c LEFT JOIN g ON c.user_id = g.user_id"""

@@ -41,6 +41,7 @@ CASES = [
     (R.session_transitions, RS.SESSION_TRANSITIONS_SQL),
     (R.abandoned_cart_products, RS.ABANDONED_CART_PRODUCTS_SQL),
     (R.hourly_traffic, RS.HOURLY_TRAFFIC_PROFILE_SQL),
+    (R.repeat_purchases, RS.REPEAT_PURCHASE_INTERVALS_SQL),
     (HJ.customer_history, HS.DIM_CUSTOMERS_SCD2_SQL),
     (HJ.history_on_day, HS.HISTORY_AS_OF_SQL),
     (HJ.profile_snapshot, HS.CUSTOMER_PROFILES_SNAPSHOT_SQL),
@@ -59,7 +60,7 @@ def test_odd_tables_match_sql(spark, data_root):
     """The small copy with NULLs, repeated rows and repeated keys."""
     import os
     base = os.path.join(data_root, "odd")
-    for job, sql in CASES[:32]:
+    for job, sql in CASES[:33]:
         got = rows_of_spark(job(spark, base))
         want = rows_of_sql(duck(base), sql)
         assert diff(got, want) == [], job.__name__
