@@ -16,10 +16,13 @@ BATCH_JOBS = [
     R.cart_abandonment, R.rolling_revenue, R.search_terms, R.new_vs_returning,
     R.daily_active_users_estimate, R.primary_country_estimate, R.top_viewed_products,
     R.orphan_item_products, IJ.validated, IJ.payload_types, IJ.dead_letter_summary,
-    HJ.history_intervals,
+    HJ.history_intervals, R.session_transitions, R.repeat_purchases, R.abandoned_cart_products,
+    R.refunds_by_product, R.device_funnel, R.hourly_traffic, R.arrival_delays,
 ]
 PER_KEY_JOBS = [W.user_purchases, W.user_browsing, W.user_segments, W.users, R.session_summary,
-                R.new_vs_returning, R.latest_transactions, HJ.history_intervals]
+                R.new_vs_returning, R.latest_transactions, HJ.history_intervals,
+                R.session_transitions, R.repeat_purchases, R.abandoned_cart_products,
+                R.cohort_retention]
 
 
 def plan_text(df) -> str:
