@@ -165,3 +165,17 @@ def test_batch_store_keeps_one_attempt_and_skips_replays(spark):
     back = read_attempts(spark, folder, df.schema)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
     assert back.where("d = '2024-01-02'").count() == 1
+
+
+def test_read_messages_from_queue_and_dead_letter_store(spark, sf0001):
+    from storefront.sources.streams import read_messages
+    queue = f"{sf0001}/topic_messages.parquet"
+    assert read_messages(spark, queue, ENVELOPE).count() == \
+        spark.read.parquet(queue).count()
+    work = tempfile.mkdtemp(prefix="msgs-")
+    targets = I.IngestTargets(f"{work}/raw", f"{work}/dead", f"{work}/ck")
+    I.ingest_topic(spark, queue, "customer-support", targets)
+    batch = read_messages(spark, targets.dead, I.DEAD_LETTER)
+    assert diff(rows_of_spark(batch), rows_of_spark(I.read_dead_letters(spark, targets))) == []
+    stream = read_messages(spark, targets.dead, I.DEAD_LETTER, streaming=True)
+    assert stream.isStreaming
