@@ -130,3 +130,21 @@ def test_session_transitions_across_partitions(spark):
             counts[(a[3], b[3])] += 1
             sessions[(a[3], b[3])].add(sid)
     assert got == {k: (v, len(sessions[k])) for k, v in counts.items()}
+
+
+def test_consecutive_pairs_with_a_hot_key(spark):
+    import random
+
+    from storefront.operators.analytics import consecutive_pairs
+    rnd = random.Random(11)
+    # Made-up purchases: one buyer with most of the rows, a few small buyers.
+    rows = [(u, i, rnd.randint(0, 10 ** 6)) for u, n in (("hot", 500), ("b", 4), ("c", 1), ("d", 9))
+            for i in range(n)]
+    df = spark.createDataFrame(rows, "user_id string, seq int, t long")
+    got = sorted(map(tuple, consecutive_pairs(df, "user_id", ["t", "seq"], ["t"], partitions=7)
+                     .select("user_id", "prev_t", "t").collect()))
+    want = []
+    for u in {r[0] for r in rows}:
+        seq = sorted((r[2], r[1]) for r in rows if r[0] == u)
+        want += [(u, a[0], b[0]) for a, b in zip(seq, seq[1:])]
+    assert got == sorted(want)
