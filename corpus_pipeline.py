@@ -20,10 +20,11 @@ from storefront.session import run_dir
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a language (null texts, and texts without a letter), and label
     those that have none; labels that are there stay."""
-    columns = docs.columns
-    found = language_id.predict(docs, language_id.fit(docs), keep_text=True)
-    return (found.where("lang_pred != 'und'").withColumn("lang", F.coalesce("lang", "lang_pred"))
-            .select(*columns))
+    others = F.struct(*(c for c in docs.columns if c != "text")).alias("row")
+    found = language_id.predict(docs.select(others, "text"), language_id.fit(docs), keep_text=True)
+    own = {"text": F.col("text"), "lang": F.coalesce("row.lang", "lang_pred")}
+    return found.where("lang_pred != 'und'").select(*(
+        own.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -30,21 +30,21 @@ def once(key: Any, build: Callable[[], Any]) -> Any:
     return _BUILT[key]
 
 
-def map_column(df: DataFrame, source: str, target: str, kind: T.DataType,
-               worker: Callable[[], Callable[[Any], Any]], key: Any = None,
-               keep: bool = False) -> DataFrame:
-    """Add ``target``: a function of ``source``, which is dropped unless ``keep``.
-
-    ``worker`` builds the function: once in each Python worker if there is a ``key`` to
-    remember it by, else in each task.  A null is passed as an
-    empty value.  An existing column named ``target`` is replaced.
+def map_column(df: DataFrame, source: str, targets: str, worker: Callable[[], Callable[[Any], Any]],
+               key: Any = None, keep: bool = False) -> DataFrame:
+    """Add the columns that ``targets`` declares (names and types, as in ``"size long"``): a
+    function of ``source``, which is dropped unless ``keep``.
+
+    The function returns one value, or a tuple if there are several targets.  ``worker``
+    builds it: once in each Python worker if there is a ``key`` to remember it by, else in
+    each task.  A null is passed as an empty value.  Existing columns named like a target
+    are replaced.
     """
-    df = df.drop(target) if target != source else df
+    added = T.StructType.fromDDL(targets)
     binary = isinstance(df.schema[source].dataType, T.BinaryType)
-    kept = [f for f in df.schema if keep or f.name != source]
-    schema = T.StructType([*kept, T.StructField(target, kind)])
-    arrow_kind = to_arrow_type(kind)
-    names = [f.name for f in kept]
+    kept = [f for f in df.schema if f.name not in added.names and (keep or f.name != source)]
+    schema = T.StructType([*kept, *added])
+    kinds = [to_arrow_type(f.dataType) for f in added]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = once(key, worker) if key else worker()
@@ -53,8 +53,10 @@ def map_column(df: DataFrame, source: str, target: str, kind: T.DataType,
             for start in range(0, whole.num_rows, ROWS):
                 batch = whole.slice(start, ROWS)
                 values = [function(x or empty) for x in batch.column(source).to_pylist()]
+                columns = zip(*values, strict=True) if len(kinds) > 1 else [values]
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(n) for n in names), pa.array(values, arrow_kind)],
-                    names=[*names, target])
+                    [*(batch.column(f.name) for f in kept),
+                     *(pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True))],
+                    names=schema.names)
 
     return df.mapInArrow(run, schema)

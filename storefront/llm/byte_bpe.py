@@ -23,7 +23,6 @@ from struct import pack
 import numpy as np
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
 
 from storefront.llm.batches import map_column, read_bytes
 
@@ -150,7 +149,7 @@ def encode(df: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids",
         split = splitter(pattern)
         return lambda value: b"".join(map(encoder.__getitem__, split(value)))
 
-    return map_column(df, text, ids, T.BinaryType(), worker, key=("encode", ranks_path, pattern))
+    return map_column(df, text, f"`{ids}` binary", worker, key=("encode", ranks_path, pattern))
 
 
 def decode(df: DataFrame, ranks_path: str, ids: str = "ids", data: str = "decoded") -> DataFrame:
@@ -164,4 +163,4 @@ def decode(df: DataFrame, ranks_path: str, ids: str = "ids", data: str = "decode
         return lambda value: b"".join(
             map(tokens.__getitem__, np.frombuffer(value, dtype="<u4").tolist()))
 
-    return map_column(df, ids, data, T.BinaryType(), worker, key=("decode", ranks_path), keep=True)
+    return map_column(df, ids, f"`{data}` binary", worker, key=("decode", ranks_path), keep=True)

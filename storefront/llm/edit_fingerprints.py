@@ -24,7 +24,6 @@ from collections.abc import Callable
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from storefront.llm.batches import map_column
 
@@ -82,7 +81,7 @@ def walker() -> Callable[[str], list[int]]:
 
 def fingerprints(df: DataFrame, text: str = "text", target: str = "fingerprint") -> DataFrame:
     """Replace ``text`` by ``target``, an array of 64-bit integers."""
-    return map_column(df, text, target, T.ArrayType(T.LongType()), walker, key="edit fingerprints")
+    return map_column(df, text, f"`{target}` array<bigint>", walker, key="edit fingerprints")
 
 
 def likeness(a: Column, b: Column) -> Column:

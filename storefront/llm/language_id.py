@@ -23,7 +23,6 @@ from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from storefront.llm.batches import map_column, once
 from storefront.llm.components import checkpointed
@@ -131,8 +130,7 @@ def fit(labelled: DataFrame, text: str = "text", language: str = "lang") -> Lang
         features = letter_features()
         return lambda value: features(value).tolist()
 
-    sample = checkpointed(map_column(chosen, "text", "features", T.ArrayType(T.DoubleType()), worker,
-                                     key="letters as lists"))
+    sample = checkpointed(map_column(chosen, "text", "features array<double>", worker, key="letters as lists"))
     families: dict[str, list[str]] = {}
     for lang in sorted(counts):
         families.setdefault(family_of(lang), []).append(lang)
@@ -149,17 +147,13 @@ def predict(df: DataFrame, model: LanguageModel | None, text: str = "text",
             keep_text: bool = False) -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1); drop ``text`` unless ``keep_text``."""
     shared = df.sparkSession.sparkContext.broadcast(model)
-    kind = T.StructType([T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
 
-    def worker() -> Callable[[str], dict]:
+    def worker() -> Callable[[str], tuple[str, float]]:
         features = once("letters", letter_features)
 
-        def identify(value: str) -> dict:
+        def identify(value: str) -> tuple[str, float]:
             x = features(value)
-            lang, score = shared.value.predict(x) if shared.value and x.any() else ("und", 0.0)
-            return {"lang_pred": lang, "score": score}
+            return shared.value.predict(x) if shared.value and x.any() else ("und", 0.0)
         return identify
 
-    found = map_column(df.drop("lang_pred", "score"), text, "_found", kind, worker,
-                       keep=keep_text)
-    return found.select(*(c for c in found.columns if c != "_found"), "_found.lang_pred", "_found.score")
+    return map_column(df, text, "lang_pred string, score double", worker, keep=keep_text)

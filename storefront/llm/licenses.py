@@ -21,7 +21,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from storefront.llm.batches import map_column
 
@@ -82,8 +81,8 @@ def _parts(text: str) -> set[str]:
     return plain | {w for p in plain if not p.isalpha() for w in WORD.findall(p)}
 
 
-def matcher(frequencies: dict[str, int]) -> Callable[[str], dict | None]:
-    """The function from text to its best licence and similarity, or None."""
+def matcher(frequencies: dict[str, int]) -> Callable[[str], tuple[str | None, float | None]]:
+    """The function from text to its best licence and similarity, both None without one."""
     total = frequencies.get("", 0) + 1
     rarest = float(np.log(total) + 1)
     weight = {w: float(np.log(total / (1 + frequencies.get(w, 0)))) + 1 for w in VOCABULARY}
@@ -103,9 +102,9 @@ def matcher(frequencies: dict[str, int]) -> Callable[[str], dict | None]:
         return [n for n in notices
                 if sum(x * x for w, x in n[1].items() if w in present) ** 0.5 >= LEAST_SIMILARITY * n[2]]
 
-    def match(text: str) -> dict | None:
+    def match(text: str) -> tuple[str | None, float | None]:
         if not reachable(known & _parts(text)):
-            return None
+            return None, None
         best = (0.0, "")
         for part in {*text.split("\n"), *re.split(r"\n\s*\n", text)}:
             found = words(part)
@@ -117,7 +116,7 @@ def matcher(frequencies: dict[str, int]) -> Callable[[str], dict | None]:
                     cosine = sum(x * own.get(w, 0) for w, x in v.items()) / (size * norm)
                     if cosine > best[0] or cosine == best[0] and licence < best[1]:
                         best = cosine, licence
-        return {"license": best[1], "similarity": min(best[0], 1.0)} if best[0] >= LEAST_SIMILARITY else None
+        return (best[1], min(best[0], 1.0)) if best[0] >= LEAST_SIMILARITY else (None, None)
 
     return match
 
@@ -125,26 +124,25 @@ def matcher(frequencies: dict[str, int]) -> Callable[[str], dict | None]:
 def scan(files: DataFrame, path: str = "path", text: str = "text") -> DataFrame:
     """Replace ``text`` by ``license`` (an SPDX identifier or null), ``similarity`` of the
     file's own notice, and ``inherited_from``, the directory whose licence file it follows."""
-    added = ("license", "similarity", "inherited_from")
     frequencies = word_frequencies(files.select(text))
-    kind = T.StructType([T.StructField("license", T.StringType()), T.StructField("similarity", T.DoubleType())])
-    own = map_column(files.drop(*added), text, "_own", kind, lambda: matcher(frequencies))
-    own = own.withColumn("_dir", F.regexp_replace(path, r"/?[^/]*$", ""))
-
-    name = F.element_at(F.split(path, "/"), -1)
-    granted = (own.where(F.col("_own").isNotNull() & name.rlike(LICENCE_FILE))
-               .groupBy(F.col("_dir").alias("_above")).agg(F.min("_own.license").alias("_given")))
+    own = map_column(files.drop("inherited_from"), text, "license string, similarity double",
+                     lambda: matcher(frequencies))
+    # Rows travel as structs, so that no column of theirs clashes with those made here.
+    own = own.select(F.struct("*").alias("row"), F.regexp_replace(path, r"/?[^/]*$", "").alias("dir"),
+                     F.element_at(F.split(path, "/"), -1).alias("name"))
+
+    granted = (own.where(F.col("row.license").isNotNull() & F.col("name").rlike(LICENCE_FILE))
+               .groupBy(F.col("dir").alias("above")).agg(F.min("row.license").alias("given")))
     # Every directory once, with itself and all directories above it, the top one being "".
-    steps = F.split("_dir", "/")
+    steps = F.split("dir", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(steps)), lambda n: F.struct(
-        n.alias("depth"), F.array_join(F.slice(steps, F.lit(1), n), "/").alias("_above")))
-    nearest = (own.select("_dir").where("_dir IS NOT NULL").distinct()
-               .select("_dir", F.explode(above).alias("up")).select("_dir", "up.depth", "up._above")
-               .join(granted, "_above").groupBy("_dir")
-               .agg(F.max(F.struct("depth", "_above", "_given")).alias("_near")))
-    found = own.join(nearest, "_dir", "left")
-    return found.select(
-        *(c for c in found.columns if c not in ("_own", "_dir", "_near")),
-        F.coalesce("_own.license", "_near._given").alias("license"),
-        F.col("_own.similarity").alias("similarity"),
-        F.when(F.col("_own").isNull(), F.col("_near._above")).alias("inherited_from"))
+        n.alias("depth"), F.array_join(F.slice(steps, F.lit(1), n), "/").alias("above")))
+    nearest = (own.select("dir").where("dir IS NOT NULL").distinct()
+               .select("dir", F.explode(above).alias("up")).select("dir", "up.depth", "up.above")
+               .join(granted, "above").groupBy("dir")
+               .agg(F.max(F.struct("depth", "above", "given")).alias("near")))
+    kept = [F.col("row")[c].alias(c) for c in files.columns
+            if c not in (text, "license", "similarity", "inherited_from")]
+    return own.join(nearest, "dir", "left").select(
+        *kept, F.coalesce("row.license", "near.given").alias("license"), F.col("row.similarity").alias("similarity"),
+        F.when(F.col("row.license").isNull(), F.col("near.above")).alias("inherited_from"))

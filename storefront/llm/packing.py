@@ -12,7 +12,6 @@ Only the key and the text column are used.
 
 from __future__ import annotations
 
-import json
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 
@@ -24,12 +23,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from storefront.llm.batches import ROWS, once, read_bytes
-from storefront.llm.words import WordSplitter, chunks_of
+from storefront.llm.words import chunks_of
 
 # Ids that a task gathers before it packs them (64 MB).
 GATHERED_IDS = 16_000_000
 
-# Chunks and words that a Python worker remembers.
+# Chunks that a Python worker remembers.
 MEMORY_ENTRIES = 1_000_000
 
 PIECES = pa.schema([("key", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
@@ -44,15 +43,9 @@ class ChunkEncoder(dict):
     def __init__(self, vocabulary: bytes) -> None:
         super().__init__()
         self.tokenizer = Tokenizer.from_buffer(vocabulary)
-        self.model = self.tokenizer.model
-        self.splitter = WordSplitter(json.loads(vocabulary))
-        self.words: dict[str, bytes] = {}
 
     def __missing__(self, chunk: str) -> bytes:
-        if self.splitter.special.search(chunk):
-            packed = self.pack(self.tokenizer.encode(chunk, add_special_tokens=False).ids)
-        else:
-            packed = b"".join(map(self.word, self.splitter.words_of(chunk)))
+        packed = self.pack(self.tokenizer.encode(chunk, add_special_tokens=False).ids)
         if len(self) >= MEMORY_ENTRIES:
             self.clear()
         self[chunk] = packed
@@ -62,15 +55,6 @@ class ChunkEncoder(dict):
     def pack(ids: list[int]) -> bytes:
         return np.array(ids, dtype="<u4").tobytes()
 
-    def word(self, word: str) -> bytes:
-        packed = self.words.get(word)
-        if packed is None:
-            if len(self.words) >= MEMORY_ENTRIES:
-                self.words.clear()
-            tokens = self.model.tokenize(self.splitter.spell(word))
-            packed = self.words[word] = self.pack([t.id for t in tokens])
-        return packed
-
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, chunks_of(text)))
 

@@ -164,21 +164,27 @@ def _spans(text: Column, rule: Rule, order: int) -> Column:
 SPANS = "array<struct<start:bigint,order:int,end:bigint,kind:string>>"
 
 
+def _scanned(df: DataFrame, key: str, text: str, rules: tuple[Rule, ...]) -> DataFrame:
+    """``row``, a struct, so that no column of ``df`` clashes with those made here, and ``spans``."""
+    whole = F.coalesce(F.col("row")[text], F.lit(""))
+    rows = df.select(F.struct("*").alias("row"))
+    chosen = candidates(rows.select(F.col("row")[key].alias("id"), whole.alias("text")), rules)
+    joined = rows.join(chosen, F.col("row")[key].eqNullSafe(F.col("id")), "left")
+    found = []
+    for order, rule in enumerate(rules):
+        wanted = (F.array_contains("rules", rule.kind) if trigram_query(rule.pattern)
+                  else whole.rlike(rule.pattern))
+        found.append(F.when(wanted, _spans(whole, rule, order)).otherwise(F.array().cast(SPANS)))
+    return joined.select("row", F.array_sort(F.concat(*found)).alias("spans"))
+
+
 def find_secrets(df: DataFrame, key: str = "doc_id", text: str = "text",
                  rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Add ``secrets`` to the columns of ``df``: spans (start, order, end, kind), with the
     rule's place in ``rules`` as ``order``, sorted by start and order.  Starts and ends count
     code points."""
-    whole = F.coalesce(F.col(text), F.lit(""))
-    documents = df.select(F.col(key).alias("id"), whole.alias("text"))
-    chosen = candidates(documents, rules).select(F.col("id").alias("_id"), F.col("rules").alias("_rules"))
-    joined = df.drop("secrets").join(chosen, F.col(key).eqNullSafe(F.col("_id")), "left")
-    found = []
-    for order, rule in enumerate(rules):
-        wanted = (F.array_contains("_rules", rule.kind) if trigram_query(rule.pattern)
-                  else whole.rlike(rule.pattern))
-        found.append(F.when(wanted, _spans(whole, rule, order)).otherwise(F.array().cast(SPANS)))
-    return joined.withColumn("secrets", F.array_sort(F.concat(*found))).drop("_id", "_rules")
+    kept = [F.col("row")[c].alias(c) for c in df.columns if c != "secrets"]
+    return _scanned(df, key, text, rules).select(*kept, F.col("spans").alias("secrets"))
 
 
 def listed(spans: Column) -> Column:
@@ -191,18 +197,18 @@ def mask_secrets(df: DataFrame, key: str = "doc_id", text: str = "text",
                  rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Put ``MASK`` in the place of every secret, overlapping ones together; a text without
     any, or null, stays as it is."""
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
+    whole = F.col("row")[text]
 
     def step(state: Column, span: Column) -> Column:
-        gap = F.substring(F.col(text), (state["at"] + 1).cast("int"), (span["start"] - state["at"]).cast("int"))
+        gap = F.substring(whole, (state["at"] + 1).cast("int"), (span["start"] - state["at"]).cast("int"))
         return F.struct(
             F.greatest(state["at"], span["end"]).alias("at"),
-            F.when(span["end"] <= state["at"], state["out"])
-            .when((span["start"] < state["at"]), state["out"])
-            .otherwise(F.concat(state["out"], gap, F.lit(MASK))).alias("out"))
-
-    masked = F.aggregate("secrets", start, step, lambda s: F.concat(
-        s["out"], F.substring(F.col(text), (s["at"] + 1).cast("int"), F.length(text))))
-    return (find_secrets(df, key, text, rules)
-            .withColumn(text, F.when(F.size("secrets") > 0, masked).otherwise(F.col(text)))
-            .drop("secrets"))
+            F.when(span["start"] < state["at"], state["parts"])
+            .otherwise(F.concat(state["parts"], F.array(gap, F.lit(MASK)))).alias("parts"))
+
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts"))
+    masked = F.aggregate("spans", start, step, lambda s: F.concat(
+        F.array_join(s["parts"], ""), F.substring(whole, (s["at"] + 1).cast("int"), F.length(whole))))
+    return _scanned(df, key, text, rules).select(*(
+        F.when(F.size("spans") > 0, masked).otherwise(whole).alias(c) if c == text else F.col("row")[c].alias(c)
+        for c in df.columns))

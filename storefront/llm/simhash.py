@@ -27,7 +27,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from xxhash import xxh64_intdigest
 
 from storefront.llm.batches import map_column
@@ -42,6 +41,9 @@ PIVOTS = np.array([xxh64_intdigest(f"pivot {i}", HASH_SEED) for i in range(16)],
 # dealt out as pairs of parts.
 PART_ROWS = 4096
 
+# Rows that a task gathers before it looks for links among them.
+TASK_ROWS = 200_000
+
 
 def fingerprint(text: str, width: int = 4) -> int:
     """SimHash of a text's shingles of ``width`` words, as a signed 64-bit integer."""
@@ -60,7 +62,7 @@ def fingerprint(text: str, width: int = 4) -> int:
 
 def fingerprints(df: DataFrame, text: str = "text", width: int = 4) -> DataFrame:
     """Replace ``text`` by ``fingerprint``, a 64-bit integer."""
-    return map_column(df, text, "fingerprint", T.LongType(),
+    return map_column(df, text, "fingerprint long",
                       lambda: lambda value: fingerprint(value, width), key=("simhash", width))
 
 
@@ -138,22 +140,35 @@ def links(distinct: DataFrame, max_bits: int = 4) -> DataFrame:
     cell = ["key", "part", "other"]
     dealt = _meet(distinct, max_bits).repartition(*cell).sortWithinPartitions(*cell)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [b for b in batches if b.num_rows]
-        if not held:
-            return
-        rows = pa.Table.from_batches(held)
-        cells = np.stack([rows[c].to_numpy() for c in cell])
-        group = np.concatenate([[0], (cells[:, 1:] != cells[:, :-1]).any(axis=0).cumsum()])
+    def linked(rows: pa.Table) -> pa.RecordBatch:
+        group = np.concatenate([[0], _changes(rows, cell).cumsum()])
         prints = rows["fingerprint"].to_numpy().view("<u8")
         forest = list(spanning_forest(rows["head"].to_numpy(), linked_pairs(group, prints, max_bits)))
-        if forest:
-            a, b = zip(*forest, strict=True)
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+        a, b = zip(*forest, strict=True) if forest else ([], [])
+        return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # All cells but the last are whole; the last one waits for the next batch.
+        held = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            held = pa.concat_tables([held, rows]) if held else rows
+            ends = np.flatnonzero(_changes(held, cell))
+            if len(ends) and held.num_rows >= TASK_ROWS:
+                yield linked(held.slice(0, ends[-1] + 1))
+                held = held.slice(ends[-1] + 1)
+        if held:
+            yield linked(held)
 
     return dealt.mapInArrow(run, "a long, b long")
 
 
+def _changes(rows: pa.Table, columns: list[str]) -> np.ndarray:
+    """For each row but the last, whether the next differs in any of the columns."""
+    values = np.stack([rows[c].to_numpy() for c in columns])
+    return (values[:, 1:] != values[:, :-1]).any(axis=0)
+
+
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", width: int = 4,
                     max_bits: int = 4) -> DataFrame:
     """One row per document: its id, ``fingerprint`` and ``component_id``, the smallest id
@@ -174,4 +189,4 @@ def drop_near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text",
     whose id is null stay."""
     extra = (near_duplicates(df, key, text, width, max_bits)
              .where(F.col("component_id") != F.col(key)).select(F.col(key).alias("_extra")).distinct())
-    return df.join(extra, df[key] == F.col("_extra"), "left_anti")
+    return df.join(extra, df[key] == extra["_extra"], "left_anti")

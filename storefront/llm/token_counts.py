@@ -15,11 +15,11 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_right
+from collections import defaultdict
+from collections.abc import Callable
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from storefront.llm.batches import map_column, read_bytes
 from storefront.llm.words import WordSplitter, chunks_of
@@ -35,44 +35,51 @@ class PrefixCounter(dict):
 
     def __init__(self, vocabulary: bytes) -> None:
         super().__init__()
-        spec = json.loads(vocabulary)
-        model = spec["model"]
+        model = json.loads(vocabulary)["model"]
         self.vocab = model["vocab"]
         self.ranks = {tuple(m.split(" ") if isinstance(m, str) else m): rank
                       for rank, m in enumerate(model["merges"])}
         self.longest = max(map(len, self.vocab))
-        self.splitter = WordSplitter(spec)
+        # Lengths of the tokens that end in the same one or two letters, the longest first.
+        sizes: dict[tuple[str, bool], set[int]] = defaultdict(lambda: {1})
+        for token in self.vocab:
+            letters = token.removesuffix(WORD_END)
+            sizes[letters[-2:], letters != token].add(len(letters))
+        self.sizes = {ending: sorted(found, reverse=True) for ending, found in sizes.items()}
+        self.splitter = WordSplitter(vocabulary)
         self.words: dict[str, int] = {}
         self.apart: dict[tuple[str, str], bool] = {}
 
     def __missing__(self, chunk: str) -> int:
-        count = sum(map(self.count_word, self.splitter.words_of(chunk))) + len(self.splitter.special.findall(chunk))
+        special = self.splitter.special
+        count = len(special.findall(chunk)) + sum(
+            self.count_word(word) for part in special.split(chunk) for word in self.splitter.spelt(part))
         if len(self) >= MEMORY_ENTRIES:
             self.clear()
         self[chunk] = count
         return count
 
     def count_word(self, word: str) -> int:
+        """Tokens of a word, given in the letters of the vocabulary."""
         count = self.words.get(word)
         if count is None:
             if len(self.words) >= MEMORY_ENTRIES:
                 self.words.clear()
-            text = self.splitter.spell(word)
-            count = self.words[word] = self.close(text, len(text), *self.prefixes(text))
+            count = self.words[word] = self.close(word, len(word), *self.prefixes(word))
         return count
 
-    def prefixes(self, text: str) -> tuple[list[str], list[int]]:
+    def prefixes(self, word: str) -> tuple[list[str], list[int]]:
         """For each length, the last token of that prefix of a word that goes on, and the
         number of its tokens."""
-        vocab, apart, longest = self.vocab, self.apart, self.longest
+        vocab, apart, longest, sizes = self.vocab, self.apart, self.longest, self.sizes
         lasts, counts = [""], [0]
-        for end in range(1, len(text)):
-            if (token := text[:end]) in vocab and end <= longest:
+        for end in range(1, len(word)):
+            if end <= longest and (token := word[:end]) in vocab:
                 lasts.append(token)
                 counts.append(1)
                 continue
-            for start in range(max(1, end - longest), end):
-                if (token := text[start:end]) in vocab:
+            for size in sizes.get((word[end - 2:end], False), (1,)):
+                if (start := end - size) > 0 and (token := word[start:end]) in vocab:
                     pair = lasts[start], token
                     if apart[pair] if pair in apart else self.stay_apart(pair):
                         lasts.append(token)
@@ -80,23 +87,17 @@ class PrefixCounter(dict):
                         break
         return lasts, counts
 
-    def close(self, text: str, end: int, lasts: list[str], counts: list[int]) -> int:
-        """Tokens of a word that ends after ``end`` letters of ``text``."""
-        vocab, apart, closed = self.vocab, self.apart, text[:end] + WORD_END
-        if closed in vocab:
+    def close(self, word: str, end: int, lasts: list[str], counts: list[int]) -> int:
+        """Tokens of a word that ends after ``end`` letters of ``word``."""
+        vocab, apart = self.vocab, self.apart
+        if end <= self.longest and word[:end] + WORD_END in vocab:
             return 1
-        for start in range(max(1, end - self.longest), end):
-            if (token := closed[start:]) in vocab:
+        for size in self.sizes.get((word[end - 2:end], True), (1,)):
+            if (start := end - size) > 0 and (token := word[start:end] + WORD_END) in vocab:
                 pair = lasts[start], token
                 if apart[pair] if pair in apart else self.stay_apart(pair):
                     return counts[start] + 1
-        raise ValueError(f"no token ends {text[:end]!r}")
-
-    def table(self, word: str) -> list[int]:
-        """Token counts of ``word``'s prefixes by length in bytes, each as a word of its own."""
-        text = self.splitter.spell(word)
-        lasts, counts = self.prefixes(text)
-        return [0, *(self.close(text, end, lasts, counts) for end in range(1, len(text) + 1))]
+        raise ValueError(f"no token ends {word[:end]!r}")
 
     def stay_apart(self, pair: tuple[str, str]) -> bool:
         """Whether merging the characters of two adjacent tokens gives these two again."""
@@ -118,7 +119,10 @@ class PrefixCounter(dict):
         return found
 
     def measure(self, text: str, budget: int) -> tuple[int, int]:
-        """Tokens of ``text``, and the characters of its longest prefix within ``budget``."""
+        """Tokens of ``text``, and how many of its first characters fit into ``budget``.
+
+        Letters and combining marks that stand apart, though one character could hold both,
+        may be cut asunder and then take more tokens."""
         chunks = chunks_of(text)
         counts = list(map(self.__getitem__, chunks))
         total = sum(counts)
@@ -127,42 +131,48 @@ class PrefixCounter(dict):
         sums = list(accumulate(counts))
         full = bisect_right(sums, budget)
         start = sum(map(len, chunks[:full])) + full
-        left = budget - (sums[full - 1] if full else 0)
-        return total, start + self.fit(chunks[full], left)
+        return total, start + self.fit(chunks[full], budget - (sums[full - 1] if full else 0))
 
     def fit(self, chunk: str, budget: int) -> int:
-        """Characters of ``chunk``'s longest prefix that has at most ``budget`` tokens."""
-        if chunk.isascii() and chunk.isalpha():
-            table = self.table(chunk.lower())
-            return max(i for i, count in enumerate(table) if count <= budget)
-        low, fits = 0, 0
-        while low < len(chunk):
-            low += 1
-            words = self.splitter.words_of(chunk[:low])
-            if sum(map(self.count_word, words)) + len(self.splitter.special.findall(chunk[:low])) <= budget:
-                fits = low
-            elif low > fits + 64:
-                break
-        return fits
+        """How many of the first characters of ``chunk``, which has more tokens, fit: whole
+        words and special tokens, and the longest fitting prefix of the word after them."""
+        at = 0
+        for special in [*self.splitter.special.finditer(chunk), None]:
+            part = chunk[at:special.start() if special else len(chunk)]
+            for word, start, end in self.splitter.placed(part):
+                count = self.count_word(word)
+                if count > budget:
+                    return at + start + self.fit_word(word, part[start:end], budget)
+                budget -= count
+            if budget == 0 or not special:
+                return at + len(part)
+            budget -= 1
+            at = special.end()
+        return at
+
+    def fit_word(self, word: str, characters: str, budget: int) -> int:
+        """How many of a word's first characters have at most ``budget`` tokens.  A word whose
+        characters combine with each other isn't cut."""
+        letters = ["".join(self.splitter.spelt(c)) for c in characters[:budget * self.longest]]
+        if not word.startswith("".join(letters)):
+            return 0
+        lasts, counts = self.prefixes(word[:sum(map(len, letters)) + 1])
+        ends = enumerate(accumulate(map(len, letters)), 1)
+        return max((i for i, end in ends if self.close(word, end, lasts, counts) <= budget), default=0)
 
 
 def count_tokens(df: DataFrame, vocabulary_path: str, limit: int, text: str = "text") -> DataFrame:
     """Replace ``text`` by ``n_tokens``, ``over_limit`` (more than ``limit`` tokens) and
-    ``fitting_chars``, the length of the longest prefix that has at most ``limit``."""
+    ``fitting_chars``, how many of the text's first characters ``limit`` tokens cover."""
     shared = df.sparkSession.sparkContext.broadcast(read_bytes(vocabulary_path))
-    kind = T.StructType([T.StructField("n_tokens", T.LongType()),
-                         T.StructField("fitting_chars", T.LongType())])
 
-    def worker():
+    def worker() -> Callable[[str], tuple[int, bool, int]]:
         counter = PrefixCounter(shared.value)
 
-        def measure(value: str) -> dict[str, int]:
-            tokens, chars = counter.measure(value, limit)
-            return {"n_tokens": tokens, "fitting_chars": chars}
+        def measure(value: str) -> tuple[int, bool, int]:
+            tokens, characters = counter.measure(value, limit)
+            return tokens, tokens > limit, characters
         return measure
 
-    counted = map_column(df.drop("n_tokens", "over_limit", "fitting_chars"), text, "_counted", kind,
-                         worker, key=("count", vocabulary_path, limit))
-    return counted.select(
-        *(c for c in counted.columns if c != "_counted"), F.col("_counted.n_tokens"),
-        (F.col("_counted.n_tokens") > limit).alias("over_limit"), F.col("_counted.fitting_chars"))
+    return map_column(df, text, "n_tokens long, over_limit boolean, fitting_chars long", worker,
+                      key=("count", vocabulary_path, limit))

@@ -7,8 +7,8 @@ ranked by exact inner products in double precision.  Vectors of unequal length a
 onto a sphere by one more coordinate, so that the largest inner product stays the nearest.
 
 Equal vectors are searched as one and expanded at the end.  A bucket with more than
-``BUCKET_ROWS`` vectors is divided into blocks, which all of its queries visit.  A query
-that found fewer than it asked for is compared with every vector, in blocks.
+``BUCKET_ROWS`` vectors or queries is divided into blocks, each of which a task compares.
+A query that found fewer than it asked for is compared with every vector, in blocks too.
 
 Vectors that are null, zero, or hold a null, NaN or infinite component take no part, nor do
 rows without an id; vectors are compared with those of the same number of components.
@@ -89,24 +89,23 @@ def _filed(vectors: DataFrame, longest: float | None, query: bool) -> DataFrame:
                     names=[*rows.schema.names, "codes"])
 
     kind = vectors.schema["vector"].dataType.simpleString()
-    return vectors.mapInArrow(run, f"id long, size int, vector {kind}, codes array<bigint>")
+    return vectors.mapInArrow(run, f"id long, first long, size int, vector {kind}, codes array<bigint>")
 
 
 def _best(cells: DataFrame, most: int) -> DataFrame:
-    """Of each cell (size, code, block) the nearest candidates of its queries: query,
+    """Of each cell (size, code, block, turn) the nearest candidates of its queries: query,
     candidate, score."""
     def compare(cell: pa.Table) -> pa.Table:
         asks = cell["query"].combine_chunks()
         queries, rows = cell.filter(asks), cell.filter(pa.compute.invert(asks))
         found: list[tuple] = []
         if queries.num_rows and rows.num_rows:
-            ids = rows["id"].to_numpy()
-            order = np.argsort(ids)
-            ids, matrix = ids[order], _matrix(rows["vector"].combine_chunks())[order].T
+            # In the order of ids, which decide between equal scores.
+            rows = rows.sort_by([("first", "ascending"), ("id", "ascending")])
+            ids, matrix = rows["id"].to_numpy(), _matrix(rows["vector"].combine_chunks()).T
             for start in range(0, queries.num_rows, 500):
                 part = queries.slice(start, 500)
                 scores = _matrix(part["vector"].combine_chunks()) @ matrix
-                # Stable, so that equal scores keep the order of ids.
                 best = _top(scores, most)
                 found.append((np.repeat(part["id"].to_numpy(), best.shape[1]), ids[best].ravel(),
                               np.take_along_axis(scores, best, axis=1).ravel()))
@@ -115,7 +114,7 @@ def _best(cells: DataFrame, most: int) -> DataFrame:
                          "candidate": pa.array(columns[1], pa.int64()),
                          "score": pa.array(columns[2], pa.float64())})
 
-    return cells.groupBy("size", "code", "block").applyInArrow(
+    return cells.groupBy("size", "code", "block", "turn").applyInArrow(
         compare, "query long, candidate long, score double")
 
 
@@ -129,11 +128,35 @@ def _top(scores: np.ndarray, most: int) -> np.ndarray:
     return np.argsort(rank, axis=1, kind="stable")[:, :most]
 
 
+def _blocks(column: str, rows: int) -> F.Column:
+    return F.greatest(F.ceil(F.col(column) / rows), F.lit(1)).cast("long")
+
+
+def _cells(rows: DataFrame, queries: DataFrame) -> DataFrame:
+    """Rows and queries (id, size, vector, code) in cells of bounded size: those of a bucket
+    that holds many are divided into blocks and turns, and each block meets each turn."""
+    bucket = ["size", "code"]
+    # A table has two buckets for each axis, whatever the number of vectors.
+    counts = F.broadcast(
+        rows.groupBy(bucket).agg(F.count("*").alias("rows")).join(
+            queries.groupBy(bucket).agg(F.count("*").alias("asked")), bucket)
+        .select(*bucket, _blocks("rows", BUCKET_ROWS).alias("blocks"), _blocks("asked", BUCKET_ROWS).alias("turns")))
+
+    def dealt(df: DataFrame, own: str, other: str, query: bool) -> DataFrame:
+        each = {"block": "blocks", "turn": "turns"}
+        return (df.join(counts, bucket)
+                .withColumn(own, F.pmod(F.xxhash64("id"), F.col(each[own])))
+                .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(each[other]) - 1)))
+                .select(*bucket, "block", "turn", "id", "first", "vector", F.lit(query).alias("query")))
+
+    return dealt(rows, "block", "turn", False).unionByName(dealt(queries, "turn", "block", True))
+
+
 def nearest(df: DataFrame, queries: F.Column, most: int = 20, key: str = "vec_id",
             vector: str = "embedding") -> DataFrame:
     """For each row where ``queries`` holds, its ``most`` nearest other rows: ``query_id``,
     ``rank`` (from 1), the key, and ``score``, the inner product.  Equal scores are ranked
-    by id."""
+    by id.  If an id has several vectors, its best score counts."""
     sound = (F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
              & F.exists(vector, lambda x: x != 0))
     rows = df.where(F.col(key).isNotNull() & sound).select(
@@ -142,52 +165,38 @@ def nearest(df: DataFrame, queries: F.Column, most: int = 20, key: str = "vec_id
     by_id = Window.partitionBy("vector").orderBy("id")
     few = rows.select("id", "vector").distinct().withColumn("place", F.row_number().over(by_id)).where(
         F.col("place") <= most + 1)
-    classes = few.groupBy("vector").agg(F.min("id").alias("id"), F.array_sort(F.collect_list("id")).alias("ids"))
-    classes = checkpointed(classes.select("id", F.size("vector").alias("size"), "vector", "ids"))
+    classes = few.groupBy("vector").agg(F.array_sort(F.collect_list("id")).alias("ids"))
+    classes = checkpointed(classes.select(
+        F.monotonically_increasing_id().alias("id"), F.col("ids")[0].alias("first"), F.size("vector").alias("size"),
+        "vector", "ids"))
     asking = checkpointed(rows.where("asks").select(F.col("id").alias("query_id"), "vector").distinct()
                           .join(classes.select("vector", "id"), "vector"))
-    searched = asking.select("id", F.size("vector").alias("size"), "vector").distinct()
-    unique = classes.select("id", "size", "vector")
+    unique = classes.select("id", "first", "size", "vector")
+    searched = unique.join(asking.select("id").distinct(), "id", "left_semi")
 
     span = unique.select(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)).alias("norm")).agg(
         F.min("norm"), F.max("norm")).first()
     longest = float(span[1]) if span[1] and span[1] > span[0] * (1 + 1e-6) else None
-    filed = _filed(unique, longest, query=False).select("id", "size", "vector", F.explode("codes").alias("code"))
-    looking = _filed(searched, longest, query=True).select(
-        "id", "size", "vector", F.explode(F.array_distinct("codes")).alias("code"))
-    # A table has two buckets for each axis, whatever the number of vectors.
-    blocks = F.broadcast(_filed(unique, longest, query=False).select("size", F.explode("codes").alias("code"))
-                         .groupBy("size", "code").agg(F.ceil(F.count("*") / BUCKET_ROWS).alias("blocks")))
-    found = _best(_cells(filed.join(blocks, ["size", "code"]), looking.join(blocks, ["size", "code"])), most + 1)
-
-    found = checkpointed(found.groupBy("query", "candidate").agg(F.max("score").alias("score")))
-    sizes = {r["size"]: r["count"] for r in unique.groupBy("size").count().collect()}
-    short = (searched.join(found.groupBy(F.col("query").alias("id")).count(), "id", "left")
-             .where(F.coalesce("count", F.lit(0)) < F.least(F.lit(most + 1), _per_size(sizes))))
-    short = checkpointed(short.select("id", "size", "vector"))
+    filed, looking = (
+        _filed(x, longest, query).select("id", "first", "size", "vector", F.explode(F.array_distinct("codes")).alias("code"))
+        for x, query in ((unique, False), (searched, True)))
+    found = checkpointed(_best(_cells(filed, looking), most + 1)
+                         .groupBy("query", "candidate").agg(F.max("score").alias("score")))
+
+    # Queries that found too few are compared with every vector of their size.
+    sizes = unique.groupBy("size").agg(F.least(F.count("*"), F.lit(most + 1)).alias("wanted"))
+    short = checkpointed(
+        searched.join(found.groupBy(F.col("query").alias("id")).agg(F.count("*").alias("found")), "id", "left")
+        .join(sizes, "size").where(F.coalesce("found", F.lit(0)) < F.col("wanted"))
+        .select("id", "first", "size", "vector", F.lit(-1).cast("long").alias("code")))
     if not short.isEmpty():
-        count = _per_size({size: -(-n // BUCKET_ROWS) for size, n in sizes.items()})
-        whole = _best(_cells(*(x.withColumns({"code": F.lit(-1).cast("long"), "blocks": count})
-                               for x in (unique, short))), most + 1)
+        whole = _best(_cells(unique.withColumn("code", F.lit(-1).cast("long")), short), most + 1)
         found = found.join(short.select(F.col("id").alias("query")), "query", "left_anti").unionByName(whole)
 
     expanded = (found.join(classes.select(F.col("id").alias("candidate"), "ids"), "candidate")
                 .join(asking.select(F.col("id").alias("query"), "query_id"), "query")
-                .select("query_id", F.explode("ids").alias(key), "score").where(F.col("query_id") != F.col(key)))
+                .select("query_id", F.explode("ids").alias(key), "score").where(F.col("query_id") != F.col(key))
+                .groupBy("query_id", key).agg(F.max("score").alias("score")))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), key)
     return (expanded.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
             .select("query_id", "rank", key, "score"))
-
-
-def _per_size(values: dict[int, int]) -> F.Column:
-    pairs = [F.lit(x) for pair in values.items() for x in pair]
-    return F.create_map(*pairs)[F.col("size")] if pairs else F.lit(0)
-
-
-def _cells(rows: DataFrame, queries: DataFrame) -> DataFrame:
-    """Rows each in a block of its bucket, and queries in all blocks of theirs."""
-    kept = ["size", "code", "block", "id", "vector"]
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
-    asked = queries.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks").cast("long") - 1)))
-    return (dealt.select(*kept, F.lit(False).alias("query"))
-            .unionByName(asked.select(*kept, F.lit(True).alias("query"))))

@@ -1,46 +1,34 @@
-"""Words of a text as a word-level BPE vocabulary file defines them."""
+"""Words of a text as the normaliser and splitter of a vocabulary file define them."""
 
 from __future__ import annotations
 
+import json
 import re
-import unicodedata
 
-import regex
-
-
-def byte_letters() -> dict[int, str]:
-    """The printable character that stands for each byte in the vocabulary: itself where
-    it is printable, else the next one from code point 256 on."""
-    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    hidden = [b for b in range(256) if b not in shown]
-    return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+from tokenizers import PreTokenizedString, Tokenizer
 
 
 class WordSplitter:
-    """Cuts text at special tokens and into words, and spells words in the vocabulary's
-    letters."""
+    """Cuts text at special tokens and into words, spelt in the letters of the vocabulary:
+    one for each byte."""
 
-    def __init__(self, spec: dict) -> None:
-        """``spec``: the parsed vocabulary file."""
-        self.letters = byte_letters()
-        special = [re.escape(t["content"]) for t in spec["added_tokens"]]
+    def __init__(self, vocabulary: bytes) -> None:
+        special = [re.escape(t["content"]) for t in json.loads(vocabulary)["added_tokens"]]
         self.special = re.compile("|".join(special) or r"(?!)")
-        self.split = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-
-    def words_of(self, chunk: str) -> list[str]:
-        if chunk.isascii():
-            plain = [chunk.lower()] if "<|" not in chunk else map(
-                str.lower, self.special.split(chunk))
-        else:
-            # Letters are lowered one by one, so a sigma has no special form at a word's end.
-            plain = (unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                     for part in self.special.split(chunk))
-        return [word for part in plain for word in self.split.findall(part)]
-
-    def spell(self, word: str) -> str:
-        if word.isascii() and word.isprintable():
-            return word
-        return "".join(map(self.letters.__getitem__, word.encode()))
+        self.tokenizer = Tokenizer.from_buffer(vocabulary)
+
+    def spelt(self, part: str) -> list[str]:
+        """The words of a part without special tokens."""
+        tokenizer = self.tokenizer
+        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(
+            tokenizer.normalizer.normalize_str(part))]
+
+    def placed(self, part: str) -> list[tuple[str, int, int]]:
+        """The same with the place of each word: its first character, and the one after it."""
+        words = PreTokenizedString(part)
+        words.normalize(self.tokenizer.normalizer.normalize)
+        self.tokenizer.pre_tokenizer.pre_tokenize(words)
+        return [(word, *place) for word, place, _ in words.get_splits("original", "char")]
 
 
 def chunks_of(text: str) -> list[str]:
