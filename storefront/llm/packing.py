@@ -12,23 +12,22 @@ Only the key and the text column are used.
 
 from __future__ import annotations
 
+import struct
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from storefront.llm.batches import ROWS, once, read_bytes
-from storefront.llm.words import chunks_of
+from storefront.llm.words import WordSplitter, chunks_of
 
 # Ids that a task gathers before it packs them (64 MB).
 GATHERED_IDS = 16_000_000
 
-# Chunks that a Python worker remembers.
+# Chunks and words that a Python worker remembers.
 MEMORY_ENTRIES = 1_000_000
 
 PIECES = pa.schema([("key", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
@@ -42,18 +41,32 @@ class ChunkEncoder(dict):
 
     def __init__(self, vocabulary: bytes) -> None:
         super().__init__()
-        self.tokenizer = Tokenizer.from_buffer(vocabulary)
+        self.splitter = WordSplitter(vocabulary)
+        self.tokenizer = self.splitter.tokenizer
+        self.model = self.tokenizer.model
+        self.words: dict[str, bytes] = {}
 
     def __missing__(self, chunk: str) -> bytes:
-        packed = self.pack(self.tokenizer.encode(chunk, add_special_tokens=False).ids)
+        if self.splitter.special.search(chunk):
+            packed = self.pack(self.tokenizer.encode(chunk, add_special_tokens=False).ids)
+        else:
+            packed = b"".join(map(self.word, self.splitter.spelt(chunk)))
         if len(self) >= MEMORY_ENTRIES:
             self.clear()
         self[chunk] = packed
         return packed
 
+    def word(self, word: str) -> bytes:
+        packed = self.words.get(word)
+        if packed is None:
+            if len(self.words) >= MEMORY_ENTRIES:
+                self.words.clear()
+            packed = self.words[word] = self.pack([t.id for t in self.model.tokenize(word)])
+        return packed
+
     @staticmethod
     def pack(ids: list[int]) -> bytes:
-        return np.array(ids, dtype="<u4").tobytes()
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, chunks_of(text)))
