@@ -20,8 +20,15 @@ NUMBER_TEXT = r"^-?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
 
 def parse(text: Column) -> Column:
-    """Text to variant; NULL when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """Text to variant; NULL when the text is not exactly one JSON value.
+
+    The parser stops after the first value and ignores what follows.  The text is
+    therefore parsed as the first element of an array whose second is a digest of the
+    text: anything before, after or between would break the array or shift the digest.
+    """
+    digest = F.sha2(text, 256)
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
+    return F.when(F.try_variant_get(both, "$[1]", "string") == digest, field(both, "$[0]"))
 
 
 def field(v: Column, path: str) -> Column:
@@ -44,11 +51,12 @@ def is_array(k: Column) -> Column:
 
 
 def is_integer(k: Column) -> Column:
-    return k.isin(*INTEGER_KINDS) | k.rlike(r"^DECIMAL\(\d+,0\)$")
+    """A whole number that fits into 64 bits; larger ones are decimals of 19 digits or more."""
+    return k.isin(*INTEGER_KINDS) | k.rlike(r"^DECIMAL\(1?\d,0\)$") & (k != "DECIMAL(19,0)")
 
 
 def is_number(k: Column) -> Column:
-    return is_integer(k) | k.startswith("DECIMAL") | k.isin("DOUBLE", "FLOAT")
+    return k.isin(*INTEGER_KINDS, "DOUBLE", "FLOAT") | k.startswith("DECIMAL")
 
 
 def is_string(k: Column) -> Column:

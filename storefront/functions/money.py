@@ -12,13 +12,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SUM_TYPE = "decimal(18,6)"
+
+# For amounts that are sums already, which have no such bound.
+TOTAL_TYPE = "decimal(38,6)"
 ROUND_TYPE = "decimal(38,9)"
 
 
-def exact_sum(col: Column | str) -> Column:
-    """Order-independent sum of a double column; NULL when every value is NULL."""
+def exact_sum(col: Column | str, kind: str = SUM_TYPE) -> Column:
+    """Order-independent sum of a double column; NULL when every value is NULL.  ``kind``
+    is ``TOTAL_TYPE`` for a column of totals."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.sum(c.cast(SUM_TYPE)).cast("double")
+    return F.sum(c.cast(kind)).cast("double")
 
 
 def round_half_up(col: Column, places: int) -> Column:

@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storefront.functions import json_kinds as J
-from storefront.functions.money import exact_avg, exact_sum, percent
+from storefront.functions.money import SUM_TYPE, TOTAL_TYPE, exact_avg, exact_sum, percent
 from storefront.functions.text import normalise_term
 from storefront.operators.history import newest_by_struct
+from storefront.session import shared_dir
 
 
 def is_weekend(day: Column) -> Column:
@@ -135,8 +136,7 @@ def product_performance(products: DataFrame, stg_clicks: DataFrame,
     j = base.join(clicks, "product_id", "left").join(sold, "product_id", "left")
     units = F.coalesce(F.col("units_sold"), F.lit(0)).cast("bigint")
     revenue = F.coalesce(F.col("item_revenue"), F.lit(0.0))
-    margin = (revenue.cast("decimal(18,6)")
-              - (units * F.col("cost")).cast("decimal(18,6)")).cast("double")
+    margin = (revenue.cast(TOTAL_TYPE) - (units * F.col("cost")).cast(TOTAL_TYPE)).cast("double")
     return j.select(
         "product_id", "category", "subcategory", "cost",
         F.coalesce(F.col("views"), F.lit(0)).cast("bigint").alias("views"),
@@ -197,9 +197,9 @@ def rfm_segment_summary(purchases: DataFrame) -> DataFrame:
     agg = purchases.groupBy("customer_segment").agg(
         F.count(F.lit(1)).alias("customers"),
         F.sum("total_purchases").cast("bigint").alias("purchases"),
-        exact_sum("total_revenue").alias("revenue"),
+        exact_sum("total_revenue", TOTAL_TYPE).alias("revenue"),
         F.avg("days_since_last_purchase").alias("avg_recency_days"))
-    total = F.sum(F.col("revenue").cast("decimal(18,6)")).over(Window.partitionBy()).cast("double")
+    total = F.sum(F.col("revenue").cast(TOTAL_TYPE)).over(Window.partitionBy()).cast("double")
     return agg.withColumn("revenue_share_pct",
                           F.col("revenue") * F.lit(100.0) / total)
 
@@ -218,7 +218,7 @@ def new_vs_returning_daily(events: DataFrame) -> DataFrame:
     agg = flagged.groupBy("event_date").agg(
         F.count(F.lit(1)).alias("active_users"),
         F.sum(F.when(F.col("is_new"), 1).otherwise(0)).cast("bigint").alias("new_users"),
-        F.sum(F.when(F.col("is_new"), F.col("rev").cast("decimal(18,6)"))).alias("_nr"))
+        F.sum(F.when(F.col("is_new"), F.col("rev").cast(TOTAL_TYPE))).alias("_nr"))
     return agg.select(
         "event_date", "active_users", "new_users",
         (F.col("active_users") - F.col("new_users")).alias("returning_users"),
@@ -272,7 +272,7 @@ def rolling_revenue_7d(daily: DataFrame) -> DataFrame:
     w = Window.partitionBy("country").orderBy(day_no).rangeBetween(-6, 0)
     return daily.select(
         "event_date", "country", "daily_revenue",
-        F.sum(F.col("daily_revenue").cast("decimal(18,6)")).over(w).cast("double")
+        F.sum(F.col("daily_revenue").cast(TOTAL_TYPE)).over(w).cast("double")
         .alias("revenue_7d"),
         F.count(F.lit(1)).over(w).cast("bigint").alias("active_days_7d"))
 
@@ -355,14 +355,17 @@ def quarantine_report(raw_clicks: DataFrame, bad_events: DataFrame,
 
 # ---------------------------------------------------------------- tickets
 
-def latest_ticket_per_id(tickets: DataFrame) -> DataFrame:
-    """Newest delivery per ticket_id by publish time, then greatest message_id."""
-    return newest_by_struct(tickets, ["ticket_id"], [F.col("publish_time"), F.col("message_id")])
+def latest_ticket_per_id(tickets: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of the newest delivery per ticket_id, by publish time, then greatest
+    message_id.  Only they are read and shuffled."""
+    return newest_by_struct(tickets.select("ticket_id", "publish_time", "message_id", *columns),
+                            ["ticket_id"], [F.col("publish_time"), F.col("message_id")])
 
 
 def support_ticket_summary(tickets: DataFrame) -> DataFrame:
     """Daily ticket load and quality per category and priority, values as stored."""
-    latest = latest_ticket_per_id(tickets)
+    latest = latest_ticket_per_id(tickets, "created_at", "category", "priority", "status", "sentiment_score",
+                                  "resolution_time_hours", "satisfaction_score")
     return latest.groupBy(F.to_date("created_at").alias("created_date"), "category",
                           "priority").agg(
         F.count(F.lit(1)).alias("tickets"),
@@ -378,23 +381,17 @@ def support_ticket_summary(tickets: DataFrame) -> DataFrame:
 def tickets_by_segment(tickets: DataFrame, segments: DataFrame) -> DataFrame:
     """Contact rate and sentiment per customer-360 segment ('Unsegmented' for
     tickets of users without a segment)."""
-    latest = latest_ticket_per_id(tickets).select("ticket_id", "user_id", "sentiment_score")
-    seg = segments.select("user_id", "user_segment")
-    users = seg.groupBy("user_segment").agg(F.count(F.lit(1)).alias("users"))
-    t = latest.join(seg, on="user_id", how="left") \
-        .withColumn("user_segment", F.coalesce(F.col("user_segment"), F.lit("Unsegmented")))
-    tstats = t.groupBy("user_segment").agg(
-        F.count(F.lit(1)).alias("tickets"),
-        F.countDistinct("user_id").alias("users_with_tickets"),
-        exact_avg("sentiment_score").alias("avg_sentiment"))
-    j = users.join(tstats, on="user_segment", how="full")
-    return j.select(
-        "user_segment",
-        F.coalesce(F.col("users"), F.lit(0)).cast("bigint").alias("users"),
-        F.coalesce(F.col("tickets"), F.lit(0)).cast("bigint").alias("tickets"),
-        F.coalesce(F.col("users_with_tickets"), F.lit(0)).cast("bigint")
-        .alias("users_with_tickets"),
-        "avg_sentiment")
+    score = F.col("sentiment_score").cast(SUM_TYPE)
+    contacts = latest_ticket_per_id(tickets, "user_id", "sentiment_score").groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("tickets"), F.sum(score).alias("_sum"), F.count(score).alias("_scored"))
+    # The segments are derived from the whole fact, so they are used in one place only.
+    users = segments.select("user_id", "user_segment", F.lit(1).alias("_known"))
+    segment = F.when(F.col("_known").isNull(), "Unsegmented").otherwise(F.col("user_segment"))
+    return users.join(contacts, "user_id", "full").groupBy(segment.alias("user_segment")).agg(
+        F.count("_known").alias("users"),
+        F.coalesce(F.sum("tickets"), F.lit(0)).cast("bigint").alias("tickets"),
+        F.count(F.when(F.col("user_id").isNotNull(), F.col("tickets"))).alias("users_with_tickets"),
+        F.try_divide(F.sum("_sum").cast("double"), F.sum("_scored").cast("double")).alias("avg_sentiment"))
 
 
 # ---------------------------------------------------------------- operations
@@ -488,7 +485,9 @@ def consecutive_pairs(df: DataFrame, key: str, order: Sequence[str], carry: Sequ
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, key, *order).withColumn("_pid", F.spark_partition_id())
+    # Every branch below must see the same chunks, so they are written once.
+    shared_dir(spark)
+    ranged = df.repartitionByRange(n, key, *order).withColumn("_pid", F.spark_partition_id()).checkpoint()
     w = Window.partitionBy("_pid", key).orderBy(*order)
     win = ranged.select(
         "_pid", key, *carry,
@@ -532,12 +531,11 @@ def session_transitions(stg_clicks: DataFrame, partitions: int | None = None) ->
 
 def repeat_purchase_intervals(events: DataFrame, partitions: int | None = None) -> DataFrame:
     """Per buyer: purchases, the gaps between consecutive purchases in days, their
-    mean and the longest gap.  Each purchase counts once (re-deliveries of the same
-    event are dropped); purchases are ordered by time, then source and event id."""
+    mean and the longest gap.  Each purchase counts once, at the time it was first
+    sent with; purchases are ordered by time, then source and event id."""
     buys = events.where((F.col("is_purchase") == 1) & F.col("user_id").isNotNull()
                         & F.col("event_timestamp").isNotNull() & F.col("event_id").isNotNull()) \
-        .select("user_id", "event_timestamp", "source_system", "event_id") \
-        .dropDuplicates(["source_system", "event_id", "user_id", "event_timestamp"])
+        .groupBy("user_id", "source_system", "event_id").agg(F.min("event_timestamp").alias("event_timestamp"))
     pairs = consecutive_pairs(buys, "user_id", ["event_timestamp", "source_system", "event_id"],
                               ["event_timestamp"], partitions)
     gap_micros = F.unix_micros("event_timestamp") - F.unix_micros("prev_event_timestamp")

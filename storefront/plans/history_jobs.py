@@ -72,7 +72,7 @@ def materialised_profiles(spark: SparkSession, base: str, days: Sequence[dt.date
     """Profiles at every day in one pass over the fact, written once partitioned by
     profile_date so that each snapshot run reads only its own day."""
     path = f"{folder}/dated_profiles"
-    period_end_profiles(W.event_fact(spark, base), days).repartition("profile_date") \
+    period_end_profiles(W.event_fact(spark, base), days).repartitionByRange("profile_date", "customer_id") \
         .write.partitionBy("profile_date").parquet(path)
     return spark.read.parquet(path)
 

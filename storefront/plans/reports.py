@@ -17,6 +17,13 @@ def latest_transactions(spark: SparkSession, base: str) -> DataFrame:
     return A.latest_transaction_per_id(W.staged_transactions(spark, base))
 
 
+def _latest(spark: SparkSession, base: str, *columns: str) -> DataFrame:
+    """The newest delivery of each transaction, with ``columns`` only: the others, among
+    them long addresses, are neither read nor shuffled."""
+    return A.latest_transaction_per_id(W.staged_transactions(spark, base).select(
+        "transaction_id", "timestamp", "publish_time", "message_id", *columns))
+
+
 def latest_products(spark: SparkSession, base: str) -> DataFrame:
     return A.latest_product_per_id(RawLayer(spark, base).catalog)
 
@@ -44,19 +51,19 @@ def quarantine_report(spark: SparkSession, base: str) -> DataFrame:
 
 def product_performance(spark: SparkSession, base: str) -> DataFrame:
     return A.product_performance(latest_products(spark, base), W.staged_clicks(spark, base),
-                                 latest_transactions(spark, base))
+                                 _latest(spark, base, "status", "items"))
 
 
 def revenue_by_currency(spark: SparkSession, base: str) -> DataFrame:
-    return A.revenue_by_currency(latest_transactions(spark, base))
+    return A.revenue_by_currency(_latest(spark, base, "status", "currency", "amount", "user_id"))
 
 
 def payment_method_outcomes(spark: SparkSession, base: str) -> DataFrame:
-    return A.payment_method_outcomes(latest_transactions(spark, base))
+    return A.payment_method_outcomes(_latest(spark, base, "payment_method", "status"))
 
 
 def order_value_percentiles(spark: SparkSession, base: str) -> DataFrame:
-    return A.order_value_percentiles(latest_transactions(spark, base))
+    return A.order_value_percentiles(_latest(spark, base, "status", "amount"))
 
 
 def support_ticket_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -156,7 +163,7 @@ def cohort_retention(spark: SparkSession, base: str) -> DataFrame:
 
 
 def refunds_by_product(spark: SparkSession, base: str) -> DataFrame:
-    return A.refund_rate_by_product(latest_transactions(spark, base))
+    return A.refund_rate_by_product(_latest(spark, base, "status", "items"))
 
 
 def session_transitions(spark: SparkSession, base: str) -> DataFrame:

@@ -338,9 +338,9 @@ SELECT CAST(hour(timezone('UTC', event_timestamp)) AS BIGINT) AS hour_of_day,
 FROM fct_events WHERE event_timestamp IS NOT NULL GROUP BY 1, 2"""
 
 REPEAT_PURCHASE_INTERVALS_SQL = _with(EVENT_FACT_CTE) + """,
-buys AS (SELECT DISTINCT user_id, event_timestamp, source_system, event_id FROM fct_events
+buys AS (SELECT user_id, MIN(event_timestamp) AS event_timestamp, source_system, event_id FROM fct_events
          WHERE is_purchase = 1 AND user_id IS NOT NULL AND event_timestamp IS NOT NULL
-           AND event_id IS NOT NULL),
+           AND event_id IS NOT NULL GROUP BY user_id, source_system, event_id),
 p AS (SELECT user_id, epoch_us(event_timestamp) - epoch_us(lag(event_timestamp) OVER (
         PARTITION BY user_id ORDER BY event_timestamp, source_system, event_id)) AS gap FROM buys),
 g AS (SELECT user_id, COUNT(*) AS gaps, AVG(gap) / 86400e6 AS avg_gap_days,

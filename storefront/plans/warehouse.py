@@ -24,9 +24,9 @@ MART_LAYOUT = {
     "fct_daily_summary": (["event_date"], ["country"], "daily"),
     "fct_user_purchases": ([], ["user_id"], "user"),
     "fct_user_browsing": ([], ["user_id"], "user"),
-    "fct_user_journey": ([], ["category"], "user_category"),
-    "fct_user_journey_full_funnel": ([], ["category"], "user_category"),
-    "dim_user_segments": ([], ["user_segment"], "user"),
+    "fct_user_journey": ([], ["category", "user_id"], "user_category"),
+    "fct_user_journey_full_funnel": ([], ["category", "user_id"], "user_category"),
+    "dim_user_segments": ([], ["user_segment", "user_id"], "user"),
     "dim_customers_scd2": ([], ["customer_id"], "customer_history"),
     "dim_users": ([], ["user_id"], None),
     "dim_date": ([], ["date_day"], None),
@@ -39,7 +39,7 @@ def publish(df: DataFrame, name: str, folder: str) -> DataFrame:
     part, cluster, grain = MART_LAYOUT.get(name, ([], [], None))
     path = f"{folder}/{name}"
     write_table(df, path, part, cluster, {"grain": grain} if grain else None)
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def staged_clicks(spark: SparkSession, base: str) -> DataFrame:

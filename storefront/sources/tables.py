@@ -47,20 +47,6 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Use every core for CPU-heavy per-row work (JSON parsing) when an input
-    arrives in fewer splits than there are cores.
-
-    A small table stored as one unsplittable file would otherwise be parsed by a
-    single task.  Large inputs already have many more splits than cores and are
-    returned unchanged, so this never adds a shuffle at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 @dataclass
 class RawLayer:
     """Lazy handles on the raw layer under one base folder."""

@@ -81,10 +81,10 @@ def _summary_writer(fact_store: str, summary: str):
         spark = batch.sparkSession
         # Recompute every date this batch touched from all committed fact rows of
         # those dates.  The fact store is a file-sink output, so the batch read
-        # goes through its commit log (no directory listing) and the semi join with
-        # the touched dates prunes the date folders.
-        touched = batch.select("event_date").where(F.col("event_date").isNotNull()).distinct()
-        rows = read_fact(spark, fact_store).join(touched, on="event_date", how="left_semi")
+        # goes through its commit log (no directory listing), and listing the dates, of
+        # which there is one for each calendar day, prunes the date folders.
+        touched = batch.select("event_date").where(F.col("event_date").isNotNull()).distinct().collect()
+        rows = read_fact(spark, fact_store).where(F.col("event_date").isin([r["event_date"] for r in touched]))
         fresh = marts.fct_daily_summary(rows).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         # Append the recomputed dates tagged with the batch id; nothing is
         # rewritten, and readers take each date from the newest batch that has it.

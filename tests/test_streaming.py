@@ -160,8 +160,7 @@ def test_batch_store_keeps_one_attempt_and_skips_replays(spark):
     write_batch(df, folder, 0, partition_by=("d",))  # a replay writes nothing
     write_batch(df.limit(0), folder, 1, partition_by=("d",))  # an empty batch
     os.makedirs(f"{folder}/batch=2/attempt=cut-short")  # no _SUCCESS: never read
-    assert sorted(completed_attempts(spark, folder)) == [0]
-    assert sorted(completed_attempts(spark, folder, include_empty=True)) == [0, 1]
+    assert sorted(completed_attempts(spark, folder)) == [0, 1]
     back = read_attempts(spark, folder, df.schema)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
     assert back.where("d = '2024-01-02'").count() == 1
@@ -179,3 +178,21 @@ def test_read_messages_from_queue_and_dead_letter_store(spark, sf0001):
     assert diff(rows_of_spark(batch), rows_of_spark(I.read_dead_letters(spark, targets))) == []
     stream = read_messages(spark, targets.dead, I.DEAD_LETTER, streaming=True)
     assert stream.isStreaming
+
+
+def test_dedupe_restarts_after_a_stop_between_output_and_commit(spark, sf0001):
+    from storefront.streaming import dedupe
+    work = tempfile.mkdtemp(prefix="restart-")
+
+    def run():
+        dedupe.run_dedupe(spark, f"{sf0001}/clickstream_events.parquet", f"{work}/out", f"{work}/checkpoint")
+        return rows_of_spark(dedupe.read_deduped(spark, f"{work}/out"))
+
+    first = run()
+    # As if the query had stopped after writing its last batch, before recording it.
+    commits = f"{work}/checkpoint/keyed/commits"
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(f"{commits}/{name}"):
+            os.remove(f"{commits}/{name}")
+    assert diff(run(), first) == []
