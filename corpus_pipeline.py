@@ -19,7 +19,8 @@ from storefront.session import run_dir
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a language (null texts, and texts without a letter), and label
-    those that have none; labels that are there stay."""
+    those that have none; labels that are there stay.  If no document has a label, no language is
+    known and all go."""
     others = F.struct(*(c for c in docs.columns if c != "text")).alias("row")
     found = language_id.predict(docs.select(others, "text"), language_id.fit(docs), keep_text=True)
     own = {"text": F.col("text"), "lang": F.coalesce("row.lang", "lang_pred")}
