@@ -31,14 +31,14 @@ def once(key: Any, build: Callable[[], Any]) -> Any:
 
 
 def map_column(df: DataFrame, source: str, targets: str, worker: Callable[[], Callable[[Any], Any]],
-               key: Any = None, keep: bool = False) -> DataFrame:
+               key: Any = None, keep: bool = False, together: bool = False) -> DataFrame:
     """Add the columns that ``targets`` declares (names and types, as in ``"size long"``): a
     function of ``source``, which is dropped unless ``keep``.
 
     The function returns one value, or a tuple if there are several targets.  ``worker``
     builds it: once in each Python worker if there is a ``key`` to remember it by, else in
-    each task.  A null is passed as an empty value.  Existing columns named like a target
-    are replaced.
+    each task.  If ``together``, it takes a list of values and returns one of results.  A
+    null is passed as an empty value.  Existing columns named like a target are replaced.
     """
     added = T.StructType.fromDDL(targets)
     binary = isinstance(df.schema[source].dataType, T.BinaryType)
@@ -52,7 +52,8 @@ def map_column(df: DataFrame, source: str, targets: str, worker: Callable[[], Ca
         for whole in batches:
             for start in range(0, whole.num_rows, ROWS):
                 batch = whole.slice(start, ROWS)
-                values = [function(x or empty) for x in batch.column(source).to_pylist()]
+                given = [x or empty for x in batch.column(source).to_pylist()]
+                values = function(given) if together else list(map(function, given))
                 columns = zip(*values, strict=True) if len(kinds) > 1 else [values]
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(f.name) for f in kept),

@@ -40,29 +40,47 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values * np.uint64(0xD6E8FEB86659FD93)
 
 
-def walker() -> Callable[[str], list[int]]:
-    """The function from text to fingerprint: the number of steps, then 64 bits a stretch."""
+# Texts that are walked side by side, as long as there are so many.
+SIDE_BY_SIDE = 12
+
+
+def walker() -> Callable[[list[str]], list[list[int]]]:
+    """The function from texts to fingerprints: the number of steps, then 64 bits a stretch."""
     moves = np.random.default_rng(1).integers(0, 2, (ROWS, PERIOD), dtype=bool)
     moves[:, -1] = True
     # For each row and step, the step after the next move.
     steps = np.arange(PERIOD)
     leave = np.minimum.accumulate(np.where(moves, steps, PERIOD)[:, ::-1], axis=1)[:, ::-1]
+    after = ((leave + 1) % PERIOD).ravel()
     numbers = list(range(PERIOD))
-    after = [numbers[x] for x in ((leave + 1) % PERIOD).ravel().tolist()]
+    after_list = [numbers[x] for x in after.tolist()]
 
     samples = [np.arange(64)]
     while len(samples) < 40:
         start = 32 << len(samples)
         samples.append(start + ((np.arange(64) * 2 + 1) * start) // 128)
 
-    def fingerprint(text: str) -> list[int]:
-        if not text:
+    def walk(rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """For each character, the step (within the period) at which its text's walk leaves
+        it.  Texts begin at ``starts`` and are sorted by size, the longest first."""
+        left = np.empty_like(rows)
+        step = np.zeros(len(starts), dtype=np.int64)
+        # How many texts have a character at each place, up to the last with enough of them.
+        places = sizes[SIDE_BY_SIDE - 1] if len(sizes) >= SIDE_BY_SIDE else 0
+        counts = len(sizes) - np.searchsorted(sizes[::-1], np.arange(places), side="right")
+        for place, count in enumerate(counts.tolist()):
+            at = starts[:count] + place
+            left[at] = step[:count] = after[rows[at] + step[:count]]
+        for i in np.flatnonzero(sizes > places).tolist():
+            now = int(step[i])
+            rest = slice(starts[i] + places, starts[i] + sizes[i])
+            left[rest] = [now := after_list[row + now] for row in rows[rest].tolist()]
+        return left
+
+    def fingerprint(codes: np.ndarray, left: np.ndarray) -> list[int]:
+        if not len(codes):
             return [0]
-        codes = np.frombuffer(text.encode("utf-32-le"), dtype="<u4").astype(np.uint64)
-        rows = (_mixed(codes) >> np.uint64(58)).astype(np.int64) * PERIOD
-        step = 0
-        phases = np.array([step := after[row + step] for row in rows.tolist()])
-        stays = np.diff(phases, prepend=0) % PERIOD
+        stays = np.diff(left, prepend=0) % PERIOD
         ends = np.cumsum(np.where(stays, stays, PERIOD))
         total = int(ends[-1])
         words = [total]
@@ -76,12 +94,22 @@ def walker() -> Callable[[str], list[int]]:
             words.append(int(np.packbits(bits.astype(np.uint8)).view(">i8")[0]))
         return words
 
-    return fingerprint
+    def all_fingerprints(texts: list[str]) -> list[list[int]]:
+        codes = np.frombuffer("".join(texts).encode("utf-32-le"), dtype="<u4").astype(np.uint64)
+        rows = (_mixed(codes) >> np.uint64(58)).astype(np.int64) * PERIOD
+        sizes = np.array([len(t) for t in texts], dtype=np.int64)
+        ends = np.cumsum(sizes)
+        order = np.argsort(-sizes, kind="stable")
+        left = walk(rows, (ends - sizes)[order], sizes[order])
+        return [fingerprint(codes[end - size:end], left[end - size:end])
+                for end, size in zip(ends.tolist(), sizes.tolist(), strict=True)]
+
+    return all_fingerprints
 
 
 def fingerprints(df: DataFrame, text: str = "text", target: str = "fingerprint") -> DataFrame:
     """Replace ``text`` by ``target``, an array of 64-bit integers."""
-    return map_column(df, text, f"`{target}` array<bigint>", walker, key="edit fingerprints")
+    return map_column(df, text, f"`{target}` array<bigint>", walker, key="edit fingerprints", together=True)
 
 
 def likeness(a: Column, b: Column) -> Column:
