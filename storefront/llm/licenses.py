@@ -1,14 +1,17 @@
 """Licence scans of a tree of files.
 
-Each line and each paragraph of a file is a sparse vector of its words, weighted by how few
-files hold them (TF-IDF), and is compared with the wording of known licences by cosine.
-The best match of at least ``LEAST_SIMILARITY`` is the file's own licence.  A file without
-one inherits that of the nearest directory above it that has a licence file, such as
+Files are compared with the wording of known licences by the cosine of their words, weighted
+by how few files hold them (TF-IDF).  Every stretch of a file with as many words as the
+wording is a vector of its own, so neither the text around a notice nor its line breaks
+matter.  The best match of at least ``LEAST_SIMILARITY`` is the file's own licence.  A file
+without one inherits that of the nearest directory above it that has a licence file, such as
 ``LICENSE`` or ``COPYING``, found by joining on paths.
 
-Word statistics cover every file.  Null and empty texts have no licence of their own, and
-a file whose path is null inherits none.  If a directory has licence files with different
-licences, the alphabetically first holds.  Repeated rows get the same result each.
+Word statistics cover every word of every file.  Words in fewer than one file in ``RAREST``
+weigh the same, so a notice scores alike in a large and in a very large tree.  Null and empty
+texts have no licence of their own, and a file whose path is null inherits none.  If a
+directory has licence files with different licences, the alphabetically first holds.
+Repeated rows get the same result each.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -23,100 +27,142 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storefront.llm.batches import map_column
-
-# The usual wording of licence notices, by SPDX identifier.
-TEMPLATES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0"],
-    "MIT": ["Released under the MIT License", "Licensed under the MIT License",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-            "software and associated documentation files (the \"Software\"), to deal in the Software "
-            "without restriction"],
-    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License",
-                     "Redistribution and use in source and binary forms, with or without modification, "
-                     "are permitted provided that the following conditions are met"],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3"],
-    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3"],
-    "AGPL-3.0": ["This work is licensed under the GNU Affero General Public License, version 3"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0"],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0"],
-    "CC0-1.0": ["Released under CC0 1.0 Universal"],
-}
+from storefront.llm.components import checkpointed
+
+# The usual wording of licence notices: SPDX identifier, words that must be there, notice.
+NOTICES = [
+    ("Apache-2.0", "apache 2.0", "Licensed under the Apache License, Version 2.0"),
+    ("MIT", "mit", "Released under the MIT License"),
+    ("MIT", "mit", "Licensed under the MIT License"),
+    ("MIT", "", "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+                "software and associated documentation files (the \"Software\"), to deal in the Software "
+                "without restriction"),
+    ("BSD-3-Clause", "bsd 3-clause", "Licensed under the BSD 3-Clause License"),
+    ("BSD-3-Clause", "", "Redistribution and use in source and binary forms, with or without modification, "
+                         "are permitted provided that the following conditions are met"),
+    ("GPL-2.0", "general 2", "This work is licensed under the GNU General Public License, version 2"),
+    ("GPL-3.0", "general 3", "This work is licensed under the GNU General Public License, version 3"),
+    ("LGPL-3.0", "lesser 3", "This work is licensed under the GNU Lesser General Public License, version 3"),
+    ("AGPL-3.0", "affero 3", "This work is licensed under the GNU Affero General Public License, version 3"),
+    ("MPL-2.0", "mozilla 2.0",
+     "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("CC-BY-4.0", "cc by 4.0", "Licensed under CC BY 4.0"),
+    ("CC-BY-SA-4.0", "cc by-sa 4.0", "Licensed under CC BY-SA 4.0"),
+    ("CC-BY-NC-4.0", "cc by-nc 4.0", "Licensed under CC BY-NC 4.0"),
+    ("CC0-1.0", "cc0", "Released under CC0 1.0 Universal"),
+]
 
 LEAST_SIMILARITY = 0.75
 
+RAREST = 1000
+
+# Different words that a task counts before it hands them on.
+COUNTED_WORDS = 500_000
+
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([.-].*)?$"
 
-WORD = re.compile(r"[a-z0-9][a-z0-9.+-]*[a-z0-9]|[a-z0-9]")
+WORD = re.compile(r"\w+(?:[.+-]+\w+)*")
 
 
 def words(text: str) -> list[str]:
     return WORD.findall(text.lower())
 
 
-VOCABULARY = sorted({w for notices in TEMPLATES.values() for notice in notices for w in words(notice)})
+def distinct_words(text: str) -> set[str]:
+    """The set of ``words``, found by cutting at white space first, which is fast."""
+    plain = set(text.lower().split())
+    whole = {p for p in plain if p.isalpha()}
+    return whole.union(*map(WORD.findall, plain - whole))
 
 
 def word_frequencies(texts: DataFrame) -> dict[str, int]:
-    """For each word of the templates, the number of texts that hold it; and under the empty
-    word the number of all texts."""
+    """The number of texts that hold a word, for each word in more than one text of
+    ``RAREST``; and under the empty word the number of all texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, found = set(VOCABULARY), Counter()
+        found = Counter()
+
+        def counted() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], names=["word", "n"])
+
         for batch in batches:
             found[""] += batch.num_rows
             for text in batch.column(0).to_pylist():
-                found.update(known.intersection(_parts(text or "")))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], names=["word", "n"])
+                found.update(distinct_words(text or ""))
+                if len(found) > COUNTED_WORDS:
+                    yield counted()
+                    found.clear()
+        yield counted()
 
-    counted = texts.mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return {r["word"]: r["n"] for r in counted.collect()}
+    counts = checkpointed(texts.mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    total = counts.where("word = ''").agg(F.sum("n")).first()[0] or 0
+    return {"": total} | {r["word"]: r["n"] for r in counts.where(F.col("n") * RAREST > total).collect()}
 
 
-def _parts(text: str) -> set[str]:
-    """Words of a text, found by cutting at white space first, which is fast."""
-    plain = set(text.lower().split())
-    return plain | {w for p in plain if not p.isalpha() for w in WORD.findall(p)}
+def templates() -> list[tuple[str, frozenset[str], list[str]]]:
+    """Licence, words that must be there, and wording of everything that is looked for."""
+    return [(licence, frozenset(needed.split()), words(notice)) for licence, needed, notice in NOTICES]
 
 
-def matcher(frequencies: dict[str, int]) -> Callable[[str], tuple[str | None, float | None]]:
+def matcher(frequencies: dict[str, int], wordings: list[tuple[str, frozenset[str], list[str]]],
+            ) -> Callable[[str], tuple[str | None, float | None]]:
     """The function from text to its best licence and similarity, both None without one."""
     total = frequencies.get("", 0) + 1
-    rarest = float(np.log(total) + 1)
-    weight = {w: float(np.log(total / (1 + frequencies.get(w, 0)))) + 1 for w in VOCABULARY}
-    known = set(VOCABULARY)
-
-    def vector(found: list[str]) -> dict[str, float]:
-        return {w: n * weight.get(w, rarest) for w, n in Counter(found).items()}
-
-    def length(v: dict[str, float]) -> float:
-        return sum(x * x for x in v.values()) ** 0.5
-
-    notices = [(licence, v, length(v)) for licence, texts in TEMPLATES.items()
-               for v in map(vector, map(words, texts))]
-
-    def reachable(present: set[str]) -> list[tuple]:
-        # No vector over these words can be more similar than the template's own part in them.
-        return [n for n in notices
-                if sum(x * x for w, x in n[1].items() if w in present) ** 0.5 >= LEAST_SIMILARITY * n[2]]
+    rarest = log(min(total, RAREST)) + 1
+    weight = {w: min(rarest, log(total / (1 + n)) + 1) for w, n in frequencies.items()}
+    # Repeated words count by the logarithm, or "the" would decide about long texts.
+    times = [0.0, *(1 + log(n) for n in range(1, max(len(w) for _, _, w in wordings) + 2))]
+
+    vectors = [{w: times[n] * weight.get(w, rarest) for w, n in Counter(wording).items()} for _, _, wording in wordings]
+    lengths = [sum(x * x for x in v.values()) ** 0.5 for v in vectors]
+    place = {w: i for i, w in enumerate(sorted(set().union(*vectors)))}
+    known = set(place)
+    # Each word's part in the squared length of each wording; the last row is for other words.
+    parts = np.zeros((len(place) + 1, len(vectors)))
+    for number, (v, length) in enumerate(zip(vectors, lengths, strict=True)):
+        for w, x in v.items():
+            parts[place[w], number] = (x / length) ** 2
+    # No text can be more similar than the wording's own part in the words they share.
+    least = LEAST_SIMILARITY ** 2 - 1e-9
+
+    def closest(found: list[str], starts: list[int], number: int) -> float:
+        """The greatest cosine of the wording and the stretches of its size from ``starts``."""
+        needed, size, v = wordings[number][1], len(wordings[number][2]), vectors[number]
+        best, last = 0.0, None
+        for start in starts:
+            if last is None or start != last + 1:
+                held, product, square = {}, 0.0, 0.0
+                changes = [(w, 1) for w in found[start:start + size]]
+            else:
+                changes = [(found[last], -1), *((w, 1) for w in found[last + size:last + size + 1])]
+            for w, by in changes:
+                before = held.get(w, 0)
+                held[w] = before + by
+                old, new, x = times[before], times[before + by], weight.get(w, rarest)
+                product += v.get(w, 0.0) * (new - old) * x
+                square += (new * new - old * old) * x * x
+            last = start
+            cosine = product / (square ** 0.5 * lengths[number])
+            if cosine > best and all(held.get(w) for w in needed):
+                best = cosine
+        return best
 
     def match(text: str) -> tuple[str | None, float | None]:
-        if not reachable(known & _parts(text)):
+        present = known & distinct_words(text)
+        possible = np.flatnonzero(parts[[place[w] for w in present]].sum(axis=0) >= least).tolist()
+        possible = [n for n in possible if wordings[n][1] <= present]
+        if not possible:
             return None, None
-        best = (0.0, "")
-        for part in {*text.split("\n"), *re.split(r"\n\s*\n", text)}:
-            found = words(part)
-            possible = reachable(known.intersection(found))
-            if possible:
-                own = vector(found)
-                size = length(own)
-                for licence, v, norm in possible:
-                    cosine = sum(x * own.get(w, 0) for w, x in v.items()) / (size * norm)
-                    if cosine > best[0] or cosine == best[0] and licence < best[1]:
-                        best = cosine, licence
-        return (best[1], min(best[0], 1.0)) if best[0] >= LEAST_SIMILARITY else (None, None)
+        found = words(text)
+        places = np.array([place.get(w, -1) for w in found])
+        scores = []
+        for number in possible:
+            size = min(len(wordings[number][2]), len(found))
+            sums = np.concatenate([[0], parts[places, number].cumsum()])
+            starts = np.flatnonzero(sums[size:] - sums[:-size] >= least).tolist()
+            scores.append((-round(min(closest(found, starts, number), 1.0), 9), wordings[number][0]))
+        score, licence = min(scores)
+        return (licence, -score) if -score >= LEAST_SIMILARITY else (None, None)
 
     return match
 
@@ -124,9 +170,9 @@ def matcher(frequencies: dict[str, int]) -> Callable[[str], tuple[str | None, fl
 def scan(files: DataFrame, path: str = "path", text: str = "text") -> DataFrame:
     """Replace ``text`` by ``license`` (an SPDX identifier or null), ``similarity`` of the
     file's own notice, and ``inherited_from``, the directory whose licence file it follows."""
-    frequencies = word_frequencies(files.select(text))
+    frequencies, wordings = word_frequencies(files.select(text)), templates()
     own = map_column(files.drop("inherited_from"), text, "license string, similarity double",
-                     lambda: matcher(frequencies))
+                     lambda: matcher(frequencies, wordings))
     # Rows travel as structs, so that no column of theirs clashes with those made here.
     own = own.select(F.struct("*").alias("row"), F.regexp_replace(path, r"/?[^/]*$", "").alias("dir"),
                      F.element_at(F.split(path, "/"), -1).alias("name"))
