@@ -20,6 +20,8 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from math import log
+from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,21 +39,39 @@ NOTICES = [
     ("MIT", "", "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
                 "software and associated documentation files (the \"Software\"), to deal in the Software "
                 "without restriction"),
+    ("ISC", "isc", "Licensed under the ISC License"),
+    ("BSD-2-Clause", "bsd 2-clause", "Licensed under the BSD 2-Clause License"),
     ("BSD-3-Clause", "bsd 3-clause", "Licensed under the BSD 3-Clause License"),
-    ("BSD-3-Clause", "", "Redistribution and use in source and binary forms, with or without modification, "
-                         "are permitted provided that the following conditions are met"),
-    ("GPL-2.0", "general 2", "This work is licensed under the GNU General Public License, version 2"),
-    ("GPL-3.0", "general 3", "This work is licensed under the GNU General Public License, version 3"),
-    ("LGPL-3.0", "lesser 3", "This work is licensed under the GNU Lesser General Public License, version 3"),
-    ("AGPL-3.0", "affero 3", "This work is licensed under the GNU Affero General Public License, version 3"),
     ("MPL-2.0", "mozilla 2.0",
      "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("CC-BY-4.0", "cc by 4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-SA-4.0", "cc by-sa 4.0", "Licensed under CC BY-SA 4.0"),
     ("CC-BY-NC-4.0", "cc by-nc 4.0", "Licensed under CC BY-NC 4.0"),
     ("CC0-1.0", "cc0", "Released under CC0 1.0 Universal"),
+    # The legal code of these licences names itself so.
+    *((licence, f"{name.lower()} 4.0", f"Creative Commons {name} 4.0 International Public License")
+      for licence, name in (("CC-BY-4.0", "Attribution"), ("CC-BY-SA-4.0", "Attribution-ShareAlike"),
+                            ("CC-BY-NC-4.0", "Attribution-NonCommercial"))),
+    *((licence, needed, notice.format(name, needed.split()[1]))
+      for licence, needed, name in (
+          ("GPL-2.0", "general 2", "General"), ("GPL-3.0", "general 3", "General"),
+          ("LGPL-2.1", "lesser 2.1", "Lesser General"), ("LGPL-3.0", "lesser 3", "Lesser General"),
+          ("AGPL-3.0", "affero 3", "Affero General"))
+      for notice in (
+          "This work is licensed under the GNU {} Public License, version {}",
+          "This program is free software: you can redistribute it and/or modify it under the terms of the "
+          "GNU {} Public License as published by the Free Software Foundation, either version {} of the "
+          "License, or (at your option) any later version",
+          "This program is free software; you can redistribute it and/or modify it under the terms of the "
+          "GNU {} Public License version {} as published by the Free Software Foundation")),
 ]
 
+# Full texts of licences, in files named by SPDX identifier.
+TEXTS = Path(__file__).with_name("license_texts")
+
+# The third clause alone tells these two apart: what must and what must not be there.
+THIRD_CLAUSE = frozenset({"endorse", "promote"})
+
 LEAST_SIMILARITY = 0.75
 
 RAREST = 1000
@@ -99,21 +119,35 @@ def word_frequencies(texts: DataFrame) -> dict[str, int]:
     return {"": total} | {r["word"]: r["n"] for r in counts.where(F.col("n") * RAREST > total).collect()}
 
 
-def templates() -> list[tuple[str, frozenset[str], list[str]]]:
-    """Licence, words that must be there, and wording of everything that is looked for."""
-    return [(licence, frozenset(needed.split()), words(notice)) for licence, needed, notice in NOTICES]
+class Wording(NamedTuple):
+    """What is looked for: words in order, those that must be there and those that must not."""
+
+    licence: str
+    words: list[str]
+    needed: frozenset[str] = frozenset()
+    barred: frozenset[str] = frozenset()
+
+
+def templates() -> list[Wording]:
+    """The wording of all notices and full texts."""
+    notices = [Wording(licence, words(notice), frozenset(needed.split())) for licence, needed, notice in NOTICES]
+    texts = [Wording(file.stem, words(file.read_text("utf-8")),
+                     THIRD_CLAUSE if file.stem == "BSD-3-Clause" else frozenset(),
+                     THIRD_CLAUSE if file.stem == "BSD-2-Clause" else frozenset())
+             for file in sorted(TEXTS.glob("*.txt"))]
+    return notices + texts
 
 
-def matcher(frequencies: dict[str, int], wordings: list[tuple[str, frozenset[str], list[str]]],
-            ) -> Callable[[str], tuple[str | None, float | None]]:
+def matcher(frequencies: dict[str, int], wordings: list[Wording]) -> Callable[[str], tuple[str | None, float | None]]:
     """The function from text to its best licence and similarity, both None without one."""
     total = frequencies.get("", 0) + 1
     rarest = log(min(total, RAREST)) + 1
     weight = {w: min(rarest, log(total / (1 + n)) + 1) for w, n in frequencies.items()}
     # Repeated words count by the logarithm, or "the" would decide about long texts.
-    times = [0.0, *(1 + log(n) for n in range(1, max(len(w) for _, _, w in wordings) + 2))]
+    times = [0.0, *(1 + log(n) for n in range(1, max(len(w.words) for w in wordings) + 2))]
 
-    vectors = [{w: times[n] * weight.get(w, rarest) for w, n in Counter(wording).items()} for _, _, wording in wordings]
+    vectors = [{w: times[n] * weight.get(w, rarest) for w, n in Counter(wording.words).items()}
+               for wording in wordings]
     lengths = [sum(x * x for x in v.values()) ** 0.5 for v in vectors]
     place = {w: i for i, w in enumerate(sorted(set().union(*vectors)))}
     known = set(place)
@@ -127,7 +161,7 @@ def matcher(frequencies: dict[str, int], wordings: list[tuple[str, frozenset[str
 
     def closest(found: list[str], starts: list[int], number: int) -> float:
         """The greatest cosine of the wording and the stretches of its size from ``starts``."""
-        needed, size, v = wordings[number][1], len(wordings[number][2]), vectors[number]
+        wording, size, v = wordings[number], len(wordings[number].words), vectors[number]
         best, last = 0.0, None
         for start in starts:
             if last is None or start != last + 1:
@@ -143,24 +177,25 @@ def matcher(frequencies: dict[str, int], wordings: list[tuple[str, frozenset[str
                 square += (new * new - old * old) * x * x
             last = start
             cosine = product / (square ** 0.5 * lengths[number])
-            if cosine > best and all(held.get(w) for w in needed):
+            if (cosine > best and all(held.get(w) for w in wording.needed)
+                    and not any(held.get(w) for w in wording.barred)):
                 best = cosine
         return best
 
     def match(text: str) -> tuple[str | None, float | None]:
-        present = known & distinct_words(text)
-        possible = np.flatnonzero(parts[[place[w] for w in present]].sum(axis=0) >= least).tolist()
-        possible = [n for n in possible if wordings[n][1] <= present]
+        present = distinct_words(text)
+        possible = np.flatnonzero(parts[[place[w] for w in known & present]].sum(axis=0) >= least).tolist()
+        possible = [n for n in possible if wordings[n].needed <= present]
         if not possible:
             return None, None
         found = words(text)
         places = np.array([place.get(w, -1) for w in found])
         scores = []
         for number in possible:
-            size = min(len(wordings[number][2]), len(found))
+            size = min(len(wordings[number].words), len(found))
             sums = np.concatenate([[0], parts[places, number].cumsum()])
             starts = np.flatnonzero(sums[size:] - sums[:-size] >= least).tolist()
-            scores.append((-round(min(closest(found, starts, number), 1.0), 9), wordings[number][0]))
+            scores.append((-round(min(closest(found, starts, number), 1.0), 9), wordings[number].licence))
         score, licence = min(scores)
         return (licence, -score) if -score >= LEAST_SIMILARITY else (None, None)
 
