@@ -3,8 +3,11 @@
 Each table turns all vectors by the same pseudo-random rotation (random signs and a fast
 Hadamard transform, three times) and files a vector under the signed axis that is nearest
 to it.  A query looks under its several nearest axes in every table, and what it finds is
-ranked by exact inner products in double precision.  Vectors of unequal length are lifted
-onto a sphere by one more coordinate, so that the largest inner product stays the nearest.
+ranked by exact inner products in double precision.
+
+Vectors of unequal length are divided into ranges of similar length.  Those of a range are
+lifted onto a sphere by one more coordinate, so that the largest inner product stays the
+nearest, and a query looks into every range.  A range with few vectors is searched whole.
 
 Equal vectors are searched as one and expanded at the end.  A bucket with more than
 ``BUCKET_ROWS`` vectors or queries is divided into blocks, each of which a task compares.
@@ -16,7 +19,9 @@ rows without an id; vectors are compared with those of the same number of compon
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +35,13 @@ TABLES, PROBES = 12, 8
 
 BUCKET_ROWS = 20_000
 
+# The greatest length in a range is at most so many times the least.
+RANGE_RATIO = 1.1
+
+# A range of no more vectors than this is one bucket, where every query looks.
+FEW = 1000
+WHOLE_RANGE = -2
+
 
 def rotated(vectors: np.ndarray, table: int) -> np.ndarray:
     """Vectors, their number of components a power of two, under a table's rotation."""
@@ -70,26 +82,67 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def _filed(vectors: DataFrame, longest: float | None, query: bool) -> DataFrame:
-    """Add ``codes``: where to file the vector, or where to look for its neighbours."""
+class Span(NamedTuple):
+    """A range of lengths: its greatest one if vectors are to be lifted, and whether it has few."""
+
+    longest: float | None
+    few: bool
+
+
+def _row_codes(matrix: np.ndarray, reach: int, span: Span) -> np.ndarray:
+    """Where to file vectors of one range."""
+    if span.few:
+        return np.full((len(matrix), 1), WHOLE_RANGE)
+    return nearest_axes(matrix, span.longest)[:, :, 0] + (reach << 40)
+
+
+def _query_codes(matrix: np.ndarray, spans: dict[int, Span]) -> np.ndarray:
+    """Where to look for the neighbours of vectors, in every range."""
+    codes, axes = [np.full((len(matrix), 1), WHOLE_RANGE)], {}
+    for reach, span in spans.items():
+        lifted = span.longest is not None
+        if not span.few:
+            if lifted not in axes:
+                # A query only has a direction: its lift is zero.
+                turned = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+                turned = np.hstack([turned, np.zeros((len(matrix), 1))]) if lifted else matrix
+                axes[lifted] = nearest_axes(turned, None).reshape(len(matrix), -1)
+            codes.append(axes[lifted] + (reach << 40))
+    return np.hstack(codes)
+
+
+def _filed(vectors: DataFrame, spans: dict[int, dict[int, Span]], query: bool) -> DataFrame:
+    """Add ``codes``: where to file the vector, or where to look for its neighbours.
+    ``spans``: for each number of components the ranges by their number."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for size in np.unique(batch["size"].to_numpy()).tolist():
-                rows = batch.filter(pa.compute.equal(batch["size"], size))
+            sizes, reaches = batch["size"].to_numpy(), batch["reach"].to_numpy()
+            for size, reach in {(a, 0 if query else b) for a, b in zip(sizes.tolist(), reaches.tolist(), strict=True)}:
+                rows = batch.filter(pa.array((sizes == size) & (query | (reaches == reach))))
                 matrix = _matrix(rows["vector"])
-                if query and longest is not None:
-                    # A query only has a direction: its lift is zero.
-                    norms = np.linalg.norm(matrix, axis=1, keepdims=True)
-                    codes = nearest_axes(np.hstack([matrix / norms, np.zeros((len(matrix), 1))]), None)
-                else:
-                    codes = nearest_axes(matrix, longest)
-                codes = codes.reshape(len(matrix), -1) if query else codes[:, :, 0]
+                codes = _query_codes(matrix, spans[size]) if query else _row_codes(matrix, reach, spans[size][reach])
                 yield pa.RecordBatch.from_arrays(
                     [*rows.columns, pa.array(codes.tolist(), pa.list_(pa.int64()))],
                     names=[*rows.schema.names, "codes"])
 
     kind = vectors.schema["vector"].dataType.simpleString()
-    return vectors.mapInArrow(run, f"id long, first long, size int, vector {kind}, codes array<bigint>")
+    return vectors.select("id", "first", "size", "vector", "reach").mapInArrow(
+        run, f"id long, first long, size int, vector {kind}, reach long, codes array<bigint>")
+
+
+def _ranged(vectors: DataFrame) -> tuple[DataFrame, dict[int, dict[int, Span]]]:
+    """The vectors with ``reach``, the number of their range, and the ranges."""
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double")))
+    top = vectors.agg(F.max(norm)).first()[0] or 1.0
+    # Counted from the greatest length down, so that vectors of equal length share a range.
+    reach = F.floor((F.log(F.lit(float(top))) - F.log(norm)) / math.log(RANGE_RATIO) + 1e-4)
+    ranged = vectors.withColumn("reach", F.greatest(F.coalesce(reach, F.lit(0)), F.lit(0)).cast("long"))
+    spans: dict[int, dict[int, Span]] = {}
+    for r in ranged.groupBy("size", "reach").agg(
+            F.min(norm).alias("least"), F.max(norm).alias("most"), F.count("*").alias("n")).collect():
+        uneven = r["most"] > r["least"] * (1 + 1e-6)
+        spans.setdefault(r["size"], {})[r["reach"]] = Span(r["most"] if uneven else None, r["n"] <= FEW)
+    return ranged, spans
 
 
 def _best(cells: DataFrame, most: int) -> DataFrame:
@@ -171,14 +224,11 @@ def nearest(df: DataFrame, queries: F.Column, most: int = 20, key: str = "vec_id
         "vector", "ids"))
     asking = checkpointed(rows.where("asks").select(F.col("id").alias("query_id"), "vector").distinct()
                           .join(classes.select("vector", "id"), "vector"))
-    unique = classes.select("id", "first", "size", "vector")
+    unique, spans = _ranged(classes.select("id", "first", "size", "vector"))
     searched = unique.join(asking.select("id").distinct(), "id", "left_semi")
 
-    span = unique.select(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)).alias("norm")).agg(
-        F.min("norm"), F.max("norm")).first()
-    longest = float(span[1]) if span[1] and span[1] > span[0] * (1 + 1e-6) else None
     filed, looking = (
-        _filed(x, longest, query).select("id", "first", "size", "vector", F.explode(F.array_distinct("codes")).alias("code"))
+        _filed(x, spans, query).select("id", "first", "size", "vector", F.explode(F.array_distinct("codes")).alias("code"))
         for x, query in ((unique, False), (searched, True)))
     found = checkpointed(_best(_cells(filed, looking), most + 1)
                          .groupBy("query", "candidate").agg(F.max("score").alias("score")))

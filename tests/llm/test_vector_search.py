@@ -1,6 +1,7 @@
 """Nearest neighbours against the products of all vectors."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,6 +37,19 @@ def test_recall_on_a_whole_table(spark, data_root):
     assert hits >= 0.9 * sum(map(len, want.values()))
 
 
+def test_recall_with_unequal_lengths_and_an_outlier(spark):
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(40_000, 64))
+    vectors *= rng.uniform(0.8, 1.2, (len(vectors), 1)) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[7] *= 10
+    ids = list(range(len(vectors)))
+    df = spark.createDataFrame(pa.table({"vec_id": ids, "embedding": list(vectors)})).repartition(8)
+    want = exact(ids, vectors, ids[::1000], 20)
+    got = searched(vector_search.nearest(df, F.col("vec_id") % 1000 == 0))
+    hits = sum(len({i for i, _ in got[q]} & {i for i, _ in want[q]}) for q in want)
+    assert hits >= 0.9 * sum(map(len, want.values()))
+
+
 @pytest.mark.parametrize("lengths", [False, True])
 def test_small_tables_are_searched_exactly(spark, lengths):
     rng = np.random.default_rng(1)
