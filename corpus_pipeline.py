@@ -19,10 +19,13 @@ from storefront.session import run_dir
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a language (null texts, and texts without a letter), and label
-    those that have none; labels that are there stay.  If no document has a label, no language is
-    known and all go."""
+    those that have none; labels that are there stay.  If no document has a label, there is nothing
+    to learn from, and the language stays null."""
+    model = language_id.fit(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     others = F.struct(*(c for c in docs.columns if c != "text")).alias("row")
-    found = language_id.predict(docs.select(others, "text"), language_id.fit(docs), keep_text=True)
+    found = language_id.predict(docs.select(others, "text"), model, keep_text=True)
     own = {"text": F.col("text"), "lang": F.coalesce("row.lang", "lang_pred")}
     return found.where("lang_pred != 'und'").select(*(
         own.get(c, F.col("row")[c]).alias(c) for c in docs.columns))

@@ -18,6 +18,13 @@ def test_stages_on_odd_documents(spark, documents, odd_texts):
     assert {r["doc_id"] for r in pieces.collect()} == set(texts)
 
 
+def test_documents_without_any_label_stay(spark, documents):
+    docs = documents("Some plain text", None, "12 + 3", "漢字", "")
+    kept = corpus_pipeline.identify_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {(r["doc_id"], r["lang"]) for r in kept.collect()} == {(0, None), (3, None)}
+
+
 def test_stages_on_an_empty_table(spark, documents):
     kept = documents("a").limit(0)
     for _, stage in corpus_pipeline.STAGES:
