@@ -6,8 +6,8 @@ vector machines, one for each pair of families, and so are the languages of each
 the class that wins most of its pairs is chosen.  Features are the relative frequencies of
 hashed letter sequences of one to three letters over the whole text.
 
-The machines are fitted on a sample of the labelled rows of about ``SAMPLE_PER_LANGUAGE``
-for each language; prediction reads nothing but the text.  A text that is null or has no
+The machines are fitted on a sample of about ``SAMPLE_PER_LANGUAGE`` different labelled texts
+of each language; prediction reads nothing but the text.  A text that is null or has no
 letter is ``und`` with score 0, and so is every text if no row is labelled.  Columns of
 the input are kept unless they have the name of an output column.
 """
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from storefront.llm.batches import map_column, once
 from storefront.llm.components import checkpointed
 
-# Labelled rows of each language that fitting uses, about; all if there are fewer.
+# Different labelled texts of each language that fitting uses, about; all if there are fewer.
 SAMPLE_PER_LANGUAGE = 1000
 
 FEATURES = 2048
@@ -119,12 +119,14 @@ def fit(labelled: DataFrame, text: str = "text", language: str = "lang") -> Lang
     """Learn from the rows whose ``language`` isn't null; None if there are none."""
     rows = labelled.select(F.col(text).alias("text"), F.col(language).alias("lang")).where(
         "lang IS NOT NULL AND text IS NOT NULL")
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    # Copies count once: a hash draws all of them or none.
+    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(
+        F.count_distinct(F.xxhash64("text")).alias("n")).collect()}
     if not counts:
         return None
     share = F.create_map(*(F.lit(x) for lang, n in counts.items()
                            for x in (lang, min(1.0, SAMPLE_PER_LANGUAGE / n))))
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003)
+    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003).distinct()
 
     def worker() -> Callable[[str], list[float]]:
         features = letter_features()

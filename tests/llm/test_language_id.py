@@ -30,3 +30,12 @@ def test_nothing_to_learn_from(documents):
     assert language_id.predict(documents("a"), model).first()["lang_pred"] == "und"
     only = language_id.fit(documents("a b", lang="en"))
     assert language_id.predict(documents("x"), only).first()["lang_pred"] == "en"
+
+
+def test_languages_whose_texts_are_copies_are_learnt(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "SAMPLE_PER_LANGUAGE", 5)
+    texts = {"en": "the weather was nice and we went there", "fr": "il faisait beau et nous y sommes allés",
+             "de": "das Wetter war schön und wir gingen hin"}
+    df = spark.createDataFrame([(t, lang) for lang, t in texts.items()] * 2000, "text string, lang string")
+    found = language_id.predict(df.distinct(), language_id.fit(df), keep_text=True).collect()
+    assert {r["lang_pred"]: r["text"] for r in found} == texts
