@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storefront.llm import (
-    byte_bpe, language_id, packing, secret_scan, simhash, token_counts, vector_search, warc,
+    byte_bpe, language_id, lexical_search, packing, quality, secret_scan, simhash, token_counts,
+    vector_search, warc,
 )
 from storefront.session import run_dir
 
@@ -100,3 +101,19 @@ def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None =
                           window=MODEL_WINDOW)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, learnt from four fifths of the labels; the others are held
+    out to measure accuracy.  Documents below 0.3 count as poor."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    documents = _documents(spark, folder)
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
+    model = quality.fit(documents, documents.join(labels.where(~held_out), "doc_id"))
+    return quality.predict(documents.withColumn("held_out", held_out), model).select(
+        "doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def best_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return lexical_search.search(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
