@@ -33,11 +33,10 @@ BLOCK_BYTES = 8_000_000
 
 # A segment ends at this many documents or postings, whichever comes first.
 SEGMENT_DOCUMENTS = 1 << 17
-SEGMENT_POSTINGS = 1 << 23
+SEGMENT_POSTINGS = 1 << 21
 
-# Intervals that are split at once, and the length from which one is split into its documents.
+# Intervals that are split at once.
 AT_ONCE = 256
-SHORT = 32
 
 # Bytes that belong to terms, folded; all others become spaces.
 FOLDED = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
@@ -86,88 +85,124 @@ def _segments(df: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
 
 
 def _segment(ids: list[int], sizes: list[int], found: list[np.ndarray], counts: list[np.ndarray]) -> pa.RecordBatch:
-    """One index: documents by ascending id, postings by term and document."""
-    keys, lengths = np.array(ids, dtype=np.int64), np.array(sizes, dtype=np.int64)
-    order = np.argsort(keys, kind="stable")
-    place = np.empty(len(order), dtype=np.int32)
-    place[order] = np.arange(len(order), dtype=np.int32)
+    """One index: its documents, and postings by term."""
     terms = np.concatenate(found)
-    places = np.repeat(place, [len(f) for f in found])
-    by_term = np.lexsort((places, terms))
+    places = np.repeat(np.arange(len(ids), dtype=np.int32), [len(f) for f in found])
+    by_term = np.argsort(terms, kind="stable")
     names, often = np.unique(terms, return_counts=True)
-    row = (keys[order].tobytes(), lengths[order].tobytes(), names, often,
-           places[by_term].tobytes(), np.concatenate(counts)[by_term].tobytes(), int(lengths.sum()))
+    row = (np.array(ids, dtype=np.int64).tobytes(), np.array(sizes, dtype=np.int64).tobytes(), names, often,
+           places[by_term].tobytes(), np.concatenate(counts)[by_term].tobytes(), sum(sizes))
     kinds = (pa.binary(), pa.binary(), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.binary(), pa.binary(), pa.int64())
     return pa.RecordBatch.from_arrays([pa.array([x], k) for x, k in zip(row, kinds, strict=True)],
                                       ["documents", "sizes", "terms", "frequencies", "places", "counts", "total"])
 
 
-class PostingList:
-    """Documents that hold a term, by place, and the greatest impact in any stretch of them."""
-
-    def __init__(self, places: np.ndarray, impacts: np.ndarray) -> None:
-        self.places = places
-        self.impacts = impacts
-        # Row k holds, for each posting, the place in the list of the greatest of 2^k from it on.
-        self.table = [np.arange(len(places), dtype=np.int32)]
-        while 2 << (len(self.table) - 1) <= len(places):
-            last, half = self.table[-1], 1 << (len(self.table) - 1)
-            self.table.append(self._greater(last[:-half], last[half:]))
-
-    def _greater(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return np.where(self.impacts[b] > self.impacts[a], b, a)
+def _merged(rows: list[dict]) -> tuple[np.ndarray, ...]:
+    """Segments as one: ids of documents, ascending, their sizes, the terms with the length of
+    each posting list, and the documents and counts of the postings."""
+    ids, sizes = (np.concatenate([np.frombuffer(r[c], dtype=np.int64) for r in rows]) for c in ("documents", "sizes"))
+    offsets = np.cumsum([0, *(len(r["documents"]) // 8 for r in rows)])
+    order = np.argsort(ids, kind="stable")
+    place = np.empty(len(order), dtype=np.int64)
+    place[order] = np.arange(len(order))
+    places = place[np.concatenate([np.frombuffer(r["places"], dtype=np.int32) + o for r, o in zip(rows, offsets, strict=False)])]
+    counts = np.concatenate([np.frombuffer(r["counts"], dtype=np.int32) for r in rows]).astype(np.int64)
+    terms = np.concatenate([np.repeat(np.array(r["terms"], dtype=np.int32), r["frequencies"]) for r in rows])
+    by_term = np.lexsort((places, terms))
+    names, often = np.unique(terms, return_counts=True)
+    return ids[order], sizes[order], names, often, places[by_term], counts[by_term]
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
+    """Segments that are searched as one, since a search costs little more in a large one."""
+    held, postings = [], 0
+    for batch in batches:
+        for start in range(batch.num_rows):
+            row = batch.slice(start, 1).to_pylist()[0]
+            size = len(row["places"]) // 4
+            if held and postings + size > SEGMENT_POSTINGS:
+                yield held
+                held, postings = [], 0
+            held.append(row)
+            postings += size
+    if held:
+        yield held
+
+
+class Impacts:
+    """Posting lists of a segment, one after the other, with the greatest impact in any stretch.
+
+    ``starts`` tells where each list begins, and last where all end; a list's documents ascend.
+    """
+
+    def __init__(self, starts: np.ndarray, places: np.ndarray, impacts: np.ndarray, documents: int) -> None:
+        self.starts, self.impacts, self.documents = starts, impacts, documents
+        sizes = np.diff(starts)
+        self.keys = np.repeat(np.arange(len(sizes)) * documents, sizes) + places
+        # Row k holds, for each posting, which of the 2^k from it on has the greatest impact.
+        levels = [np.arange(len(places), dtype=np.int32)]
+        while 2 << (len(levels) - 1) <= sizes.max(initial=0):
+            last, half = levels[-1], 1 << (len(levels) - 1)
+            later = np.concatenate([last[half:], last[-half:]])
+            levels.append(np.where(impacts[later] > impacts[last], later, last))
+        self.table = np.stack(levels)
+
+    def find(self, terms: np.ndarray, documents: np.ndarray) -> np.ndarray:
+        """For each document and term, the first posting of the term from the document on."""
+        return np.searchsorted(self.keys, documents[:, None] + terms * self.documents)
 
     def greatest(self, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For intervals of documents from ``first`` to before ``end``: the greatest impact, 0
-        where none holds the term, and the document that has it."""
-        low, high = np.searchsorted(self.places, first), np.searchsorted(self.places, end)
-        impact, place = np.zeros(len(first), dtype=np.int64), np.zeros(len(first), dtype=np.int64)
-        level = np.frexp((high - low).astype(np.float64))[1] - 1
-        for k in np.unique(level[high > low]):
-            of = np.flatnonzero((level == k) & (high > low))
-            best = self._greater(self.table[k][low[of]], self.table[k][high[of] - (1 << int(k))])
-            impact[of], place[of] = self.impacts[best], self.places[best]
-        return impact, place
-
-
-def _bounds(lists: list[PostingList], first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The summed maxima of each interval, and its document of the greatest single impact."""
-    bound, most, at = (np.zeros(len(first), dtype=np.int64) for _ in range(3))
-    for postings in lists:
-        impact, place = postings.greatest(first, end)
-        bound += impact
-        at = np.where(impact > most, place, at)
-        most = np.maximum(most, impact)
-    return bound, at
-
-
-def best_documents(lists: list[PostingList], documents: int, most: int, least: int = 1) -> list[tuple[int, int]]:
+        """For intervals, given as the postings of each term in them: the sum of the greatest
+        impacts, and the document that has the greatest of these."""
+        some = end > first
+        level = np.frexp(np.maximum(end - first, 1).astype(np.float64))[1] - 1
+        low = np.where(some, first, 0)
+        a = self.table[level, low]
+        b = self.table[level, np.where(some, end - (1 << level), 0)]
+        impact_a, impact_b = self.impacts[a], self.impacts[b]
+        impact = np.maximum(impact_a, impact_b) * some
+        most = impact.argmax(axis=1)
+        row = np.arange(len(most))
+        best = np.where(impact_b > impact_a, b, a)[row, most]
+        return impact.sum(axis=1), self.keys[best] % self.documents
+
+
+def best_documents(lists: Impacts, terms: np.ndarray, most: int, least: int = 1) -> list[tuple[int, int]]:
     """(score, place) of the ``most`` documents with the highest scores from ``least`` on, ties
-    to the lower place."""
-    first, end = np.array([0]), np.array([documents])
-    bound, at = _bounds(lists, first, end)
+    to the lower place.  ``terms`` are numbers of posting lists."""
+    if not len(terms):
+        return []
+    ends = np.array([0, lists.documents])
+    # An interval: its first document and the one after it, and the same for each posting list.
+    place, posts = ends[None, :], np.stack([lists.starts[terms], lists.starts[terms + 1]])[None]
+    bound, at = lists.greatest(posts[:, 0], posts[:, 1])
     scores, places = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
     while True:
-        # Documents of the last known score may be displaced by others before them only.
-        worst = (int(scores[-1]), int(places[-1])) if len(scores) == most else (least, documents)
-        open_ = (bound > worst[0]) | ((bound == worst[0]) & (first < worst[1]))
-        first, end, bound, at = first[open_], end[open_], bound[open_], at[open_]
-        if not len(first):
+        # Once there are enough, documents of the worst score must lie before it to count.
+        worst = (int(scores[-1]), int(places[-1])) if len(scores) == most else (least, lists.documents)
+        open_ = (bound > worst[0]) | ((bound == worst[0]) & (place[:, 0] < worst[1]))
+        place, posts, bound, at = place[open_], posts[open_], bound[open_], at[open_]
+        if not len(bound):
             return list(zip(scores.tolist(), places.tolist(), strict=True))
-        chosen = np.zeros(len(first), dtype=bool)
+        chosen = np.zeros(len(bound), dtype=bool)
         chosen[np.argpartition(-bound, AT_ONCE - 1)[:AT_ONCE] if len(bound) > AT_ONCE else slice(None)] = True
-        a, b, d = first[chosen], end[chosen], at[chosen]
-        short = b - a <= SHORT
-        single = np.concatenate([d[~short], *map(np.arange, a[short], b[short])]).astype(np.int64)
-        score, _ = _bounds(lists, single, single + 1)
-        scores, places = np.concatenate([scores, score[score >= least]]), np.concatenate([places, single[score >= least]])
+        split, own, document = place[chosen], posts[chosen], at[chosen]
+
+        # The document itself is an interval whose bound is exact.
+        here = lists.find(terms, document)
+        after = here + (lists.keys[np.minimum(here, len(lists.keys) - 1)] == document[:, None] + terms * lists.documents)
+        score, _ = lists.greatest(here, after)
+        enough = score >= least
+        scores, places = np.concatenate([scores, score[enough]]), np.concatenate([places, document[enough]])
         order = np.lexsort((places, -scores))[:most]
         scores, places = scores[order], places[order]
-        new_first, new_end = np.concatenate([a[~short], d[~short] + 1]), np.concatenate([d[~short], b[~short]])
-        some = new_end > new_first
-        new_bound, new_at = _bounds(lists, new_first[some], new_end[some])
-        first, end, bound, at = (np.concatenate([old[~chosen], new]) for old, new in (
-            (first, new_first[some]), (end, new_end[some]), (bound, new_bound), (at, new_at)))
+
+        new_place = np.concatenate([np.stack([split[:, 0], document], 1), np.stack([document + 1, split[:, 1]], 1)])
+        new_posts = np.concatenate([np.stack([own[:, 0], here], 1), np.stack([after, own[:, 1]], 1)])
+        some = new_place[:, 1] > new_place[:, 0]
+        new_bound, new_at = lists.greatest(new_posts[some, 0], new_posts[some, 1])
+        place, posts, bound, at = (np.concatenate([old[~chosen], new]) for old, new in (
+            (place, new_place[some]), (posts, new_posts[some]), (bound, new_bound), (at, new_at)))
 
 
 def _search_segments(segments: DataFrame, queries: list[list[int]], weights: dict[int, int], documents: int,
@@ -178,30 +213,27 @@ def _search_segments(segments: DataFrame, queries: list[list[int]], weights: dic
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted, weigh = shared.value
         best: list[list[tuple[int, int]]] = [[] for _ in wanted]
-        for batch in batches:
-            for row in batch.to_pylist():
-                ids, sizes = (np.frombuffer(row[c], dtype=np.int64) for c in ("documents", "sizes"))
-                places, counts = (np.frombuffer(row[c], dtype=np.int32) for c in ("places", "counts"))
-                damping = 20 * (50 + 50 * sizes * documents // total)
-                lists, start = {}, 0
-                for term, size in zip(row["terms"], row["frequencies"], strict=True):
-                    held, often = places[start:start + size], counts[start:start + size].astype(np.int64)
-                    start += size
-                    if weigh[term]:
-                        lists[term] = PostingList(held, weigh[term] * (
-                            1_000_000_000 * often // (1000 * often + damping[held])))
-                for number, terms in enumerate(wanted):
-                    known = best[number]
-                    least = -known[-1][0] if len(known) == most else 1
-                    asked = [lists[t] for t in terms if t in lists]
-                    found = [(-score, int(ids[place])) for score, place in best_documents(asked, len(ids), most, least)]
-                    best[number] = sorted(known + found)[:most]
+        for rows in _gathered(batches):
+            ids, sizes, names, often, places, counts = _merged(rows)
+            damping = 20 * (50 + 50 * sizes * documents // total)
+            weighed = np.repeat(np.array([weigh[t] for t in names.tolist()], dtype=np.int64), often)
+            lists = Impacts(np.cumsum([0, *often]), places,
+                            weighed * (1_000_000_000 * counts // (1000 * counts + damping[places])), len(ids))
+            for number, terms in enumerate(wanted):
+                known = best[number]
+                least = -known[-1][0] if len(known) == most else 1
+                asked = np.flatnonzero(np.isin(names, terms))
+                found = [(-score, int(ids[place])) for score, place in best_documents(lists, asked, most, least)]
+                best[number] = sorted(known + found)[:most]
         flat = [(number, doc, -score) for number, found in enumerate(best) for score, doc in found]
         columns = zip(*flat, strict=True) if flat else [[]] * 3
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int32(), pa.int64(), pa.int64()), strict=True)],
                                          ["query", "doc", "score"])
 
-    return segments.select("documents", "sizes", "terms", "frequencies", "places", "counts").mapInArrow(
+    # Many small segments go to as many tasks as run at once; of very many, each task gets a few.
+    postings = segments.agg(F.sum(F.octet_length("places") / 4)).first()[0] or 0
+    tasks = max(segments.sparkSession.sparkContext.defaultParallelism, int(postings // (8 * SEGMENT_POSTINGS)))
+    return segments.drop("total").coalesce(tasks).mapInArrow(
         run, "query int, doc long, score long")
 
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from storefront.llm import lexical_search
-from storefront.llm.lexical_search import PostingList, best_documents, search
+from storefront.llm.lexical_search import Impacts, best_documents, search
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
@@ -72,12 +72,11 @@ def test_empty_tables(spark):
 def test_best_documents_of_long_posting_lists():
     rng = np.random.default_rng(5)
     size = 20_000
-    lists = []
-    for share in (0.9, 0.2, 0.01):
-        places = np.flatnonzero(rng.random(size) < share).astype(np.int32)
-        lists.append(PostingList(places, rng.integers(1, 1000, len(places)) ** 3))
+    held = [np.flatnonzero(rng.random(size) < share) for share in (0.9, 0.2, 0.01)]
+    places, starts = np.concatenate(held), np.cumsum([0, *map(len, held)])
+    impacts = rng.integers(1, 1000, len(places)) ** 3
+    found = best_documents(Impacts(starts, places, impacts, size), np.arange(3), 50)
     scores = np.zeros(size, dtype=np.int64)
-    for postings in lists:
-        scores[postings.places] += postings.impacts
+    np.add.at(scores, places, impacts)
     want = np.lexsort((np.arange(size), -scores))[:50]
-    assert best_documents(lists, size, 50) == [(int(scores[i]), int(i)) for i in want]
+    assert found == [(int(scores[i]), int(i)) for i in want]
