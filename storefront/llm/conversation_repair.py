@@ -103,8 +103,10 @@ def _turns(df: DataFrame, key: str, turn: str, role: str, text: str) -> DataFram
     same = F.col("id").eqNullSafe(F.col("i")) & (F.col("role") == F.col("r")) & (F.col("digest") == F.col("d"))
     marked = turns.join(first, same).withColumn("again", ~F.struct("turn").eqNullSafe(F.col("first")))
     order = ["id", "turn", "role", "digest"]
+    # A fixed number: these rows are short, but parsing them takes time.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return checkpointed(
-        marked.select(*order, "blank", "cut", "copies", "again").repartitionByRange(*order).sortWithinPartitions(*order)
+        marked.select(*order, "blank", "cut", "copies", "again").repartitionByRange(parts, *order).sortWithinPartitions(*order)
         .withColumn("chunk", F.spark_partition_id()).withColumn("place", F.monotonically_increasing_id()))
 
 
