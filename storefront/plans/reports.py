@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from storefront.operators import analytics as A
+from storefront.operators import orders as O
 from storefront.operators import quality as Q
 from storefront.operators.marts import DEFAULT_AS_OF
 from storefront.plans import warehouse as W
@@ -180,3 +181,25 @@ def hourly_traffic(spark: SparkSession, base: str) -> DataFrame:
 
 def repeat_purchases(spark: SparkSession, base: str) -> DataFrame:
     return A.repeat_purchase_intervals(W.event_fact(spark, base))
+
+
+def daily_revenue_usd(spark: SparkSession, base: str) -> DataFrame:
+    return O.daily_revenue_usd(_latest(spark, base, "status", "currency", "amount", "billing_country"),
+                               RawLayer(spark, base).fx_rates)
+
+
+def revenue_by_referrer(spark: SparkSession, base: str) -> DataFrame:
+    return O.revenue_by_referrer(_latest(spark, base, "status", "currency", "amount", "user_id"),
+                                 W.staged_clicks(spark, base), RawLayer(spark, base).fx_rates)
+
+
+def products_bought_together(spark: SparkSession, base: str) -> DataFrame:
+    return O.products_bought_together(_latest(spark, base, "status", "items"))
+
+
+def stock_cover(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF, days: int = 28) -> DataFrame:
+    return O.stock_cover(latest_products(spark, base), _latest(spark, base, "status", "items"), as_of, days)
+
+
+def purchase_gaps(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return O.purchase_gap_distribution(W.event_fact(spark, base), W.user_purchases(spark, base, as_of))

@@ -123,6 +123,11 @@ QUARANTINED_SESSIONS = _struct([
     ("session_id", StringType()), ("reason", StringType()), ("quarantined_date", DateType()),
 ])
 
+# Dollars for one unit of a currency, quoted on most days.
+FX_RATES = _struct([
+    ("currency", StringType()), ("rate_date", DateType()), ("rate_to_usd", DoubleType()),
+])
+
 # Undecoded message as delivered by the broker.
 ENVELOPE = _struct([
     ("message_id", StringType()),

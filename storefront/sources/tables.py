@@ -23,11 +23,12 @@ RAW_SCHEMAS = {
     "product_catalog": S.PRODUCT_CATALOG,
     "quarantined_events": S.QUARANTINED_EVENTS,
     "quarantined_sessions": S.QUARANTINED_SESSIONS,
+    "fx_rates": S.FX_RATES,
 }
 
 RAW_TABLES = (
     "clickstream_events", "transaction_events", "support_tickets", "topic_messages",
-    "product_catalog", "quarantined_events", "quarantined_sessions",
+    "product_catalog", "quarantined_events", "quarantined_sessions", "fx_rates",
 )
 
 
@@ -87,3 +88,7 @@ class RawLayer:
     @property
     def bad_sessions(self) -> DataFrame:
         return self.table("quarantined_sessions")
+
+    @property
+    def fx_rates(self) -> DataFrame:
+        return self.table("fx_rates")

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ("clickstream_events", "transaction_events", "support_tickets", "topic_messages",
-          "product_catalog", "quarantined_events", "quarantined_sessions")
+          "product_catalog", "quarantined_events", "quarantined_sessions", "fx_rates")
 
 
 def duck(base: str):
