@@ -40,7 +40,7 @@ def test_ingest_restart_adds_nothing_twice(spark, sf0001):
     source = f"{work}/source"
     os.makedirs(source)
     parts = _split(spark, f"{sf0001}/topic_messages.parquet", f"{work}/staged", 2, "publish_time")
-    targets = I.IngestTargets(f"{work}/raw", f"{work}/dead", f"{work}/ck")
+    targets = I.IngestTargets(f"{work}/store", f"{work}/ck")
     _land(spark, parts[:1], source)
     I.ingest_topic(spark, source, "transactions", targets)
     first = I.read_raw(spark, "transactions", targets).count()
@@ -48,7 +48,7 @@ def test_ingest_restart_adds_nothing_twice(spark, sf0001):
     I.ingest_topic(spark, source, "transactions", targets)
     I.ingest_topic(spark, source, "transactions", targets)
     landed = I.read_raw(spark, "transactions", targets)
-    dead = I.read_dead_letters(spark, targets)
+    dead = I.read_dead_letters(spark, "transactions", targets)
     env = spark.read.parquet(f"{sf0001}/topic_messages.parquet").where("topic = 'transactions'")
     want = M.validate_messages(env)
     assert 0 < first < landed.count()
@@ -64,11 +64,11 @@ def test_ingest_restart_adds_nothing_twice(spark, sf0001):
 
 def test_dead_letter_reader_stream_equals_batch(spark, sf0001):
     work = tempfile.mkdtemp(prefix="dead-")
-    targets = I.IngestTargets(f"{work}/raw", f"{work}/dead", f"{work}/ck")
+    targets = I.IngestTargets(f"{work}/store", f"{work}/ck")
     I.ingest_topic(spark, f"{sf0001}/topic_messages.parquet", "clickstream", targets)
-    batch = rows_of_spark(I.read_dead_letters(spark, targets))
-    streamed = I.stream_dead_letters(spark, targets, f"{work}/reader", f"{work}/reader_ck")
-    again = I.stream_dead_letters(spark, targets, f"{work}/reader", f"{work}/reader_ck")
+    batch = rows_of_spark(I.read_dead_letters(spark, "clickstream", targets))
+    streamed = I.stream_dead_letters(spark, "clickstream", targets, f"{work}/reader", f"{work}/reader_ck")
+    again = I.stream_dead_letters(spark, "clickstream", targets, f"{work}/reader", f"{work}/reader_ck")
     assert diff(rows_of_spark(streamed), batch) == []
     assert diff(rows_of_spark(again), batch) == []
 
@@ -166,18 +166,12 @@ def test_batch_store_keeps_one_attempt_and_skips_replays(spark):
     assert back.where("d = '2024-01-02'").count() == 1
 
 
-def test_read_messages_from_queue_and_dead_letter_store(spark, sf0001):
+def test_read_messages_from_queue(spark, sf0001):
     from storefront.sources.streams import read_messages
     queue = f"{sf0001}/topic_messages.parquet"
     assert read_messages(spark, queue, ENVELOPE).count() == \
         spark.read.parquet(queue).count()
-    work = tempfile.mkdtemp(prefix="msgs-")
-    targets = I.IngestTargets(f"{work}/raw", f"{work}/dead", f"{work}/ck")
-    I.ingest_topic(spark, queue, "customer-support", targets)
-    batch = read_messages(spark, targets.dead, I.DEAD_LETTER)
-    assert diff(rows_of_spark(batch), rows_of_spark(I.read_dead_letters(spark, targets))) == []
-    stream = read_messages(spark, targets.dead, I.DEAD_LETTER, streaming=True)
-    assert stream.isStreaming
+    assert read_messages(spark, queue, ENVELOPE, streaming=True).isStreaming
 
 
 def test_dedupe_restarts_after_a_stop_between_output_and_commit(spark, sf0001):
