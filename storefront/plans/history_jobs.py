@@ -101,10 +101,15 @@ def transitions(spark: SparkSession, base: str, year: int = 2024) -> DataFrame:
     return H.segment_transitions(monthly_snapshots(spark, base, year))
 
 
+def snapshot_tests(snap: DataFrame) -> DataFrame:
+    """The data tests of the customer snapshot, one report row each."""
+    return Q.quality_report([Q.not_null_counts("customer_profiles_snapshot", snap, ["customer_id", "scd_id"]),
+                             Q.unique_count("customer_profiles_snapshot", snap, "scd_id")])
+
+
 def warehouse_tests(raw_tickets: DataFrame, raw_txns: DataFrame, clicks: DataFrame,
-                    txns: DataFrame, profiles: DataFrame, fact: DataFrame, scd2: DataFrame,
-                    snap: DataFrame) -> DataFrame:
-    """The warehouse's 34 data tests over the given tables, one report row each."""
+                    txns: DataFrame, profiles: DataFrame, fact: DataFrame, scd2: DataFrame) -> DataFrame:
+    """The data tests of all tables but the snapshot, one report row each."""
     parts = [
         Q.not_null_counts("support_tickets", raw_tickets, ["ticket_id", "user_id", "created_at"]),
         Q.not_null_counts("transaction_events", raw_txns,
@@ -122,8 +127,6 @@ def warehouse_tests(raw_tickets: DataFrame, raw_txns: DataFrame, clicks: DataFra
         Q.not_null_counts("dim_customers_scd2", scd2,
                           ["customer_key", "customer_id", "effective_date", "is_current"]),
         Q.unique_count("dim_customers_scd2", scd2, "customer_key"),
-        Q.not_null_counts("customer_profiles_snapshot", snap, ["customer_id", "scd_id"]),
-        Q.unique_count("customer_profiles_snapshot", snap, "scd_id"),
     ]
     return Q.quality_report(parts)
 
@@ -134,8 +137,8 @@ def full_quality_report(spark: SparkSession, base: str,
 
     ``tables`` restricts the report to the tests of those tables; the table name is
     a constant in each test's branch, so Catalyst drops the other branches and
-    their inputs are never computed.  (The snapshot and the customer history are
-    built only when their tests are asked for, since building them writes files.)
+    their inputs are never computed.  (The event fact, the snapshot and the customer
+    history are written only when their tests are asked for.)
     """
     def wanted(name: str) -> bool:
         return tables is None or name in tables
@@ -146,7 +149,13 @@ def full_quality_report(spark: SparkSession, base: str,
     scd2 = customer_history(spark, base) if wanted("dim_customers_scd2") else \
         spark.createDataFrame([], "customer_key bigint, customer_id string, "
                                   "effective_date date, is_current boolean")
+    fact = W.event_fact(spark, base)
+    if wanted("fct_events") or wanted("stg_customer_profiles"):
+        # Several groups of tests read the fact.
+        path = f"{run_dir(spark, 'tests')}/fct_events"
+        fact.write.parquet(path)
+        fact = spark.read.schema(fact.schema).parquet(path)
     report = warehouse_tests(raw.tickets, raw.transactions, W.staged_clicks(spark, base),
-                             W.staged_transactions(spark, base), W.customer_profiles(spark, base),
-                             W.event_fact(spark, base), scd2, snap)
+                             W.staged_transactions(spark, base), W.profiles_from_fact(fact),
+                             fact, scd2).unionByName(snapshot_tests(snap))
     return report if tables is None else report.where(F.col("table_name").isin(*tables))

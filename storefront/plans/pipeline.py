@@ -1,4 +1,7 @@
-"""The full batch refresh: seeds, staging, every mart, the data tests, the snapshot.
+"""The batch refresh: seeds, staging, every mart, the data tests, the snapshot.
+
+``refresh`` builds one complete set of tables in a new folder.  ``nightly`` does so in a lasting
+warehouse, where each run replaces the tables of the one before and carries on its snapshot.
 
 Order follows the dependency graph: seeds and raw tables, then the event fact,
 which is written once and read back by every mart that needs it (rather than
@@ -22,15 +25,28 @@ from storefront.plans import history_jobs as HJ
 from storefront.plans import warehouse as W
 from storefront.session import run_dir
 from storefront.sources import files
-from storefront.sources.snapshot_store import SnapshotStore
 from storefront.sources.tables import RawLayer
+from storefront.sources.warehouse_store import WarehouseStore
+
+# Tables whose rows the nightly report counts, and which of their rows are current.
+REPORTED = {
+    "fct_events": None, "fct_daily_summary": None, "fct_user_purchases": None, "fct_user_browsing": None,
+    "fct_user_journey": None, "dim_users": None, "dim_date": None, "dim_user_segments": None,
+    "dim_customers_scd2": "is_current", "customer_profiles_snapshot": "valid_to IS NULL",
+}
+
 
 def refresh(spark: SparkSession, base: str, out: str, as_of: dt.date = DEFAULT_AS_OF,
-            run_ts: dt.datetime | None = None) -> dict[str, str]:
+            run_ts: dt.datetime | None = None, published_before: dt.datetime | None = None,
+            snapshot: DataFrame | None = None) -> dict[str, str]:
     """Rebuild the warehouse under ``out`` (a new folder: nothing is overwritten) and
-    return the path of every table written."""
+    return the path of every table written.
+
+    Messages published at ``published_before`` or later are left for another run.  Customer
+    profiles are merged into ``snapshot``, which itself stays as it is.
+    """
     run_ts = run_ts or HJ.midnight(as_of)
-    raw = RawLayer(spark, base)
+    raw = RawLayer(spark, base, published_before)
     paths: dict[str, str] = {}
 
     def save(name: str, df: DataFrame) -> DataFrame:
@@ -63,19 +79,49 @@ def refresh(spark: SparkSession, base: str, out: str, as_of: dt.date = DEFAULT_A
     profiles = M.stg_customer_profiles(segments, as_of)
     scd2 = save("dim_customers_scd2", H.dim_customers_scd2(profiles, run_ts, as_of=as_of))
 
-    # Snapshot: merge today's profiles into the last complete snapshot version.
-    store = SnapshotStore(spark, f"{out}/snapshots/customer_profiles_snapshot")
-    store.write(H.snapshot_merge(store.latest(), profiles, run_ts))
-    paths["customer_profiles_snapshot"] = store.path(store.versions()[-1])
-
-    # Data tests over the tables just built.
-    report = HJ.warehouse_tests(raw.tickets, raw.transactions, clicks, txns, profiles, fact, scd2,
-                                store.latest())
-    report.coalesce(1).write.parquet(f"{out}/tests/quality_report")
+    # Data tests over the tables just built; failures are recorded and stop nothing.
     paths["quality_report"] = f"{out}/tests/quality_report"
+    HJ.warehouse_tests(raw.tickets, raw.transactions, clicks, txns, profiles, fact, scd2) \
+        .coalesce(1).write.parquet(paths["quality_report"])
+
+    # Then the snapshot, and its own tests.
+    path = paths["customer_profiles_snapshot"] = f"{out}/snapshots/customer_profiles_snapshot"
+    H.snapshot_merge(snapshot, profiles, run_ts).write.parquet(path)
+    HJ.snapshot_tests(spark.read.parquet(path)).coalesce(1).write.mode("append").parquet(paths["quality_report"])
     return paths
 
 
+def nightly(spark: SparkSession, base: str, warehouse: WarehouseStore, run_date: dt.date) -> str:
+    """Refresh a lasting warehouse with what was published before ``run_date``, and return the
+    name of the run.
+
+    The snapshot goes on from the newest run of an earlier day, so repeating a run leaves the
+    same tables behind.
+    """
+    staged, earlier = warehouse.new_folder(), warehouse.newest(before=run_date)
+    snapshot = warehouse.table("customer_profiles_snapshot", earlier) if earlier else None
+    midnight = HJ.midnight(run_date)
+    return warehouse.publish(staged, run_date, refresh(
+        spark, base, staged, run_date, midnight, published_before=midnight, snapshot=snapshot))
+
+
+def two_nights(spark: SparkSession, base: str,
+               days: tuple[dt.date, ...] = (dt.date(2024, 12, 30), dt.date(2024, 12, 31))) -> DataFrame:
+    """Refresh one warehouse on consecutive nights; report each run's tables, their rows and, where
+    a table keeps history, the current ones."""
+    warehouse = WarehouseStore(spark, run_dir(spark, "nightly"))
+    found = None
+    for day in days:
+        run = nightly(spark, base, warehouse, day)
+        for name, current in REPORTED.items():
+            counted = warehouse.table(name, run).agg(
+                F.count(F.lit(1)).alias("row_count"),
+                (F.count(F.when(F.expr(current), 1)) if current else F.lit(None).cast("bigint")).alias("current_rows")) \
+                .select(F.lit(day).alias("run_date"), F.lit(name).alias("table_name"), "row_count", "current_rows")
+            found = counted if found is None else found.unionByName(counted)
+    return found
+
+
 def full_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Run the refresh into a fresh folder; report each table written and its rows."""
     paths = refresh(spark, base, run_dir(spark, "warehouse"))
@@ -85,5 +131,3 @@ def full_refresh(spark: SparkSession, base: str) -> DataFrame:
             .select(F.lit(name).alias("table_name"), F.lit(path).alias("path"), "rows")
         out = counted if out is None else out.unionByName(counted)
     return out
-
-

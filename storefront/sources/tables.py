@@ -7,9 +7,11 @@ the scan of whatever a job actually uses.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storefront import schemas as S
 from storefront.session import ensure_utc
@@ -50,16 +52,22 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 @dataclass
 class RawLayer:
-    """Lazy handles on the raw layer under one base folder."""
+    """Lazy handles on the raw layer under one base folder.  With ``published_before``, rows of
+    the message streams that were published at that time or later aren't seen."""
 
     spark: SparkSession
     base: str
+    published_before: dt.datetime | None = None
 
     def __post_init__(self) -> None:
         ensure_utc(self.spark)
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.base, name)
+        found = read_table(self.spark, self.base, name)
+        if self.published_before is None or "publish_time" not in found.columns:
+            return found
+        end = F.lit(self.published_before.isoformat(sep=" ")).cast("timestamp")
+        return found.where(F.col("publish_time") < end)
 
     @property
     def clickstream(self) -> DataFrame:

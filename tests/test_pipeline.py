@@ -1,11 +1,18 @@
 """The full batch refresh writes every table and its data tests."""
 
+import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from storefront.operators import history as H
+from storefront.plans import history_jobs as HJ
 from storefront.plans import pipeline
 from storefront.plans import warehouse as W
+from storefront.sources.tables import RawLayer
+from storefront.sources.warehouse_store import WarehouseStore
+from tests import fixtures
 from tests.compare import diff, rows_of_spark
 
 
@@ -29,3 +36,76 @@ def test_command_line_runs_a_job(spark, sf0001, capsys):
     out = tempfile.mkdtemp(prefix="cli-") + "/daily"
     main(["run", "warehouse.daily_summary", sf0001, "--out", out])
     assert spark.read.parquet(out).count() == W.daily_summary(spark, sf0001).count()
+
+
+FIRST, SECOND = dt.date(2024, 1, 16), dt.date(2024, 3, 20)
+
+
+def _two_deliveries(spark):
+    """Made-up events of a first and a later day; the later ones are published after ``FIRST``."""
+    base = tempfile.mkdtemp(prefix="nights-")
+    later = dt.datetime(2024, 3, 18, 9)
+
+    def late(row):
+        return row[0], row[1] + "b", later, *row[3:]
+
+    clicks = [fixtures.click(1, "e1", "u1", "s1", "page_view", "US", "toys"), fixtures.click(2, "e2", "u2", "s2", "page_view", "CA")]
+    txns = [fixtures.txn(3, "t1", "u1", 50.0, "completed", "US")]
+    clicks.append(late(fixtures.click(4, "e3", "u3", "s3", "page_view", "US", ts=later)))
+    txns += [late(fixtures.txn(i, f"t{i}", "u2", 300.0, "completed", "CA", ts=later)) for i in (5, 6, 7)]
+    return fixtures.write_raw(spark, base, clicks, txns)
+
+
+def _catalog(spark, base, sf0001):
+    spark.read.parquet(f"{sf0001}/product_catalog.parquet").write.parquet(f"{base}/product_catalog.parquet")
+    return base
+
+
+def _content(warehouse):
+    return {name: sorted(map(repr, rows_of_spark(warehouse.table(name)))) for name in [*pipeline.REPORTED, "quality_report"]}
+
+
+def test_nights_build_history_and_repeating_one_changes_nothing(spark, sf0001, monkeypatch):
+    base = _catalog(spark, _two_deliveries(spark), sf0001)
+    warehouse = WarehouseStore(spark, tempfile.mkdtemp(prefix="warehouse-") + "/w")
+    with pytest.raises(LookupError):
+        warehouse.table("fct_events")
+    first = pipeline.nightly(spark, base, warehouse, FIRST)
+    reader = warehouse.table("fct_events")
+    assert reader.count() == 3
+    pipeline.nightly(spark, base, warehouse, SECOND)
+    assert reader.count() == 3 and warehouse.table("fct_events").count() == 7
+
+    profiles = [W.profiles_from_fact(warehouse.table("fct_events", run), day)
+                for run, day in ((first, FIRST), (warehouse.newest(), SECOND))]
+    want = H.snapshot_merge(H.snapshot_merge(None, profiles[0], HJ.midnight(FIRST)), profiles[1], HJ.midnight(SECOND))
+    snapshot = warehouse.table("customer_profiles_snapshot")
+    assert diff(rows_of_spark(snapshot), rows_of_spark(want)) == []
+    versions = {r["customer_id"]: r["count"] for r in snapshot.groupBy("customer_id").count().collect()}
+    assert versions == {"u1": 2, "u2": 2, "u3": 1}
+
+    before = _content(warehouse)
+    pipeline.nightly(spark, base, warehouse, SECOND)
+    assert _content(warehouse) == before
+
+    # A run that is stopped leaves the tables of the one before.
+    monkeypatch.setattr(HJ, "snapshot_tests", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        pipeline.nightly(spark, base, warehouse, dt.date(2024, 3, 21))
+    assert _content(warehouse) == before
+
+
+def test_quality_report_counts_planted_faults(spark, sf0001):
+    """Rows damaged for the test: a missing user and session, a repeated event, a negative amount."""
+    base = tempfile.mkdtemp(prefix="faults-")
+    clicks = [fixtures.click(1, "e1", None, "s1", "page_view", "US"), fixtures.click(2, "e2", "u1", None, "page_view", "US"),
+              fixtures.click(3, "e3", "u1", "s1", "page_view", "US"), fixtures.click(4, "e3", "u1", "s1", "page_view", "US")]
+    txns = [fixtures.txn(5, "t1", "u1", -5.0, "completed", "US"), fixtures.txn(6, "t2", "u1", None, "completed", "US")]
+    base = _catalog(spark, fixtures.write_raw(spark, base, clicks, txns), sf0001)
+    report = {(r["table_name"], r["check_name"], r["column_name"]): r["failures"]
+              for r in HJ.full_quality_report(spark, base).collect()}
+    want = {("stg_clickstream", "not_null", "user_id"): 1, ("stg_clickstream", "not_null", "session_id"): 1,
+            ("stg_clickstream", "unique", "event_id"): 1, ("stg_transactions", "not_null", "amount"): 1,
+            ("fct_events", "revenue_non_negative", "revenue"): 1, ("fct_events", "not_null", "revenue"): 1}
+    assert {k: v for k, v in report.items() if v and k in want} == want
+    assert RawLayer(spark, base, dt.datetime(2024, 1, 15)).clickstream.count() == 0
