@@ -10,6 +10,7 @@ from storefront.operators import analytics as A
 from storefront.operators import orders as O
 from storefront.operators import quality as Q
 from storefront.operators.marts import DEFAULT_AS_OF
+from storefront.operators.propensity import purchase_propensity
 from storefront.plans import warehouse as W
 from storefront.sources.tables import RawLayer
 
@@ -203,3 +204,7 @@ def stock_cover(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF,
 
 def purchase_gaps(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     return O.purchase_gap_distribution(W.event_fact(spark, base), W.user_purchases(spark, base, as_of))
+
+
+def propensity(spark: SparkSession, base: str, cutoff: dt.date = dt.date(2024, 12, 1)) -> DataFrame:
+    return purchase_propensity(W.event_fact(spark, base), cutoff)
