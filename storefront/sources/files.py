@@ -8,8 +8,9 @@ reads scale with the number of files; writers produce one file per partition.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
@@ -34,6 +35,33 @@ def read_json_records(spark: SparkSession, path: str, schema: StructType,
         .option("timestampFormat", TIMESTAMP_FORMAT).json(path)
 
 
+def write_json_arrays(df: DataFrame, path: str) -> None:
+    """Write records as JSON arrays, one per file, with every record on a line of its own and
+    NULL fields as JSON null."""
+    def bracketed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_pydict({"value": ["["]})
+        comma = ""
+        for batch in batches:
+            lines = batch.column("value").to_pylist()
+            if lines:
+                yield pa.RecordBatch.from_pydict({"value": [comma + lines[0], *("," + line for line in lines[1:])]})
+                comma = ","
+        yield pa.RecordBatch.from_pydict({"value": ["]"]})
+
+    options = {"ignoreNullFields": "false", "timestampFormat": TIMESTAMP_FORMAT}
+    df.select(F.to_json(F.struct("*"), options).alias("value")).mapInArrow(bracketed, "value string").write.text(path)
+
+
+def read_json_arrays(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read JSON arrays whose records each have a line of their own.  Unlike a document that has
+    to be parsed as a whole, one large array is split over many tasks.  A line that is neither a
+    record nor a bracket is an error."""
+    line = F.regexp_replace(F.regexp_replace("value", r"\A[\s\[,]+", ""), r"[\s\],]+\z", "")
+    options = {"mode": "FAILFAST", "timestampFormat": TIMESTAMP_FORMAT}
+    return spark.read.text(path).select(line.alias("line")).where("line != ''") \
+        .select(F.from_json("line", schema, options).alias("record")).select("record.*")
+
+
 def read_csv_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV files with a header under a fixed schema; empty cells are NULL."""
     return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
