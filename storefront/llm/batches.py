@@ -13,9 +13,15 @@ from pyspark.sql.pandas.types import to_arrow_type
 # Rows handed on at once; a batch of very long texts then stays small enough.
 ROWS = 1000
 
-# What a Python worker has built, by key; workers serve many tasks.
+# What a Python worker has built, by key; workers serve many tasks, also of other operators.
 _BUILT: dict[Any, Any] = {}
 
+# Things built that a worker keeps; the oldest makes room for a new one.
+KEPT = 2
+
+# What an entry of a ``Memory`` takes besides its key and value, about.
+ENTRY_BYTES = 200
+
 
 def read_bytes(path: str) -> bytes:
     """A small file that is present where the driver runs, such as a vocabulary."""
@@ -26,10 +32,30 @@ def read_bytes(path: str) -> bytes:
 def once(key: Any, build: Callable[[], Any]) -> Any:
     """``build()``, kept for later tasks of the same Python worker."""
     if key not in _BUILT:
+        while len(_BUILT) >= KEPT:
+            del _BUILT[next(iter(_BUILT))]
         _BUILT[key] = build()
     return _BUILT[key]
 
 
+class Memory(dict):
+    """Results remembered by their input, both of texts or bytes; forgotten when they take more
+    than ``most`` bytes."""
+
+    def __init__(self, most: int) -> None:
+        super().__init__()
+        self.most = most
+        self.held = 0
+
+    def keep(self, key: str | bytes, value: bytes) -> bytes:
+        self.held += ENTRY_BYTES + len(key) + len(value)
+        if self.held > self.most:
+            self.clear()
+            self.held = 0
+        self[key] = value
+        return value
+
+
 def map_column(df: DataFrame, source: str, targets: str, worker: Callable[[], Callable[[Any], Any]],
                key: Any = None, keep: bool = False, together: bool = False) -> DataFrame:
     """Add the columns that ``targets`` declares (names and types, as in ``"size long"``): a

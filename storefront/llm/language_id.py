@@ -3,7 +3,8 @@
 Telling Spanish from German is easy and telling Spanish from Portuguese is not, so closely
 related languages get classifiers of their own.  Families are told apart by linear support
 vector machines, one for each pair of families, and so are the languages of each family;
-the class that wins most of its pairs is chosen.  Features are the relative frequencies of
+the class that wins most of its pairs is chosen.  All machines are fitted side by side, each
+pair in a task of its own.  Features are the relative frequencies of
 hashed letter sequences of one to three letters over the whole text.
 
 The machines are fitted on a sample of about ``SAMPLE_PER_LANGUAGE`` different labelled texts
@@ -19,8 +20,7 @@ from dataclasses import dataclass, field
 from itertools import combinations
 
 import numpy as np
-from pyspark.ml.classification import LinearSVC
-from pyspark.ml.functions import array_to_vector
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -105,14 +105,46 @@ def family_of(language: str) -> str:
     return next((f for f, members in FAMILIES.items() if language in members), language)
 
 
-def _ballot(rows: DataFrame, column: str, classes: list[str]) -> Ballot:
-    planes = []
-    for a, b in combinations(classes, 2):
-        pair = rows.where(F.col(column).isin(a, b)).withColumn(
-            "label", (F.col(column) == a).cast("double"))
-        fitted = LinearSVC(maxIter=30, regParam=1e-3, standardization=False).fit(pair)
-        planes.append([*fitted.coefficients.toArray(), fitted.intercept])
-    return Ballot(classes, np.array(planes).reshape(-1, FEATURES + 1))
+def separating_plane(x: np.ndarray, side: np.ndarray, weight: float = 1e-3, rounds: int = 200) -> np.ndarray:
+    """The linear support vector machine for rows of ``x`` on either side (1 or -1): coefficients,
+    then the intercept.  Squared hinge loss, minimised by accelerated gradient steps."""
+    x = np.hstack([x, np.ones((len(x), 1), dtype=x.dtype)])
+    kept = np.full(x.shape[1], weight, dtype=x.dtype)
+    kept[-1] = 0
+    # The steepest direction limits the length of a step.
+    steep = np.ones(x.shape[1], dtype=x.dtype)
+    for _ in range(10):
+        steep = x.T @ (x @ (steep / np.linalg.norm(steep)))
+    step = 1 / (2.2 * np.linalg.norm(steep) / len(x) + weight)
+    plane = ahead = np.zeros(x.shape[1], dtype=x.dtype)
+    for i in range(rounds):
+        short = np.maximum(0, 1 - side * (x @ ahead))
+        new = ahead - step * (kept * ahead - 2 * (x.T @ (side * short)) / len(x))
+        ahead = new + i / (i + 3) * (new - plane)
+        plane = new
+    return plane
+
+
+def _planes(rows: DataFrame, families: dict[str, list[str]]) -> dict[tuple[str, str, str], np.ndarray]:
+    """A plane for each pair of families, under ("", a, b), and of languages, under (family, a, b),
+    from rows of lang and features."""
+    pairs = [(lang, group, a, b, side) for group, classes in (("", list(families)), *families.items())
+             for a, b in combinations(classes, 2) for side, own in ((1, a), (-1, b))
+             for lang in (families[own] if group == "" else [own])]
+    if not pairs:
+        return {}
+
+    def plane(key: tuple, table: pa.Table) -> pa.Table:
+        held = b"".join(table.column("features").to_pylist())
+        x = np.frombuffer(held, dtype=np.float16).reshape(-1, FEATURES).astype(np.float32)
+        fitted = separating_plane(x, table.column("side").to_numpy().astype(np.float32))
+        return pa.table({**{n: [k.as_py()] for n, k in zip(("group", "a", "b"), key, strict=True)},
+                         "plane": [fitted.astype(np.float64).tobytes()]})
+
+    contests = rows.sparkSession.createDataFrame(pairs, "lang string, group string, a string, b string, side int")
+    fitted = rows.join(F.broadcast(contests), "lang").groupBy("group", "a", "b").applyInArrow(
+        plane, "group string, a string, b string, plane binary")
+    return {(r["group"], r["a"], r["b"]): np.frombuffer(r["plane"]) for r in fitted.collect()}
 
 
 def fit(labelled: DataFrame, text: str = "text", language: str = "lang") -> LanguageModel | None:
@@ -128,21 +160,20 @@ def fit(labelled: DataFrame, text: str = "text", language: str = "lang") -> Lang
                            for x in (lang, min(1.0, SAMPLE_PER_LANGUAGE / n))))
     chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003).distinct()
 
-    def worker() -> Callable[[str], list[float]]:
-        features = letter_features()
-        return lambda value: features(value).tolist()
+    def worker() -> Callable[[str], bytes]:
+        features = once("letters", letter_features)
+        return lambda value: features(value).astype(np.float16).tobytes()
 
-    sample = checkpointed(map_column(chosen, "text", "features array<double>", worker, key="letters as lists"))
+    sample = checkpointed(map_column(chosen, "text", "features binary", worker))
     families: dict[str, list[str]] = {}
     for lang in sorted(counts):
         families.setdefault(family_of(lang), []).append(lang)
-    family = F.create_map(*(F.lit(x) for f, langs in families.items() for lang in langs
-                            for x in (lang, f)))
-    # The sample is small whatever the input's size, and every step of fitting reads it.
-    rows = sample.coalesce(6).select("lang", family[F.col("lang")].alias("family"),
-                                     array_to_vector("features").alias("features"))
-    return LanguageModel(_ballot(rows, "family", list(families)),
-                         {f: _ballot(rows, "lang", langs) for f, langs in families.items()})
+    planes = _planes(sample, families)
+
+    def ballot(group: str, classes: list[str]) -> Ballot:
+        return Ballot(classes, np.array([planes[group, a, b] for a, b in combinations(classes, 2)]).reshape(-1, FEATURES + 1))
+
+    return LanguageModel(ballot("", list(families)), {f: ballot(f, langs) for f, langs in families.items()})
 
 
 def predict(df: DataFrame, model: LanguageModel | None, text: str = "text",

@@ -21,48 +21,42 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storefront.llm.batches import ROWS, once, read_bytes
+from storefront.llm.batches import ROWS, Memory, once, read_bytes
 from storefront.llm.words import WordSplitter, chunks_of
 
-# Ids that a task gathers before it packs them (64 MB).
+# Ids that a task gathers before it packs them (64 MB); a document counts as so many more.
 GATHERED_IDS = 16_000_000
+DOCUMENT_IDS = 64
 
-# Chunks and words that a Python worker remembers.
-MEMORY_ENTRIES = 1_000_000
+# Bytes of chunks, and as many of words, that a Python worker remembers.
+MEMORY_BYTES = 64 << 20
 
 PIECES = pa.schema([("key", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
                     ("ids", pa.binary()), ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()),
                     ("offset", pa.int64())])
 
 
-class ChunkEncoder(dict):
+class ChunkEncoder(Memory):
     """Chunk of text without spaces or line breaks to its ids, packed as little-endian
     unsigned 32-bit integers."""
 
     def __init__(self, vocabulary: bytes) -> None:
-        super().__init__()
+        super().__init__(MEMORY_BYTES)
         self.splitter = WordSplitter(vocabulary)
         self.tokenizer = self.splitter.tokenizer
         self.model = self.tokenizer.model
-        self.words: dict[str, bytes] = {}
+        self.words = Memory(MEMORY_BYTES)
 
     def __missing__(self, chunk: str) -> bytes:
         if self.splitter.special.search(chunk):
             packed = self.pack(self.tokenizer.encode(chunk, add_special_tokens=False).ids)
         else:
             packed = b"".join(map(self.word, self.splitter.spelt(chunk)))
-        if len(self) >= MEMORY_ENTRIES:
-            self.clear()
-        self[chunk] = packed
-        return packed
+        return self.keep(chunk, packed)
 
     def word(self, word: str) -> bytes:
         packed = self.words.get(word)
-        if packed is None:
-            if len(self.words) >= MEMORY_ENTRIES:
-                self.words.clear()
-            packed = self.words[word] = self.pack([t.id for t in self.model.tokenize(word)])
-        return packed
+        return packed or self.words.keep(word, self.pack([t.id for t in self.model.tokenize(word)]))
 
     @staticmethod
     def pack(ids: list[int]) -> bytes:
@@ -136,7 +130,7 @@ def _pack_rows(rows: Iterator[tuple[int, bytes]], window: int, first: int) -> It
             first += 1
         if full < total:
             rests.append((key, full, total - full, ids[4 * full:], total))
-            gathered += total - full
+            gathered += total - full + DOCUMENT_IDS
         if gathered >= GATHERED_IDS:
             yield from _place(rests, window, first)
             first += len(rests)

@@ -66,3 +66,13 @@ def test_empty_table_nulls_and_repeats(spark, vocabulary):
     assert packing.pack(df.limit(0), path).count() == 0
     rows = packing.pack(df, path).collect()
     assert sorted((r["doc_id"] or 0, r["length"]) for r in rows) == [(0, 1), (1, 3), (1, 3)]
+
+
+def test_memory_stays_within_its_bytes(monkeypatch, vocabulary):
+    monkeypatch.setattr(packing, "MEMORY_BYTES", 3000)
+    with open(vocabulary("word_bpe_49k.json"), "rb") as file:
+        encoder = packing.ChunkEncoder(file.read())
+    text = " ".join(f"chunk{i}" for i in range(500))
+    first = encoder.encode(text)
+    assert encoder.encode(text) == first
+    assert len(encoder) < 15 and len(encoder.words) < 15
