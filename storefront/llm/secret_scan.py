@@ -15,6 +15,7 @@ is null, get right results of their own.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import product
 
@@ -51,6 +52,10 @@ RULES = (
 # Alternatives of a stretch of literal text that are told apart before the stretch is ended.
 MOST_ALTERNATIVES = 64
 
+# Elements that are combined one by one, and the length of the parts that a text is cut into.
+BLOCK = 256
+PART = 1024
+
 
 def trigram_query(pattern: str) -> list[frozenset[str]]:
     """Clauses of trigrams in lower case; a match holds all trigrams of one of them.  An
@@ -126,19 +131,29 @@ def candidates(documents: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
             .where("count = size").groupBy("id").agg(F.collect_set("rule").alias("rules")))
 
 
-def _running(lengths: Column) -> Column:
-    """The sum of ``lengths`` before each element, summed by blocks to stay fast on long arrays."""
-    block = 256
-    count = F.ceil(F.size(lengths) / block).cast("int")
+def _bound(value: Column, function: Callable[[Column], Column]) -> Column:
+    """``function`` of a value that is computed once, however often the function uses it."""
+    return F.transform(F.array(value), function)[0]
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """All elements before each element, combined (0 before the first).  Goes by blocks, and so
+    stays fast on long arrays; the array must not be empty."""
+    count = F.ceil(F.size(values) / BLOCK).cast("int")
     zero = F.lit(0).cast("long")
-    sums = F.transform(F.sequence(F.lit(1), count), lambda b: F.aggregate(
-        F.slice(lengths, (b - 1) * block + 1, block), zero, lambda a, x: a + x))
-    return F.flatten(F.transform(F.sequence(F.lit(1), count), lambda b: F.aggregate(
-        F.slice(lengths, (b - 1) * block + 1, block),
-        F.struct(F.aggregate(F.slice(sums, F.lit(1), b - 1), zero, lambda a, x: a + x).alias("at"),
-                 F.array().cast("array<bigint>").alias("all")),
-        lambda a, x: F.struct((a["at"] + x).alias("at"), F.array_append(a["all"], a["at"]).alias("all")),
-        lambda a: a["all"])))
+
+    def block(number: Column) -> Column:
+        return F.slice(values, (number - 1) * BLOCK + 1, BLOCK)
+
+    def within(number: Column, before: Column) -> Column:
+        return F.aggregate(
+            block(number), F.struct(before.alias("at"), F.array().cast("array<bigint>").alias("all")),
+            lambda a, x: F.struct(combine(a["at"], x).alias("at"), F.array_append(a["all"], a["at"]).alias("all")),
+            lambda a: a["all"])
+
+    blocks = F.transform(F.sequence(F.lit(1), count), lambda b: F.aggregate(block(b), zero, combine))
+    return _bound(blocks, lambda whole: F.flatten(F.transform(
+        F.sequence(F.lit(1), count), lambda b: within(b, F.aggregate(F.slice(whole, F.lit(1), b - 1), zero, combine)))))
 
 
 def _spans(text: Column, rule: Rule, order: int) -> Column:
@@ -149,16 +164,25 @@ def _spans(text: Column, rule: Rule, order: int) -> Column:
     found = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
     measured = (F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group))
                 if rule.group else found)
-    between = F.slice(F.split(text, rule.pattern, -1), F.lit(1), F.size(found))
-    steps = F.zip_with(between, found, lambda a, b: (F.length(a) + F.length(b)).cast("long"))
-    spans = F.transform(
-        F.arrays_zip(_running(steps).alias("at"), between.alias("gap"), found.alias("match"),
-                     measured.alias("part")),
-        lambda x: F.struct((x["at"] + F.length(x["gap"])).alias("start"), F.lit(order).alias("order"),
-                           (x["at"] + F.length(x["gap"]) + F.length(x["match"])).alias("end"),
-                           F.lit(rule.kind).alias("kind"), F.length(x["part"]).alias("size")))
-    kept = F.transform(F.filter(spans, lambda x: x["size"] >= rule.least), lambda x: x.dropFields("size"))
-    return F.when(F.size(found) > 0, kept).otherwise(F.array().cast(SPANS))
+
+    def lengths(texts: Column) -> Column:
+        return F.transform(texts, lambda t: F.length(t).cast("long"))
+
+    def placed(m: Column) -> Column:
+        steps = F.zip_with(m["gap"], m["match"], lambda a, b: a + b)
+        spans = F.transform(
+            F.arrays_zip(_bound(steps, lambda s: _running(s, lambda a, x: a + x)).alias("at"), m["gap"].alias("gap"),
+                         m["match"].alias("match"), m["part"].alias("part")),
+            lambda x: F.struct((x["at"] + x["gap"]).alias("start"), F.lit(order).alias("order"),
+                               (x["at"] + x["gap"] + x["match"]).alias("end"),
+                               F.lit(rule.kind).alias("kind"), x["part"].alias("size")))
+        kept = F.transform(F.filter(spans, lambda x: x["size"] >= rule.least), lambda x: x.dropFields("size"))
+        return F.when(F.size(m["match"]) > 0, kept).otherwise(F.array().cast(SPANS))
+
+    # What follows the last match is cut off by its number.
+    between = lengths(F.split(text, rule.pattern, -1))
+    return _bound(F.struct(lengths(found).alias("match"), lengths(measured).alias("part"), between.alias("between")),
+                  lambda m: _bound(m.withField("gap", F.slice(m["between"], F.lit(1), F.size(m["match"]))), placed))
 
 
 SPANS = "array<struct<start:bigint,order:int,end:bigint,kind:string>>"
@@ -198,17 +222,31 @@ def mask_secrets(df: DataFrame, key: str = "doc_id", text: str = "text",
     """Put ``MASK`` in the place of every secret, overlapping ones together; a text without
     any, or null, stays as it is."""
     whole = F.col("row")[text]
-
-    def step(state: Column, span: Column) -> Column:
-        gap = F.substring(whole, (state["at"] + 1).cast("int"), (span["start"] - state["at"]).cast("int"))
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.when(span["start"] < state["at"], state["parts"])
-            .otherwise(F.concat(state["parts"], F.array(gap, F.lit(MASK)))).alias("parts"))
-
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts"))
-    masked = F.aggregate("spans", start, step, lambda s: F.concat(
-        F.array_join(s["parts"], ""), F.substring(whole, (s["at"] + 1).cast("int"), F.length(whole))))
+    most = F.lit(2**31 - 1)
+
+    def between(parts: Column, start: Column, end: Column) -> Column:
+        """The text from ``start`` to before ``end``, out of parts of equal length."""
+        first, last = ((x / PART).cast("int") for x in (start, end))
+        head, tail = ((x % PART).cast("int") for x in (start, end))
+
+        def part(number: Column) -> Column:
+            # A text that ends with a whole part has none after it.
+            return F.coalesce(F.get(parts, number), F.lit(""))
+
+        return F.when(first == last, F.substring(part(first), head + 1, tail - head)).otherwise(F.concat(
+            F.substring(part(first), head + 1, most), F.array_join(F.slice(parts, first + 2, last - first - 1), ""),
+            F.substring(part(last), F.lit(1), tail)))
+
+    def masked_parts(parts: Column) -> Column:
+        # How far the spans before each one reach; a span that begins within them joins them.
+        ends = F.concat(F.transform("spans", lambda s: s["end"]), F.array(F.lit(0).cast("long")))
+        starts = F.concat(F.transform("spans", lambda s: s["start"]), F.array(F.length(whole).cast("long")))
+        reached = _bound(ends, lambda e: _running(e, lambda a, x: F.greatest(a, x)))
+        return F.array_join(F.transform(F.filter(F.arrays_zip(reached.alias("end"), starts.alias("start")),
+                                                 lambda x: x["start"] >= x["end"]),
+                                        lambda x: between(parts, x["end"], x["start"])), MASK)
+
+    masked = _bound(F.regexp_extract_all(whole, F.lit(f"(?s).{{1,{PART}}}"), F.lit(0)), masked_parts)
     return _scanned(df, key, text, rules).select(*(
         F.when(F.size("spans") > 0, masked).otherwise(whole).alias(c) if c == text else F.col("row")[c].alias(c)
         for c in df.columns))
