@@ -6,6 +6,7 @@ table (one scan), and the uniqueness tests as one grouped count each.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -59,6 +60,16 @@ def check_relationships(child: DataFrame, column: str, parent: DataFrame, key: s
     return per_key.join(parents, on=column, how="left_anti")
 
 
+def failing_events(stg_clicks: DataFrame, run_date: dt.date) -> DataFrame:
+    """Entries for the list of quarantined events: each event with a delivery that lacks its user,
+    session or time.  The reason is the first of these that any delivery lacks."""
+    lacking = [("missing_user_id", "user_id"), ("missing_session_id", "session_id"),
+               ("missing_event_timestamp", "event_timestamp")]
+    reason = F.coalesce(*(F.when(F.max(F.col(c).isNull()), F.lit(name)) for name, c in lacking))
+    return stg_clicks.where("event_id IS NOT NULL").groupBy("event_id").agg(reason.alias("reason")) \
+        .where("reason IS NOT NULL").withColumn("quarantined_date", F.lit(str(run_date)).cast("date"))
+
+
 def row_condition_counts(table_name: str, df: DataFrame,
                          checks: Sequence[tuple[str, str, Column]]) -> DataFrame:
     """One report row per (check, column, failing-row condition), all counted in a

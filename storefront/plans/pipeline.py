@@ -20,6 +20,7 @@ from storefront.operators import conform, staging
 from storefront.operators import history as H
 from storefront.operators import marts as M
 from storefront.operators.marts import DEFAULT_AS_OF
+from storefront.operators.quality import failing_events
 from storefront.plans import file_jobs
 from storefront.plans import history_jobs as HJ
 from storefront.plans import warehouse as W
@@ -38,12 +39,13 @@ REPORTED = {
 
 def refresh(spark: SparkSession, base: str, out: str, as_of: dt.date = DEFAULT_AS_OF,
             run_ts: dt.datetime | None = None, published_before: dt.datetime | None = None,
-            snapshot: DataFrame | None = None) -> dict[str, str]:
+            snapshot: DataFrame | None = None, bad_events: DataFrame | None = None) -> dict[str, str]:
     """Rebuild the warehouse under ``out`` (a new folder: nothing is overwritten) and
     return the path of every table written.
 
     Messages published at ``published_before`` or later are left for another run.  Customer
-    profiles are merged into ``snapshot``, which itself stays as it is.
+    profiles are merged into ``snapshot``, which itself stays as it is.  ``bad_events`` takes the
+    place of the raw layer's list of quarantined events.
     """
     run_ts = run_ts or HJ.midnight(as_of)
     raw = RawLayer(spark, base, published_before)
@@ -57,7 +59,7 @@ def refresh(spark: SparkSession, base: str, out: str, as_of: dt.date = DEFAULT_A
     flat = files.flatten_records(raw.catalog)
     files.write_csv(flat, f"{out}/seeds/product_catalog")
     seed = files.load_seed(spark, f"{out}/seeds/product_catalog", file_jobs.CATALOG_SEED_TYPES)
-    for name, df in (("product_catalog", seed), ("quarantined_events", raw.bad_events),
+    for name, df in (("product_catalog", seed), ("quarantined_events", bad_events or raw.bad_events),
                      ("quarantined_sessions", raw.bad_sessions)):
         df.write.parquet(f"{out}/raw/{name}")
         paths[name] = f"{out}/raw/{name}"
@@ -122,6 +124,27 @@ def two_nights(spark: SparkSession, base: str,
     return found
 
 
+def quarantine_failing(spark: SparkSession, base: str, out: str, run_date: dt.date = DEFAULT_AS_OF,
+                       bad_events: DataFrame | None = None) -> DataFrame:
+    """Quarantine the clickstream events that fail the not-null tests, and rebuild the warehouse
+    with the longer list under ``out``, data tests included.  Returns the new entries.
+
+    The raw layer's own list stays as it is; ``bad_events`` takes its place, for instance the list
+    that an earlier run wrote.
+    """
+    raw = RawLayer(spark, base)
+    old = bad_events or raw.bad_events
+    path = f"{out}/new_entries"
+    failing_events(staging.stg_clickstream(raw.clickstream, old, raw.bad_sessions), run_date).write.parquet(path)
+    new = spark.read.parquet(path)
+    refresh(spark, base, out, bad_events=old.unionByName(new))
+    return new
+
+
+def quarantined_failures(spark: SparkSession, base: str) -> DataFrame:
+    return quarantine_failing(spark, base, run_dir(spark, "quarantine"))
+
+
 def full_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Run the refresh into a fresh folder; report each table written and its rows."""
     paths = refresh(spark, base, run_dir(spark, "warehouse"))

@@ -6,9 +6,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storefront.operators import accounts
 from storefront.operators import analytics as A
 from storefront.operators import orders as O
 from storefront.operators import quality as Q
+from storefront.operators.forecast import demand_forecast
 from storefront.operators.marts import DEFAULT_AS_OF
 from storefront.operators.propensity import purchase_propensity
 from storefront.plans import warehouse as W
@@ -208,3 +210,12 @@ def purchase_gaps(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF
 
 def propensity(spark: SparkSession, base: str, cutoff: dt.date = dt.date(2024, 12, 1)) -> DataFrame:
     return purchase_propensity(W.event_fact(spark, base), cutoff)
+
+
+def linked_accounts(spark: SparkSession, base: str) -> DataFrame:
+    return accounts.linked_accounts(RawLayer(spark, base).transactions)
+
+
+def demand(spark: SparkSession, base: str, cutoff: dt.date = dt.date(2024, 12, 1), days: int = 28) -> DataFrame:
+    columns = ("transaction_id", "timestamp", "publish_time", "message_id", "status", "items")
+    return demand_forecast(W.staged_transactions(spark, base).select(*columns), RawLayer(spark, base).catalog, cutoff, days)

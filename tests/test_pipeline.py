@@ -109,3 +109,24 @@ def test_quality_report_counts_planted_faults(spark, sf0001):
             ("fct_events", "revenue_non_negative", "revenue"): 1, ("fct_events", "not_null", "revenue"): 1}
     assert {k: v for k, v in report.items() if v and k in want} == want
     assert RawLayer(spark, base, dt.datetime(2024, 1, 15)).clickstream.count() == 0
+
+
+def test_failing_events_are_quarantined_once(spark, sf0001):
+    """Events that lack a user, a session or a time, made up for the test."""
+    clicks = [fixtures.click(1, "e1", None, "s1", "page_view", "US"), fixtures.click(2, "e1", "u1", None, "page_view", "US"),
+              fixtures.click(3, "e2", "u1", "s1", "page_view", "US"), fixtures.click(4, "e3", "u1", "s1", "page_view", "US", ts=None),
+              fixtures.click(5, None, None, "s1", "page_view", "US"), fixtures.click(6, "e4", "u1", None, "page_view", "US"),
+              fixtures.click(7, "old", None, "s1", "page_view", "US"), fixtures.click(8, "e5", "", "s1", "page_view", "US")]
+    base = fixtures.write_raw(spark, tempfile.mkdtemp(prefix="failing-"), clicks, [], bad_events=["old"])
+    _catalog(spark, base, sf0001)
+    out = tempfile.mkdtemp(prefix="failing-") + "/w"
+    new = pipeline.quarantine_failing(spark, base, out, dt.date(2025, 1, 1))
+    day = dt.date(2025, 1, 1)
+    assert sorted(map(tuple, new.collect())) == [
+        ("e1", "missing_user_id", day), ("e3", "missing_event_timestamp", day), ("e4", "missing_session_id", day)]
+    tests = {r["column_name"]: r["failures"] for r in spark.read.parquet(f"{out}/tests/quality_report").where(
+        "table_name = 'stg_clickstream' AND check_name = 'not_null'").collect()}
+    # What is left lacks its event id too.
+    assert tests == {"event_id": 1, "user_id": 1, "session_id": 0, "event_timestamp": 0}
+    again = pipeline.quarantine_failing(spark, base, out + "2", bad_events=spark.read.parquet(f"{out}/raw/quarantined_events"))
+    assert again.count() == 0 and spark.read.parquet(f"{out}2/raw/quarantined_events").count() == 4
