@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,13 +31,15 @@ class WarehouseStore:
         """A folder for a run that isn't published yet."""
         return f"{self.root}/_staging/{uuid.uuid4().hex}"
 
-    def publish(self, staged: str, run_date: dt.date, tables: dict[str, str]) -> str:
-        """Make the run in ``staged`` that of ``run_date``; ``tables`` gives the path of each table.
-        Returns the run's name."""
-        self.files.write_text(f"{staged}/tables.json", json.dumps(
-            {name: path.removeprefix(f"{staged}/") for name, path in tables.items()}))
+    def publish(self, staged: str, run_date: dt.date, tables: dict[str, str | list[str]],
+                notes: dict | None = None) -> str:
+        """Make the run in ``staged`` that of ``run_date``.  ``tables`` gives the path of each table, or
+        the paths of its parts, which may lie in earlier runs.  Returns the run's name."""
         repeated = len([r for r in self.runs() if r.startswith(f"run-{run_date}")])
         name = f"run-{run_date}-{repeated:06d}"
+        placed = {table: [p.replace(staged, f"{self.root}/{name}", 1).removeprefix(f"{self.root}/")
+                          for p in ([paths] if isinstance(paths, str) else paths)] for table, paths in tables.items()}
+        self.files.write_text(f"{staged}/run.json", json.dumps({"tables": placed, "notes": notes or {}}))
         if not self.files.publish(staged, f"{self.root}/{name}"):
             raise RuntimeError(f"{self.root}: another run of {run_date} ended in the meantime")
         return name
@@ -49,10 +52,20 @@ class WarehouseStore:
         found = [r for r in self.runs() if before is None or r < f"run-{before}"]
         return found[-1] if found else None
 
-    def table(self, name: str, run: str | None = None) -> DataFrame:
-        """A table as of ``run``, or of the newest one."""
+    def _described(self, run: str | None) -> dict:
         run = run or self.newest()
         if run is None:
             raise LookupError(f"{self.root}: no run has been published yet")
-        tables = json.loads(self.files.read_text(f"{self.root}/{run}/tables.json"))
-        return self.spark.read.parquet(f"{self.root}/{run}/{tables[name]}")
+        return json.loads(self.files.read_text(f"{self.root}/{run}/run.json"))
+
+    def notes(self, run: str | None = None) -> dict:
+        """What the run, or the newest one, noted for later ones."""
+        return self._described(run)["notes"]
+
+    def paths(self, run: str | None = None) -> dict[str, list[str]]:
+        """The paths of each table's parts."""
+        return {name: [f"{self.root}/{p}" for p in parts] for name, parts in self._described(run)["tables"].items()}
+
+    def table(self, name: str, run: str | None = None) -> DataFrame:
+        """A table as of ``run``, or of the newest one."""
+        return reduce(DataFrame.unionByName, map(self.spark.read.parquet, self.paths(run)[name]))
