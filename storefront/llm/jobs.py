@@ -109,7 +109,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     documents = _documents(spark, folder)
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
-    model = quality.fit(documents, documents.join(labels.where(~held_out), "doc_id"))
+    model = quality.fit(documents, labels.where(~held_out))
     return quality.predict(documents.withColumn("held_out", held_out), model).select(
         "doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 

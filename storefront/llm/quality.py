@@ -201,19 +201,23 @@ class QualityModel:
         return np.concatenate([mean, near / max(len(words) - 1, 1)])
 
 
-def fit(texts: DataFrame, labelled: DataFrame, text: str = "text", label: str = "quality") -> QualityModel:
-    """Learn word vectors from ``texts``, and scores from the rows of ``labelled`` whose label is
-    0 or 1."""
+def fit(texts: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
+        label: str = "quality") -> QualityModel:
+    """Learn word vectors from all ``texts``, and scores from those that ``labels`` (key and label)
+    marks with 0 or 1."""
     model = QualityModel(word_vectors(texts, text), None, 0.5)
-    rows = labelled.where(F.col(label).isin(0, 1)).select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
+    marks = labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"))
+    rows = texts.select(F.col(key).alias("key"), F.xxhash64(F.coalesce(text, F.lit(""))).alias("hash")).join(marks, "key")
     # Copies count once: a hash draws all of them or none.
     ones, count, different = rows.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count("*"),
-                                      F.count_distinct(F.xxhash64("text", "label"))).first()
+                                      F.count_distinct("hash", "label")).first()
     model.share = (ones + 1) / (count + 2)
     if ones in (0, count):
         return model
-    chosen = rows.where(F.pmod(F.xxhash64("text", "label"), F.lit(1_000_003))
-                        < 1_000_003 * min(1.0, SAMPLE_ROWS / different)).distinct()
+    # Texts are never shuffled: the keys of the sample, few as they are, go to them.
+    drawn = (rows.where(F.pmod(F.xxhash64("hash", "label"), F.lit(1_000_003)) < 1_000_003 * min(1.0, SAMPLE_ROWS / different))
+             .groupBy("hash", "label").agg(F.min("key").alias("key")).select("key", "label"))
+    chosen = texts.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(drawn), "key").drop("key")
     pooled = _map_pooled(chosen, model, "pooled binary", lambda x: x.tobytes())
     sample = sorted((r["pooled"], r["label"]) for r in pooled.collect())
     if len({label for _, label in sample}) == 2:

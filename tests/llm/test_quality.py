@@ -50,11 +50,11 @@ def test_word_vectors_equal_a_plain_sum(spark):
 
 def test_odd_texts_and_missing_labels(spark, documents, odd_texts):
     texts = documents(*odd_texts).withColumnRenamed("n_chars", "score")
-    labelled = texts.selectExpr("text", "cast(null as int) quality")
-    for labels, want in ((labelled, 0.5), (labelled.limit(0), 0.5), (texts.selectExpr("text", "1 quality"), None)):
+    labelled = texts.selectExpr("doc_id", "cast(null as int) quality")
+    for labels, want in ((labelled, 0.5), (labelled.limit(0), 0.5), (texts.selectExpr("doc_id", "1 quality"), None)):
         scores = {r["score"] for r in quality.predict(texts, quality.fit(texts, labels)).collect()}
         assert scores == {want or (len(odd_texts) + 1) / (len(odd_texts) + 2)}
-    mixed = texts.selectExpr("text", "cast(doc_id % 2 as int) quality")
+    mixed = texts.selectExpr("doc_id", "cast(doc_id % 2 as int) quality")
     rows = quality.predict(texts, quality.fit(texts, mixed)).collect()
     assert all(0 <= r["score"] <= 1 for r in rows) and len(rows) == len(odd_texts)
     assert rows[-1]["score"] == rows[-2]["score"]
