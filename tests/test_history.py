@@ -133,3 +133,13 @@ def test_customer_history_equals_general_interval_operators(spark, sf0001):
     assert diff(rows_of_spark(got), rows_of_spark(general)) == []
     keys = [r.customer_key for r in hist.orderBy("customer_id", "effective_date").collect()]
     assert keys == list(range(1, len(keys) + 1))
+
+
+def test_segment_transitions_equal_a_plain_count(spark):
+    # Versions of three made-up customers; a missing segment is one of its own.
+    versions = {"c1": ["A", "B", "A", "B"], "c2": ["A", "B", None], "c3": ["B"]}
+    rows = [(c, i, s) for c, own in versions.items() for i, s in enumerate(own)]
+    got = H.segment_transitions(spark.createDataFrame(rows[::-1], "customer_id string, valid_from int, current_segment string"))
+    pairs = [(c, a, b) for c, own in versions.items() for a, b in zip(own, own[1:])]
+    want = {(a, b, sum(p[1:] == (a, b) for p in pairs), len({p[0] for p in pairs if p[1:] == (a, b)})) for _, a, b in pairs}
+    assert set(map(tuple, got.collect())) == want
