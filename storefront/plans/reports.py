@@ -13,6 +13,7 @@ from storefront.operators import quality as Q
 from storefront.operators.forecast import demand_forecast
 from storefront.operators.marts import DEFAULT_AS_OF
 from storefront.operators.propensity import purchase_propensity
+from storefront.operators.recommend import product_recommendations
 from storefront.plans import warehouse as W
 from storefront.sources.tables import RawLayer
 
@@ -219,3 +220,9 @@ def linked_accounts(spark: SparkSession, base: str) -> DataFrame:
 def demand(spark: SparkSession, base: str, cutoff: dt.date = dt.date(2024, 12, 1), days: int = 28) -> DataFrame:
     columns = ("transaction_id", "timestamp", "publish_time", "message_id", "status", "items")
     return demand_forecast(W.staged_transactions(spark, base).select(*columns), RawLayer(spark, base).catalog, cutoff, days)
+
+
+def recommendations(spark: SparkSession, base: str, cutoff: dt.datetime = dt.datetime(2024, 12, 1), k: int = 10) -> DataFrame:
+    columns = ("transaction_id", "timestamp", "publish_time", "message_id", "status", "items", "user_id")
+    return product_recommendations(W.event_fact(spark, base), W.staged_clicks(spark, base),
+                                   W.staged_transactions(spark, base).select(*columns), RawLayer(spark, base).catalog, cutoff, k)
