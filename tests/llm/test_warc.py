@@ -4,6 +4,7 @@ import base64
 import glob
 import gzip
 import hashlib
+import io
 
 import pytest
 
@@ -67,3 +68,47 @@ def test_empty_table_and_smallest_size(spark):
     folder = run_dir(spark, "archive")
     warc.records(pages.limit(0)).write.format("warc").mode("append").save(folder)
     assert spark.read.format("warc").load(folder).count() == 0
+
+
+# Records as other tools write them; their texts are made up for the test.
+FOREIGN = [
+    (b"WARC/1.0\r\nWARC-Type: warcinfo\r\nContent-Type: application/warc-fields\r\n", b"software: x\r\n"),
+    (b"WARC/1.0\r\nwarc-type:response\r\nWARC-Target-URI: http://a/\r\n b\r\nContent-Type: application/http; msgtype=response\r\n",
+     b"HTTP/1.1 200 OK\r\nX: WARC/1.0\r\n\r\nbody\r\n\r\nWARC/1.0\r\n"),
+    (b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Target-URI: file:\xff\r\nContent-Type: text/plain\r\n", b"a\r\n\r\nb"),
+    (b"WARC/1.0\r\nWARC-Type: response\r\nContent-Type: text/dns\r\n", b"dns\r\n\r\nx"),
+    (b"WARC/1.0\r\nWARC-Type: revisit\r\nContent-Type: application/http\r\n", b"HTTP/1.1 200 OK\r\n\r\n"),
+]
+
+
+def test_reads_archives_of_other_writers(spark):
+    warc.register(spark)
+    folder = run_dir(spark, "foreign").removeprefix("file:")
+    records = [head + b"Content-Length: %d\r\n\r\n" % len(block) + block + b"\r\n\r\n" for head, block in FOREIGN]
+    want = [("warcinfo", None, b"software: x\r\n"), ("response", "http://a/ b", b"body\r\n\r\nWARC/1.0\r\n"),
+            ("resource", "file:\ufffd", b"a\r\n\r\nb"), ("response", None, b"dns\r\n\r\nx"), ("revisit", None, None)]
+    spark.createDataFrame([("x",)], "x string").write.text(folder)
+    for name, data in (("plain.warc", b"".join(records)), ("members.warc.gz", b"".join(map(gzip.compress, records))),
+                       ("whole.warc.gz", gzip.compress(b"".join(records))), ("empty.warc", b""),
+                       ("sized.warc.gz", b"".join(map(warc.gzip_member, records))),
+                       ("mixed.warc.gz", warc.gzip_member(records[0]) + gzip.compress(b"".join(records[1:]))),
+                       ("written-lost.warc.gz", gzip.compress(records[0]))):
+        with open(f"{folder}/{name}", "wb") as file:
+            file.write(data)
+    read = spark.read.format("warc").load(f"{folder}/members.warc.gz").collect()
+    assert [(r["record_type"], r["target_uri"], r["payload"] and bytes(r["payload"])) for r in read] == want
+    found = [(r["record_type"], r["target_uri"], r["payload"] and bytes(r["payload"]))
+             for r in spark.read.format("warc").load(folder).collect()]
+    assert sorted(found, key=str) == sorted(want * 5, key=str)
+    assert spark.read.format("warc").load(folder).where("record_type = 'resource'").count() == 5
+
+
+def test_payloads_passed_over_are_not_unpacked():
+    record = {"record_type": "response", "record_id": "<urn:page:1>", "payload": bytes(range(256)) * 1000}
+    whole = warc.member(record)
+    # The second half of the first record is deliberately damaged.
+    damaged = whole[:len(whole) // 2] + b"\xff" * (len(whole) - len(whole) // 2)
+    found = [(h["warc-record-id"], block if i else None)
+             for i, (h, block) in enumerate(warc.stored_records(io.BytesIO(damaged + whole)))]
+    assert [i for i, _ in found] == ["<urn:page:1>"] * 2
+    assert found[1][1]().endswith(record["payload"]) and gzip.decompress(whole).count(b"WARC-Date") == 1
