@@ -34,6 +34,22 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 ASCII_SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+"
                        r"|\s+(?!\S)|\s+")
 
+# Letters and numbers that came after Unicode 16.  Vocabularies were published with older tables, by
+# which these are neither.
+NEWER = (
+    "\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd-\ua7f1"
+    "\uab6c-\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
+    "\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f"
+    "\U00012550-\U00012686\U00016ea0-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff"
+    "\U00018cd6-\U00018cda\U00018d09-\U000191d2\U0001b123-\U0001b128\U0001b168\U0001d6a6"
+    "\U0001df1f-\U0001df24\U0001df2b-\U0001dfff\U0001e6c0-\U0001e6e2\U0001e6e4-\U0001e6e5"
+    "\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4\U0001e6fe-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e"
+    "\U0002cea2-\U0002cead\U000323b0-\U0003fc3f")
+
+OLDER_SPLIT_PATTERN = (
+    rf"(?V1)'s|'t|'re|'ve|'m|'ll|'d| ?[\p{{L}}--[{NEWER}]]+| ?[\p{{N}}--[{NEWER}]]+"
+    rf"| ?[[^\s\p{{L}}\p{{N}}]||[{NEWER}]]+|\s+(?!\S)|\s+")
+
 # Encoded pre-tokens that a Python worker remembers, and the longest one it keeps.
 MEMORY_ENTRIES = 1_000_000
 MEMORY_BYTES = 48
@@ -51,7 +67,8 @@ def splitter(pattern: str) -> Callable[[str], list[str]]:
     if pattern != SPLIT_PATTERN:
         return split
     plain = re.compile(ASCII_SPLIT_PATTERN, re.ASCII).findall
-    return lambda text: plain(text) if text.isascii() else split(text)
+    newer, older = re.compile(f"[{NEWER}]").search, regex.compile(OLDER_SPLIT_PATTERN).findall
+    return lambda text: plain(text) if text.isascii() else older(text) if newer(text) else split(text)
 
 
 class PieceEncoder(dict):

@@ -209,8 +209,9 @@ def scan(files: DataFrame, path: str = "path", text: str = "text") -> DataFrame:
     own = map_column(files.drop("inherited_from"), text, "license string, similarity double",
                      lambda: matcher(frequencies, wordings))
     # Rows travel as structs, so that no column of theirs clashes with those made here.
-    own = own.select(F.struct("*").alias("row"), F.regexp_replace(path, r"/?[^/]*$", "").alias("dir"),
-                     F.element_at(F.split(path, "/"), -1).alias("name"))
+    # They are read three times below, but texts are compared once.
+    own = checkpointed(own.select(F.struct("*").alias("row"), F.regexp_replace(path, r"/?[^/]*$", "").alias("dir"),
+                                  F.element_at(F.split(path, "/"), -1).alias("name")))
 
     granted = (own.where(F.col("row.license").isNotNull() & F.col("name").rlike(LICENCE_FILE))
                .groupBy(F.col("dir").alias("above")).agg(F.min("row.license").alias("given")))

@@ -52,3 +52,13 @@ def test_empty_table_and_clashing_columns(spark, vocabulary):
     assert byte_bpe.encode(df.limit(0), path).count() == 0
     row = byte_bpe.encode(df, path).first()
     assert (row["data"], len(row["ids"])) == ("kept", 4)
+
+
+def test_letters_and_numbers_are_those_of_the_published_tokenizer():
+    every = "".join(chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000)
+    split = byte_bpe.splitter(byte_bpe.SPLIT_PATTERN)
+    for pattern, start in ((r"\p{L}", "a"), (r"\p{N}", "1")):
+        single = tiktoken.Encoding("single", pat_str=pattern, mergeable_ranks={bytes([i]): i for i in range(256)},
+                                   special_tokens={})
+        known = set(single.decode(single.encode_ordinary(every)))
+        assert {c for c in every if len(split(start + c)) == 1} == known
