@@ -34,6 +34,12 @@ def _instant(time: dt.datetime) -> Column:
     return F.lit(time.isoformat(sep=" ")).cast("timestamp")
 
 
+def _large(table: DataFrame) -> DataFrame:
+    """A side of a join that grows with users or products.  Estimates of what was parsed or counted fall
+    far short, so Spark would take it for small and gather it on the driver to send it to all tasks."""
+    return table.hint("merge")
+
+
 def bought_pairs(latest_txns: DataFrame) -> DataFrame:
     """Each (user_id, product_id) of completed orders once."""
     return transaction_items(completed(latest_txns), keep=("user_id",), one_row_per_delivery=True).where(
@@ -55,10 +61,10 @@ def related_pairs(clicks: DataFrame, latest_txns: DataFrame, bought: DataFrame)
     """(user_id, product_id, relation): the closest relation of users to products not yet bought."""
     seen = clicks.where("user_id IS NOT NULL AND product_id IS NOT NULL").select(
         "user_id", "product_id", F.when(F.col("event_type") == "add_to_cart", CARTED).otherwise(VIEWED).alias("relation"))
-    near = bought.join(companions(latest_txns), "product_id").select(
+    near = bought.join(_large(companions(latest_txns)), "product_id").select(
         "user_id", F.col("companion").alias("product_id"), F.lit(COMPANION).alias("relation"))
     return seen.unionByName(near).groupBy("user_id", "product_id").agg(F.min("relation").alias("relation")).join(
-        bought, ["user_id", "product_id"], "left_anti")
+        _large(bought), ["user_id", "product_id"], "left_anti")
 
 
 def relation_weights(related: DataFrame, later: DataFrame) -> dict[int, float]:
@@ -71,8 +77,8 @@ def relation_weights(related: DataFrame, later: DataFrame) -> dict[int, float]:
     total = later.count()
     users = later.groupBy("user_id").agg(F.count(F.lit(1)).alias("by_user"))
     products = later.groupBy("product_id").agg(F.count(F.lit(1)).alias("of_product"))
-    found = (related.join(users, "user_id").join(products, "product_id")
-             .join(later.withColumn("hit", F.lit(1)), ["user_id", "product_id"], "left")
+    found = (related.join(_large(users), "user_id").join(_large(products), "product_id")
+             .join(_large(later.withColumn("hit", F.lit(1))), ["user_id", "product_id"], "left")
              .groupBy("relation").agg(F.count("hit").alias("hits"),
                                       F.sum(F.col("by_user") * F.col("of_product") / F.lit(float(total or 1))).alias("expected")))
     return {r["relation"]: max(1.0, (r["hits"] + PRIOR) / (r["expected"] + PRIOR)) for r in found.collect()}
@@ -86,9 +92,9 @@ def best_products(users: DataFrame, bought: DataFrame, related: DataFrame, catal
     the k + n most popular, and only those and the related ones need to be compared.
     """
     popularity = catalog.select("product_id").where("product_id IS NOT NULL").distinct().join(
-        bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers")), "product_id", "left").select(
+        _large(bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))), "product_id", "left").select(
         "product_id", F.coalesce("buyers", F.lit(0)).alias("buyers"))
-    reach = users.join(bought.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")), "user_id", "left").select(
+    reach = users.join(_large(bought.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))), "user_id", "left").select(
         "user_id", (F.coalesce("n", F.lit(0)) + k).cast("int").alias("reach"))
     most = reach.agg(F.max("reach")).first()[0] or k
     order = [F.desc("buyers"), F.col("product_id")]
@@ -100,9 +106,9 @@ def best_products(users: DataFrame, bought: DataFrame, related: DataFrame, catal
     weight = F.coalesce(F.element_at(F.create_map(*(F.lit(x) for pair in weights.items() for x in pair)), F.col("relation")),
                         F.lit(1.0)) if weights else F.lit(1.0)
     ranked = Window.partitionBy("user_id").orderBy(F.desc("score"), F.desc("buyers"), "product_id")
-    return (general.unionByName(related.join(users, "user_id", "left_semi"))
+    return (general.unionByName(related.join(_large(users), "user_id", "left_semi"))
             .groupBy("user_id", "product_id").agg(F.min("relation").alias("relation"))
-            .join(bought, ["user_id", "product_id"], "left_anti").join(popularity, "product_id")
+            .join(_large(bought), ["user_id", "product_id"], "left_anti").join(_large(popularity), "product_id")
             .withColumn("score", (F.col("buyers") + 1) * weight)
             .withColumn("rank", F.row_number().over(ranked).cast("bigint")).where(F.col("rank") <= k)
             .select("user_id", "rank", "product_id"))
@@ -123,7 +129,7 @@ def product_recommendations(events: DataFrame, stg_clicks: DataFrame, stg_txns:
 
     bought, related = known(cutoff)
     earlier, related_earlier = known(cutoff - dt.timedelta(days=PERIOD))
-    weights = relation_weights(related_earlier, bought.join(earlier, ["user_id", "product_id"], "left_anti").checkpoint())
+    weights = relation_weights(related_earlier, bought.join(_large(earlier), ["user_id", "product_id"], "left_anti").checkpoint())
     users = events.where(F.col("user_id").isNotNull() & (F.col("event_timestamp") < _instant(cutoff))).select(
         "user_id").distinct().checkpoint()
     return best_products(users, bought, related, catalog, weights, k)
