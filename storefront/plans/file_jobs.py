@@ -45,13 +45,19 @@ RECORD_FILES = {
 }
 
 
+# Records of a compressed JSON file.
+RECORDS_PER_FILE = 100_000
+
+
 def export_record_files(spark: SparkSession, base: str, folder: str) -> None:
     """Write the payloads of all three raw tables as the record files of ``RECORD_FILES``."""
     raw = RawLayer(spark, base)
     for topic, (name, *_) in RECORD_FILES.items():
         payload = raw.table(TOPICS[topic].raw_table).select(*TOPICS[topic].payload.names)
-        write = files.write_csv if name.endswith(".csv") else files.write_json_arrays
-        write(payload, f"{folder}/{name}")
+        if name.endswith(".csv"):
+            files.write_csv(payload, f"{folder}/{name}")
+        else:
+            files.write_json_arrays(payload, f"{folder}/{name}", RECORDS_PER_FILE)
 
 
 def publish_record_files(spark: SparkSession, folder: str) -> DataFrame:

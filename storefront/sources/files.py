@@ -35,21 +35,33 @@ def read_json_records(spark: SparkSession, path: str, schema: StructType,
         .option("timestampFormat", TIMESTAMP_FORMAT).json(path)
 
 
-def write_json_arrays(df: DataFrame, path: str) -> None:
+def write_json_arrays(df: DataFrame, path: str, compressed_records: int | None = None) -> None:
     """Write records as JSON arrays, one per file, with every record on a line of its own and
-    NULL fields as JSON null."""
+    NULL fields as JSON null.
+
+    With ``compressed_records``, files are compressed with gzip and hold at most so many records
+    each: one task reads a compressed file, so many files keep many tasks busy.
+    """
     def bracketed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"value": ["["]})
-        comma = ""
+        records = 0
         for batch in batches:
-            lines = batch.column("value").to_pylist()
+            lines = []
+            for line in batch.column("value").to_pylist():
+                if records == compressed_records:
+                    lines += ["]", "["]
+                    records = 0
+                lines.append("," + line if records else line)
+                records += 1
             if lines:
-                yield pa.RecordBatch.from_pydict({"value": [comma + lines[0], *("," + line for line in lines[1:])]})
-                comma = ","
+                yield pa.RecordBatch.from_pydict({"value": lines})
         yield pa.RecordBatch.from_pydict({"value": ["]"]})
 
     options = {"ignoreNullFields": "false", "timestampFormat": TIMESTAMP_FORMAT}
-    df.select(F.to_json(F.struct("*"), options).alias("value")).mapInArrow(bracketed, "value string").write.text(path)
+    lines = df.select(F.to_json(F.struct("*"), options).alias("value")).mapInArrow(bracketed, "value string")
+    # A full array has two lines more than records, so the next file begins with the next array.
+    layout = {"compression": "gzip", "maxRecordsPerFile": compressed_records + 2} if compressed_records else {}
+    lines.write.options(**layout).text(path)
 
 
 def read_json_arrays(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

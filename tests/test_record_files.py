@@ -1,5 +1,6 @@
 """Record files: what is written comes back, as records and as published messages."""
 
+import gzip
 import json
 import os
 import tempfile
@@ -52,6 +53,25 @@ def test_one_large_array_is_read_by_many_tasks(spark, sf0001):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_compressed_files_hold_one_array_each(spark):
+    rows = spark.range(25).selectExpr("concat('evt_', id) AS event_id").coalesce(1)
+    for most, sizes in ((10, [5, 10, 10]), (25, [25])):
+        path = tempfile.mkdtemp(prefix="array-") + "/clicks.json"
+        files.write_json_arrays(rows, path, most)
+        found = [json.loads(gzip.open(f"{path}/{f}").read()) for f in os.listdir(path) if f.endswith(".gz")]
+        assert sorted(map(len, found)) == sizes
+        back = files.read_json_arrays(spark, path, rows.schema)
+        assert sorted(back.collect()) == sorted(rows.collect())
+
+
+def test_exported_arrays_are_compressed(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="export-")
+    file_jobs.export_record_files(spark, sf0001, folder)
+    for name in ("clickstream_events.json", "customer_support.json"):
+        parts = [f for f in os.listdir(f"{folder}/{name}") if f.startswith("part-")]
+        assert parts and all(f.endswith(".gz") for f in parts)
+
+
 def test_sources_without_records_and_broken_lines_are_errors(spark, sf0001):
     folder = tempfile.mkdtemp(prefix="empty-")
     file_jobs.export_record_files(spark, sf0001, folder)
