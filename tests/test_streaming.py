@@ -114,6 +114,21 @@ def test_dedupe_keeps_first_delivery_across_restarts(spark):
     assert {r[1] for r in got} == {"m4", "m2", "m5", "m3"}
 
 
+def test_emissions_of_one_batch_are_read_without_a_shuffle(spark):
+    work = tempfile.mkdtemp(prefix="dedupe-")
+    schema = raw_schema(CLICKSTREAM_PAYLOAD)
+    empty = dict.fromkeys(schema.names)
+    # Made-up deliveries: each event comes twice.
+    rows = [tuple((empty | {"message_id": f"m{i}", "event_id": f"e{i // 2}"}).values()) for i in range(10)]
+    os.makedirs(f"{work}/source")
+    spark.createDataFrame(rows, schema).write.parquet(f"{work}/rows")
+    _land(spark, [f"{work}/rows"], f"{work}/source")
+    dedupe.run_dedupe(spark, f"{work}/source", f"{work}/out", f"{work}/ck")
+    found = dedupe.read_deduped(spark, f"{work}/out")
+    assert "Exchange" not in found._jdf.queryExecution().toString()
+    assert sorted(r["message_id"] for r in found.collect()) == ["m0", "m2", "m4", "m6", "m8"]
+
+
 def test_live_summary_equals_batch_after_restart(spark, sf0001):
     work = tempfile.mkdtemp(prefix="live-")
     src_clicks, src_txns = f"{work}/clicks", f"{work}/txns"
