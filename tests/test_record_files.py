@@ -7,6 +7,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from storefront.operators import messages as M
 from storefront.plans import file_jobs
@@ -64,9 +65,12 @@ def test_compressed_files_hold_one_array_each(spark):
         assert sorted(back.collect()) == sorted(rows.collect())
 
 
-def test_exported_arrays_are_compressed(spark, sf0001):
-    folder = tempfile.mkdtemp(prefix="export-")
-    file_jobs.export_record_files(spark, sf0001, folder)
+def test_exported_arrays_are_compressed(spark):
+    base, folder = tempfile.mkdtemp(prefix="raw-"), tempfile.mkdtemp(prefix="export-")
+    for spec in TOPICS.values():
+        rows = spark.createDataFrame([(None,) * len(spec.payload)], StructType([StructField(f.name, f.dataType) for f in spec.payload]))
+        rows.write.parquet(f"{base}/{spec.raw_table}.parquet")
+    file_jobs.export_record_files(spark, base, folder)
     for name in ("clickstream_events.json", "customer_support.json"):
         parts = [f for f in os.listdir(f"{folder}/{name}") if f.startswith("part-")]
         assert parts and all(f.endswith(".gz") for f in parts)
