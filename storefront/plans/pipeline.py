@@ -6,6 +6,7 @@ warehouse, where each run replaces the tables of the one before and carries on i
 Order follows the dependency graph: seeds and raw tables, then the event fact,
 which is written once and read back by every mart that needs it (rather than
 re-derived six times), then the marts, the data tests and finally the snapshot.
+Tables that don't need each other are written at the same time.
 Each mart is written with its layout (partition folders, clustered files).
 """
 
@@ -24,7 +25,7 @@ from storefront.operators.quality import failing_events
 from storefront.plans import file_jobs
 from storefront.plans import history_jobs as HJ
 from storefront.plans import warehouse as W
-from storefront.session import run_dir
+from storefront.session import run_dir, side_by_side
 from storefront.sources import files
 from storefront.sources.tables import RawLayer
 from storefront.sources.warehouse_store import WarehouseStore
@@ -55,31 +56,38 @@ def refresh(spark: SparkSession, base: str, out: str, as_of: dt.date = DEFAULT_A
         paths[name] = f"{out}/marts/{name}"
         return W.publish(df, name, f"{out}/marts")
 
-    # Seeds: the flat catalog file, loaded back with pinned types, and the block lists.
-    flat = files.flatten_records(raw.catalog)
-    files.write_csv(flat, f"{out}/seeds/product_catalog")
-    seed = files.load_seed(spark, f"{out}/seeds/product_catalog", file_jobs.CATALOG_SEED_TYPES)
-    for name, df in (("product_catalog", seed), ("quarantined_events", bad_events or raw.bad_events),
-                     ("quarantined_sessions", raw.bad_sessions)):
-        df.write.parquet(f"{out}/raw/{name}")
+    def load_catalog() -> None:
+        """The flat catalog file, loaded back with pinned types."""
+        files.write_csv(files.flatten_records(raw.catalog), f"{out}/seeds/product_catalog")
+        files.load_seed(spark, f"{out}/seeds/product_catalog", file_jobs.CATALOG_SEED_TYPES) \
+            .write.parquet(paths["product_catalog"])
+
+    # Seeds: the catalog and the block lists.
+    for name in ("product_catalog", "quarantined_events", "quarantined_sessions"):
         paths[name] = f"{out}/raw/{name}"
-    bad_events = spark.read.parquet(paths["quarantined_events"])
-    bad_sessions = spark.read.parquet(paths["quarantined_sessions"])
-
-    # Staging views feed the fact, which is written once and shared.
-    clicks = staging.stg_clickstream(raw.clickstream, bad_events, bad_sessions)
-    txns = staging.stg_transactions(raw.transactions)
-    fact = save("fct_events", conform.fct_events(clicks, txns))
-
-    save("fct_daily_summary", M.fct_daily_summary(fact))
-    purchases = save("fct_user_purchases", M.fct_user_purchases(fact, as_of))
-    browsing = save("fct_user_browsing", M.fct_user_browsing(fact, as_of))
-    save("fct_user_journey", M.fct_user_journey(fact))
-    save("dim_users", M.dim_users(fact, as_of))
-    save("dim_date", M.dim_date(fact))
-    segments = save("dim_user_segments", M.dim_user_segments(purchases, browsing, as_of))
-    profiles = M.stg_customer_profiles(segments, as_of)
-    scd2 = save("dim_customers_scd2", H.dim_customers_scd2(profiles, run_ts, as_of=as_of))
+    with side_by_side(spark) as begin:
+        begin(load_catalog)
+        (bad_events or raw.bad_events).write.parquet(paths["quarantined_events"])
+        raw.bad_sessions.write.parquet(paths["quarantined_sessions"])
+        bad_events = spark.read.parquet(paths["quarantined_events"])
+        bad_sessions = spark.read.parquet(paths["quarantined_sessions"])
+
+        # Staging views feed the fact, which is written once and shared.
+        clicks = staging.stg_clickstream(raw.clickstream, bad_events, bad_sessions)
+        txns = staging.stg_transactions(raw.transactions)
+        fact = save("fct_events", conform.fct_events(clicks, txns))
+
+    with side_by_side(spark) as begin:
+        # The first two come first, as other tables are built from them.
+        browsing = begin(save, "fct_user_browsing", M.fct_user_browsing(fact, as_of))
+        purchases = begin(save, "fct_user_purchases", M.fct_user_purchases(fact, as_of))
+        begin(save, "fct_daily_summary", M.fct_daily_summary(fact))
+        begin(save, "dim_users", M.dim_users(fact, as_of))
+        begin(save, "fct_user_journey", M.fct_user_journey(fact))
+        begin(save, "dim_date", M.dim_date(fact))
+        segments = save("dim_user_segments", M.dim_user_segments(purchases.result(), browsing.result(), as_of))
+        profiles = M.stg_customer_profiles(segments, as_of)
+        scd2 = save("dim_customers_scd2", H.dim_customers_scd2(profiles, run_ts, as_of=as_of))
 
     # Data tests over the tables just built; failures are recorded and stop nothing.
     paths["quality_report"] = f"{out}/tests/quality_report"

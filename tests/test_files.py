@@ -1,6 +1,7 @@
 """CSV round trips and flattening with awkward cells."""
 
 import datetime as dt
+import glob
 import tempfile
 
 from storefront.schemas import TRANSACTION_PAYLOAD
@@ -71,3 +72,33 @@ def test_write_table_layout(spark):
     assert spark.read.json(f"{path}/_labels").collect()[0].grain == "event"
     back = spark.read.parquet(path)
     assert back.count() == 60 and back.where("event_date = '2024-01-02'").count() == 20
+
+
+def test_partition_folders_are_written_in_one_pass(spark):
+    """The input is computed once, and a large date is dealt out to several tasks."""
+    from storefront.sources.layout import write_table
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(0, 40_000, numPartitions=8).selectExpr(
+        "if(id % 100 = 0, date'2024-01-02', date'2024-01-01') AS event_date", "sha2(string(id), 256) AS user_id")
+    path = tempfile.mkdtemp(prefix="once-") + "/t"
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "256k")
+    try:
+        write_table(rows.mapInArrow(counted, rows.schema), path, ["event_date"], ["user_id"])
+    finally:
+        spark.conf.set(setting, before)
+    assert computed.value == 40_000
+    written = spark.read.parquet(path)
+    assert written.count() == 40_000 and written.select("user_id").distinct().count() == 40_000
+    assert len(glob.glob(f"{path}/event_date=2024-01-01/part-*")) > 1
+    assert len(glob.glob(f"{path}/event_date=2024-01-02/part-*")) >= 1
+    for name in glob.glob(f"{path}/event_date=2024-01-01/part-*"):
+        users = [r[0] for r in spark.read.parquet(name).collect()]
+        assert users == sorted(users)

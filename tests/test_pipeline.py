@@ -2,6 +2,7 @@
 
 import datetime as dt
 import tempfile
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from storefront.operators import history as H
 from storefront.plans import history_jobs as HJ
 from storefront.plans import pipeline
 from storefront.plans import warehouse as W
+from storefront.session import side_by_side
 from storefront.sources.tables import RawLayer
 from storefront.sources.warehouse_store import WarehouseStore
 from tests import fixtures
@@ -31,6 +33,17 @@ def test_refresh_writes_all_tables(spark, sf0001):
     assert report.where(F.col("passed") != (F.col("failures") == 0)).count() == 0
 
 
+def test_actions_run_side_by_side(spark):
+    both = threading.Barrier(2)
+    with side_by_side(spark) as begin:
+        first = begin(both.wait, 30)
+        begin(both.wait, 30)
+    assert first.result() in (0, 1)
+    with pytest.raises(ZeroDivisionError):
+        with side_by_side(spark) as begin:
+            begin(lambda: 1 / 0)
+
+
 def test_command_line_runs_a_job(spark, sf0001, capsys):
     from storefront.__main__ import main
     out = tempfile.mkdtemp(prefix="cli-") + "/daily"
