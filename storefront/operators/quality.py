@@ -66,8 +66,10 @@ def failing_events(stg_clicks: DataFrame, run_date: dt.date) -> DataFrame:
     lacking = [("missing_user_id", "user_id"), ("missing_session_id", "session_id"),
                ("missing_event_timestamp", "event_timestamp")]
     reason = F.coalesce(*(F.when(F.max(F.col(c).isNull()), F.lit(name)) for name, c in lacking))
-    return stg_clicks.where("event_id IS NOT NULL").groupBy("event_id").agg(reason.alias("reason")) \
-        .where("reason IS NOT NULL").withColumn("quarantined_date", F.lit(str(run_date)).cast("date"))
+    # Deliveries that lack nothing don't bear on the reason, so only the others are grouped.
+    return stg_clicks.where("event_id IS NOT NULL AND (user_id IS NULL OR session_id IS NULL OR event_timestamp IS NULL)") \
+        .groupBy("event_id").agg(reason.alias("reason")) \
+        .withColumn("quarantined_date", F.lit(str(run_date)).cast("date"))
 
 
 def row_condition_counts(table_name: str, df: DataFrame,

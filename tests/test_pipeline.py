@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storefront.operators import history as H
+from storefront.operators.quality import failing_events
 from storefront.plans import history_jobs as HJ
 from storefront.plans import pipeline
 from storefront.plans import warehouse as W
@@ -143,3 +144,13 @@ def test_failing_events_are_quarantined_once(spark, sf0001):
     assert tests == {"event_id": 1, "user_id": 1, "session_id": 0, "event_timestamp": 0}
     again = pipeline.quarantine_failing(spark, base, out + "2", bad_events=spark.read.parquet(f"{out}/raw/quarantined_events"))
     assert again.count() == 0 and spark.read.parquet(f"{out}2/raw/quarantined_events").count() == 4
+
+
+def test_deliveries_that_lack_nothing_are_not_grouped(spark):
+    """Made-up deliveries, few of which lack their user."""
+    rows = spark.range(1000).selectExpr("string(id) AS event_id", "if(id % 500 = 0, NULL, 'u') AS user_id",
+                                        "if(id < 0, NULL, 's') AS session_id", "if(id < 0, NULL, now()) AS event_timestamp")
+    kept = failing_events(rows, dt.date(2025, 1, 1)).localCheckpoint()
+    assert sorted(r["event_id"] for r in kept.collect()) == ["0", "500"]
+    plan = failing_events(rows, dt.date(2025, 1, 1))._jdf.queryExecution().optimizedPlan().toString()
+    assert " OR " in plan[plan.index("Filter", plan.index("Aggregate")):]
