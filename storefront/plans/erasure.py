@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from storefront.operators.marts import DEFAULT_AS_OF
 from storefront.plans import history_jobs, pipeline
-from storefront.session import run_dir, shared_dir
+from storefront.session import run_dir, shared_dir, side_by_side
 from storefront.sources.tables import RawLayer
 from storefront.sources.warehouse_store import WarehouseStore
 
@@ -63,9 +63,11 @@ def load(spark: SparkSession, base: str, warehouse: WarehouseStore, as_of: dt.da
     """Take the raw tables and the customer history into the warehouse; returns the run's name."""
     raw, staged = RawLayer(spark, base), warehouse.new_folder()
     paths = {name: f"{staged}/landed/{name}.parquet" for name in (*CUSTOMER_TABLES, MESSAGES, *OTHER_TABLES)}
-    for name, path in paths.items():
-        table = history_jobs.profile_snapshot(spark, base) if name == "customer_profiles_snapshot" else raw.table(name)
-        table.write.parquet(path)
+    with side_by_side(spark) as begin:
+        for name, path in paths.items():
+            if name != "customer_profiles_snapshot":
+                begin(raw.table(name).write.parquet, path)
+        history_jobs.profile_snapshot(spark, base).write.parquet(paths["customer_profiles_snapshot"])
     return warehouse.publish(staged, as_of, paths)
 
 
@@ -80,8 +82,9 @@ def erase(spark: SparkSession, warehouse: WarehouseStore, as_of: dt.date = DEFAU
         kept[MESSAGES] = without_mentions(warehouse.table(MESSAGES), users)
         kept |= {name: warehouse.table(name) for name in OTHER_TABLES}
         landed = {name: f"{staged}/landed/{name}.parquet" for name in kept}
-        for name, rows in kept.items():
-            rows.write.parquet(landed[name])
+        with side_by_side(spark) as begin:
+            for name, rows in kept.items():
+                begin(rows.write.parquet, landed[name])
         marts = pipeline.refresh(spark, f"{staged}/landed", staged, as_of)
         warehouse.publish(staged, as_of, marts | landed)
     after = warehouse.newest()

@@ -4,9 +4,11 @@ Tickets and messages with odd texts are made up for the tests.
 """
 
 import tempfile
+import threading
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from storefront.plans import erasure as E
@@ -71,3 +73,18 @@ def test_erasure_leaves_no_trace_and_can_be_repeated(spark, sf001, monkeypatch):
     again, run = E.erase(spark, warehouse).collect(), warehouse.newest()
     assert all(r["rows_deleted"] == 0 and r["rows_before"] == report[r["store"]]["rows_after"] for r in again)
     assert len(again) == 5 and warehouse.newest() == run
+
+
+def test_tables_are_loaded_at_the_same_time(spark, sf0001, monkeypatch):
+    both, write, seen = threading.Barrier(2), DataFrameWriter.parquet, []
+
+    def parquet(self, path, *args, **kwargs):
+        if "clickstream_events" in path or "transaction_events" in path:
+            seen.append(both.wait(60))
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    warehouse = WarehouseStore(spark, tempfile.mkdtemp(prefix="loading-") + "/warehouse")
+    E.load(spark, sf0001, warehouse)
+    assert sorted(seen) == [0, 1]
+    assert warehouse.table("transaction_events").count() == read_table(spark, sf0001, "transaction_events").count()
