@@ -81,13 +81,17 @@ def refresh(spark: SparkSession, base: str, out: str, as_of: dt.date = DEFAULT_A
         # The first two come first, as other tables are built from them.
         browsing = begin(save, "fct_user_browsing", M.fct_user_browsing(fact, as_of))
         purchases = begin(save, "fct_user_purchases", M.fct_user_purchases(fact, as_of))
-        begin(save, "fct_daily_summary", M.fct_daily_summary(fact))
-        begin(save, "dim_users", M.dim_users(fact, as_of))
         begin(save, "fct_user_journey", M.fct_user_journey(fact))
-        begin(save, "dim_date", M.dim_date(fact))
+        # Added up once for the two tables that need it.
+        M.user_days(fact).write.parquet(f"{out}/work/user_days")
+        days = spark.read.parquet(f"{out}/work/user_days")
+        daily = begin(save, "fct_daily_summary", M.fct_daily_summary(fact, days))
+        begin(save, "dim_users", M.dim_users(fact, as_of, days))
         segments = save("dim_user_segments", M.dim_user_segments(purchases.result(), browsing.result(), as_of))
         profiles = M.stg_customer_profiles(segments, as_of)
         scd2 = save("dim_customers_scd2", H.dim_customers_scd2(profiles, run_ts, as_of=as_of))
+        # The summary has every date of the fact, in far fewer rows.
+        save("dim_date", M.dim_date(daily.result()))
 
     # Data tests over the tables just built; failures are recorded and stop nothing.
     paths["quality_report"] = f"{out}/tests/quality_report"

@@ -9,6 +9,7 @@ import datetime as dt
 
 from pyspark.sql import SparkSession
 
+from storefront.plans import warehouse
 from storefront.schemas import (
     CLICKSTREAM_PAYLOAD, QUARANTINED_EVENTS, QUARANTINED_SESSIONS, TICKET_PAYLOAD,
     TRANSACTION_PAYLOAD, raw_schema,
@@ -74,3 +75,16 @@ def golden(spark: SparkSession, base: str) -> str:
         txn(20, "t10", "u8", 449.95, "completed", "UK"),
     ]
     return write_raw(spark, base, clicks, txns, bad_events=["e7"], bad_sessions=["s4"])
+
+
+def published_from_fact(monkeypatch) -> list[str]:
+    """Names of the marts that are published from now on and read the event fact to build them."""
+    found, publish = [], warehouse.publish
+
+    def noted(df, name, folder):
+        if any("/fct_events/" in f for f in df.inputFiles()):
+            found.append(name)
+        return publish(df, name, folder)
+
+    monkeypatch.setattr(warehouse, "publish", noted)
+    return found

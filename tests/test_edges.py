@@ -10,7 +10,8 @@ import pytest
 
 from storefront.operators import marts as M
 from storefront.plans import warehouse as W
-from tests.fixtures import click, write_raw
+from tests.compare import diff, rows_of_spark
+from tests.fixtures import click, txn, write_raw
 
 
 @pytest.fixture(scope="module")
@@ -64,3 +65,20 @@ def test_calendar_keeps_gaps_and_flags_weekends(fact):
         ("Saturday", True)
     assert (days[dt.date(2024, 3, 8)].day_of_week_number, days[dt.date(2024, 3, 8)].is_weekend) == \
         (6, False)
+
+
+def test_days_added_up_before_give_the_same_marts(spark, fact):
+    t = dt.datetime(2024, 3, 5, 9)
+    base = write_raw(spark, tempfile.mkdtemp(prefix="edges3-"), [
+        click(1, "a", None, "s1", "page_view", "US", ts=t), click(2, "b", "u1", "s2", "page_view", None, ts=None),
+        click(3, "c", "u1", None, "purchase", "US", price=2.5, quantity=3, ts=t), click(3, "c", "u1", None, "purchase", "US", price=2.5, quantity=3, ts=t),
+        click(4, "d", "u2", "s3", "purchase", "US", ts=t), click(5, "e", "", "s3", None, None, ts=t)],
+        [txn(6, "f", "u1", 0.1, "completed", "CA", ts=t), txn(7, "g", "u3", -4.0, "completed", None, ts=t), txn(8, "h", "u3", None, None, "CA", ts=t)])
+    events = fact.unionByName(W.event_fact(spark, base))
+    days, day = M.user_days(events), dt.date(2024, 3, 31)
+    for added_up, want in ((M.fct_daily_summary(events, days), M.fct_daily_summary(events)),
+                           (M.dim_users(events, day, days), M.dim_users(events, day))):
+        assert added_up.schema == want.schema
+        assert want.count() > 3 and diff(rows_of_spark(added_up), rows_of_spark(want)) == []
+    assert diff(rows_of_spark(M.dim_date(M.fct_daily_summary(events))), rows_of_spark(M.dim_date(events))) == []
+    assert M.fct_daily_summary(events.limit(0), days.limit(0)).count() == M.dim_users(events.limit(0), day, days.limit(0)).count() == 0

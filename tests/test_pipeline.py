@@ -19,9 +19,11 @@ from tests import fixtures
 from tests.compare import diff, rows_of_spark
 
 
-def test_refresh_writes_all_tables(spark, sf0001):
-    out = tempfile.mkdtemp(prefix="refresh-")
+def test_refresh_writes_all_tables(spark, sf0001, monkeypatch):
+    out, from_fact = tempfile.mkdtemp(prefix="refresh-"), fixtures.published_from_fact(monkeypatch)
     paths = pipeline.refresh(spark, sf0001, out)
+    # Dates and users come from smaller tables.
+    assert sorted(from_fact) == ["fct_daily_summary", "fct_user_browsing", "fct_user_journey", "fct_user_purchases"]
     assert {"fct_events", "fct_daily_summary", "fct_user_purchases", "fct_user_browsing",
             "fct_user_journey", "dim_users", "dim_date", "dim_user_segments",
             "dim_customers_scd2", "customer_profiles_snapshot", "quality_report",
