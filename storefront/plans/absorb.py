absorb_new_messages: pick the events of touched users once instead of for every table

Symptom: Absorbing new messages searched the whole event fact for the touched users again for each of the four tables of users.
Evidence: Spark's event log over sf0.1 shows seven such searches, which with the rest of these tables read 1,966,952 rows and took 44 s of CPU.
Fix: Write the touched users and their events once, each user's rows together and only with the columns needed, and build the four tables from them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2500 -> 2117 s, shuffle 4.14 -> 4.36 GB, spill 0.00 -> 0.00 GB, read 5.45 -> 4.78 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 10745 -> 7998 s, shuffle 27.44 -> 29.91 GB, spill 0.24 -> 0.12 GB, read 25.78 -> 24.50 GB, longest task 76 -> 85 s, peak JVM execution memory of a task 3753 -> 940 MB; with hot keys, at 1 GB of input CPU 2141 -> 1971 s, shuffle 4.01 -> 4.26 GB, spill 0.00 -> 0.00 GB, read 5.34 -> 4.72 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -29,6 +29,10 @@ from storefront.streaming import ingest as I
 CHANGES = ("event_date date, country string, events_before bigint, events_after bigint, active_users_before bigint, "
            "active_users_after bigint, revenue_before double, revenue_after double")
 
+# What the tables of users are built from.
+USER_ACTIVITY = ["user_id", "session_id", "event_type", "event_date", "country", "category", "revenue", "is_purchase",
+                 "is_page_view", "is_cart_add"]
+
 
 def _fact(warehouse: WarehouseStore) -> DataFrame:
     fact = warehouse.table("fct_events")
@@ -61,8 +65,14 @@ def absorb(spark: SparkSession, warehouse: WarehouseStore, clicks: TopicStore, t
     after = save("fct_daily_summary", M.fct_daily_summary(fact.where(F.col("event_date").isin(dates))).unionByName(
         before.where(~F.col("event_date").isin(dates))))
 
-    users = new.select("user_id").where("user_id IS NOT NULL").distinct()
-    theirs = fact.join(users, "user_id", "left_semi")
+    def written(name: str, df: DataFrame) -> DataFrame:
+        """Rows that several marts need, so that they are picked only once.  Each user's rows are
+        put together, in few files, however few of the fact's rows they are."""
+        df.hint("rebalance", F.col("user_id")).write.parquet(f"{staged}/work/{name}")
+        return spark.read.parquet(f"{staged}/work/{name}")
+
+    users = written("users", new.select("user_id").where("user_id IS NOT NULL").distinct())
+    theirs = written("user_activity", fact.select(USER_ACTIVITY).join(users, "user_id", "left_semi"))
 
     def updated(name: str, computed: DataFrame) -> DataFrame:
         return save(name, computed.unionByName(old[name].join(users, "user_id", "left_anti")))
